@@ -1,0 +1,59 @@
+"""Node tables from fitted MLlib ensembles.
+
+PySpark does not expose the nodes of a tree, but a saved ensemble holds them as Parquet.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.util import MLWritable
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimspark.schemas import MODEL_NODES
+from claimspark.sources.workspace import new_folder
+
+_SAVED_NODES = """
+    treeID int,
+    nodeData struct<
+        id: int, prediction: double, impurity: double, impurityStats: array<double>,
+        leftChild: int, rightChild: int,
+        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>
+    >
+"""
+
+
+def saved_nodes(spark: SparkSession, ensemble: MLWritable, first_tree: int = 0) -> DataFrame:
+    """Save an ensemble to the shared folder, and return ``tree_no`` and MLlib's fields of each node."""
+    folder = new_folder(spark, "ensemble")
+    ensemble.save(folder)
+    nodes = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data")
+    return nodes.select((F.col("treeID") + first_tree).alias("tree_no"), "nodeData.*")
+
+
+def _with_depths(tree: pa.Table) -> pa.Table:
+    tree = tree.sort_by("node_id")
+    ids, left, right = (tree[name].to_numpy() for name in ("node_id", "left_id", "right_id"))
+    depths = np.zeros(len(ids), np.int32)
+    level, depth = np.array([0]), 0
+    while len(level):
+        depths[level] = depth
+        splits = level[left[level] >= 0]
+        level, depth = np.searchsorted(ids, np.concatenate([left[splits], right[splits]])), depth + 1
+    return tree.append_column("node_depth", pa.array(depths))
+
+
+def node_table(saved: DataFrame, name: str, leaf_value: Column, cover: Column) -> DataFrame:
+    """``saved_nodes`` in the library's layout. ``leaf_value`` and ``cover`` are stated in MLlib's fields."""
+    nodes = saved.withColumns({"model": F.lit(name), "leaf_value": leaf_value, "cover": cover}).selectExpr(
+        "shiftleft(bigint(tree_no), 32) + id AS node_id",
+        "model",
+        "tree_no",
+        "split.featureIndex AS feature_no",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        "IF(leftChild < 0, -1, shiftleft(bigint(tree_no), 32) + leftChild) AS left_id",
+        "IF(rightChild < 0, -1, shiftleft(bigint(tree_no), 32) + rightChild) AS right_id",
+        "leaf_value",
+        "cover",
+        "impurity",
+    )
+    return nodes.groupBy("tree_no").applyInArrow(_with_depths, MODEL_NODES)
