@@ -1,11 +1,13 @@
 """Building small frames and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -94,3 +96,20 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str, tolerance: float
 def physical_plan(df: DataFrame) -> str:
     """The text of a frame's physical plan."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_near_quantile(estimate: float, values: list[float], level: float, rank_error: float) -> None:
+    """The estimate's rank among the values is within ``rank_error``, plus one row, of the quantile's."""
+    assert sum(value < estimate for value in values) <= (level + rank_error) * len(values) + 1
+    assert sum(value <= estimate for value in values) >= (level - rank_error) * len(values) - 1
+
+
+def json_lines(folder: Path) -> list[dict]:
+    """The records of a JSON report."""
+    return [json.loads(line) for part in sorted(folder.glob("*.json")) for line in part.read_text().splitlines()]
+
+
+def pairwise_auc(pairs: list[tuple[int, float]]) -> float | None:
+    """The area under the ROC curve of (label, probability) pairs, by comparing every fraud with every legit."""
+    frauds, legits = (np.array([value for label, value in pairs if label == wanted]) for wanted in (1, 0))
+    return float((np.sign(frauds[:, None] - legits).mean() + 1) / 2) if len(frauds) and len(legits) else None
