@@ -29,6 +29,11 @@ def percentage(part: Column, whole: Column) -> Column:
     return ratio(part * 100, whole)
 
 
+def whole_cents(amount: Column) -> Column:
+    """An amount to two decimals. ``round`` would build a decimal number for every row."""
+    return F.rint(amount * 100) / 100
+
+
 def sigmoid(margin: Column) -> Column:
     """The probability that log odds of ``margin`` stand for."""
     return 1 / (1 + F.exp(-margin))

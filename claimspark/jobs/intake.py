@@ -12,6 +12,7 @@ from claimspark.operators.quality import run_suites, with_failed_columns
 from claimspark.operators.rules import JOB_SUITE, stored_suite, suite_from_json
 from claimspark.operators.score_requests import validate_requests
 from claimspark.schemas import CLAIM_EXTRACT, CLAIM_LINES, CLAIMS, FEATURES, SCORE_REQUESTS
+from claimspark.sources.datasets import use_all_cores
 from claimspark.sources.files import read_parquet, write_apart, write_json, write_parquet
 from claimspark.sources.workspace import snapshot
 
@@ -46,7 +47,7 @@ def import_claim_files(spark: SparkSession, source: str, output: str) -> DataFra
 
     Returns one row per record line; the claims columns of a malformed one are null.
     """
-    parsed = snapshot(parse_lines(read_parquet(spark, source, CLAIM_LINES)))
+    parsed = snapshot(parse_lines(use_all_cores(read_parquet(spark, source, CLAIM_LINES))))
     claims = parsed.where("NOT malformed").select("line_id", *CLAIM_EXTRACT.names)
     _write_both(claims, parsed.where("malformed").select(CLAIM_LINES.names), output)
     return parsed.select("line_id", "malformed", *CLAIM_EXTRACT.names)

@@ -70,4 +70,5 @@ def cross_with_rule(claims: DataFrame, model: Model) -> DataFrame:
     found = pairs.agg(*label_counts(), F.sum("claim_amount").alias("total_amount"))
     levels = claims.sparkSession.tvf.explode(F.lit(list(RISK_LEVELS))).toDF("risk")
     grid = levels.withColumn("label", F.explode(F.lit(list(VERDICTS))))
-    return grid.join(found, ["risk", "label"], "left").fillna(0)
+    padded = found.unionByName(grid, allowMissingColumns=True).fillna(0)
+    return padded.groupBy(grid.columns).agg(*(F.sum(name).alias(name) for name in found.columns[2:]))

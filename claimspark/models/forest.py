@@ -1,5 +1,6 @@
 """The random forest, fitted by MLlib on all training rows."""
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,13 +12,14 @@ from claimspark.concurrency import map_concurrently
 from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.functions.numbers import ratio
 from claimspark.models.mllib_trees import node_table, saved_nodes
-from claimspark.models.training_set import TrainingSet
+from claimspark.models.training_set import ROWS_PER_SHARD, TrainingSet
 from claimspark.models.trees import TreeModel
 from claimspark.operators.labels import balanced_weight
 
 # MLlib ships all growing trees to every task for each level, from a single thread. Until there are enough
-# shards to outweigh that, it is faster to grow the forest as several independent groves at once.
-_GROVE_TREES = 25
+# rows to outweigh that, it is faster to use few shards and grow the forest as several groves at once.
+_MIN_SHARDS = 2
+_GROVE_TREES = 40
 _SINGLE_GROVE_SHARDS = 32
 _SPLIT_STATISTICS_MB = 512
 
@@ -36,6 +38,7 @@ class Forest:
     def fit(self, train: TrainingSet) -> TreeModel:
         """Grow each tree on a bootstrap sample, trying a random few features at each split."""
         spark = train.rows.sparkSession
+        train = train.in_shards(max(_MIN_SHARDS, math.ceil(train.size / ROWS_PER_SHARD)))
         rows = train.for_mllib(balanced_weight(train.class_sizes) if self.balanced else F.lit(1.0))
         per_grove = self.trees if train.shards >= _SINGLE_GROVE_SHARDS else _GROVE_TREES
 

@@ -34,7 +34,7 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
     if isinstance(model, TreeModel):
         rows, table, other = model.nodes, "model_nodes", "model_kernel"
     else:
-        record = {**vars(model), "model": model.name, "frequencies": model.frequencies.tolist()}
+        record = {**vars(model), "model": model.name, "landmarks": model.landmarks.tolist()}
         rows, table, other = from_records(spark, [record], MODEL_KERNEL), "model_kernel", "model_nodes"
     write_parquet(rows, table_path(folder, table))
     if exists(spark, table_path(folder, other)):
@@ -80,8 +80,8 @@ def load_models(spark: SparkSession, location: str) -> dict[str, Model]:
         for (name,) in nodes.where("tree_no = 0 AND node_depth = 0").select("model").collect():
             models[name] = TreeModel(name, space, nodes.where(F.col("model") == name))
     if exists(spark, table_path(folder, "model_kernel")):
-        for name, frequencies, weights, *numbers in read_table(spark, folder, "model_kernel").collect():
-            models[name] = KernelModel(name, space, np.array(frequencies), np.array(weights), *numbers)
+        for name, landmarks, weights, *numbers in read_table(spark, folder, "model_kernel").collect():
+            models[name] = KernelModel(name, space, np.array(landmarks), np.array(weights), *numbers)
     return models
 
 

@@ -1,8 +1,8 @@
 """A support vector classifier with a radial kernel.
 
-An exact kernel compares all pairs of rows. Random Fourier features (Rahimi and Recht, 2007) approximate it with
-a fixed number of columns, on which MLlib's linear classifier trains at any scale. A sigmoid fitted to the
-margins (Platt, 1999) turns them into probabilities.
+An exact kernel compares all pairs of rows. The Nystroem method (Williams and Seeger, 2001) compares each row
+with a fixed number of landmarks instead, which gives columns that MLlib's linear classifier can train on at
+any scale. A sigmoid fitted to the margins (Platt, 1999) turns them into probabilities.
 """
 
 from dataclasses import dataclass, replace
@@ -18,15 +18,20 @@ from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.functions.numbers import sigmoid
 from claimspark.models.features import FeatureSpace
 from claimspark.models.training_set import TrainingSet
+from claimspark.operators.joins import fetch_sample
 from claimspark.operators.labels import balanced_weight
 
 _WORKING_CELLS = 16_000
+# Directions in which the landmarks vary less than this, such as between copies, are only rounding noise.
+_MIN_EIGENVALUE = 1e-8
+# The solver stops once twenty steps together gain less than this share of the initial loss.
+_SOLVER_TOLERANCE = 1e-2
 
 
-def _fourier_features(scaled: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+def _similarities(scaled: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     # No BLAS here: its last digit can depend on a row's place in the batch, and equal claims must score alike.
-    angles = np.einsum("ri,if->rf", scaled, frequencies)
-    return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(frequencies.shape[1])
+    products = np.einsum("ri,il->rl", scaled, np.ascontiguousarray(landmarks.T))
+    return np.exp(gamma * (2 * products - np.square(scaled).sum(axis=1)[:, None] - np.square(landmarks).sum(axis=1)))
 
 
 @dataclass(frozen=True)
@@ -35,8 +40,9 @@ class KernelModel:
 
     name: str
     space: FeatureSpace
-    frequencies: np.ndarray
+    landmarks: np.ndarray
     weights: np.ndarray
+    gamma: float
     intercept: float
     slope: float = 1.0
     offset: float = 0.0
@@ -44,11 +50,11 @@ class KernelModel:
     def margin(self, inputs: Column, scaled: bool = False) -> Column:
         """The signed distance from the boundary; fraud lies on the positive side."""
         centers, spreads = (0.0, 1.0) if scaled else self.space.scaler
-        frequencies, weights = self.frequencies, self.weights
+        landmarks, weights, gamma = self.landmarks, self.weights, self.gamma
 
         def weigh(rows: np.ndarray) -> np.ndarray:
             runs = ((rows[run] - centers) / spreads for run in row_slices(len(rows), len(weights), _WORKING_CELLS))
-            return np.concatenate([(_fourier_features(run, frequencies) * weights).sum(axis=1) for run in runs])
+            return np.concatenate([(_similarities(run, landmarks, gamma) * weights).sum(axis=1) for run in runs])
 
         @F.arrow_udf("double")
         def kernel_margin(rows: pa.Array) -> pa.Array:
@@ -72,29 +78,33 @@ class KernelSvm:
 
     name: str = "svm"
     penalty: float = 10.0
-    frequencies: int = 128
+    landmarks: int = 256
     seed: int = DEFAULT_SEED
 
     def fit(self, train: TrainingSet) -> KernelModel:
         """Fit with gamma = 1 / (features x variance of all scaled training values)."""
-        width = len(train.space.features)
         (variance,) = train.rows.select(F.explode("inputs")).agg(F.var_pop("col")).first()
-        gamma = 1 / (width * (variance or 1))
-        frequencies = np.random.default_rng(self.seed).normal(0, np.sqrt(2 * gamma), (width, self.frequencies))
+        gamma = 1 / (len(train.space.features) * (variance or 1))
+        landmarks = to_matrix(fetch_sample(train.rows.select("inputs"), self.landmarks, train.size, self.seed)[0])
+        eigenvalues, directions = np.linalg.eigh(_similarities(landmarks, landmarks, gamma))
+        kept = eigenvalues > _MIN_EIGENVALUE
+        basis = directions[:, kept] / np.sqrt(eigenvalues[kept])
 
         @F.arrow_udf("array<double>")
         def lift(rows: pa.Array) -> pa.Array:
-            return to_arrays(_fourier_features(to_matrix(rows), frequencies))
+            return to_arrays(_similarities(to_matrix(rows), landmarks, gamma) @ basis)
 
-        learner = LinearSVC(regParam=1 / (self.penalty * train.size), standardization=False, weightCol="weight")
+        learner = LinearSVC(
+            regParam=1 / (self.penalty * train.size), standardization=False, weightCol="weight", tol=_SOLVER_TOLERANCE
+        )
         boundary = learner.fit(train.for_mllib(balanced_weight(train.class_sizes), lift("inputs")))
-        model = KernelModel(self.name, train.space, frequencies, boundary.coefficients.toArray(), boundary.intercept)
-        return _calibrated(model, train)
+        weights = basis @ boundary.coefficients.toArray()
+        return _calibrated(KernelModel(self.name, train.space, landmarks, weights, gamma, boundary.intercept), train)
 
 
 def _calibrated(model: KernelModel, train: TrainingSet) -> KernelModel:
     margins = train.for_mllib(F.lit(1.0), F.array(model.margin(F.col("inputs"), scaled=True)))
-    curve = LogisticRegression(regParam=1 / train.size, tol=1e-4).fit(margins)
+    curve = LogisticRegression(regParam=1 / train.size, tol=1e-3).fit(margins)
     slope = float(curve.coefficients[0])
     # With a single class or useless margins there is no rising curve to find.
     return replace(model, slope=slope, offset=curve.intercept) if slope > 0 else model

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -13,13 +13,18 @@ from claimspark.operators.sampling import class_sizes
 from claimspark.schemas import FEATURES, LABEL
 from claimspark.sources.workspace import checkpoint
 
-MIN_SHARDS = 4
 ROWS_PER_SHARD = 250_000
 
+# Smaller sets are still divided, to keep several cores busy.
+_MIN_SHARDS = 4
 # Telling MLlib that there are two classes saves it a pass to find out.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+def _sharded(rows: DataFrame, shards: int) -> DataFrame:
+    return rows.repartition(shards, "key").sortWithinPartitions("key")
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Rows of scaled ``inputs`` and a label, with the feature space that was learned from them alone.
@@ -40,10 +45,13 @@ class TrainingSet:
         if not sizes:
             raise ValueError("There are no complete labelled claims to train on")
         space = FeatureSpace.fit(claims, features)
-        shards = max(MIN_SHARDS, math.ceil(sum(sizes.values()) / ROWS_PER_SHARD))
-        ordered = claims.repartition(shards, key).sortWithinPartitions(key)
-        rows = space.standardize(ordered).select(F.array(space.names).alias("inputs"), LABEL)
-        return cls(space, checkpoint(rows), sizes, shards)
+        shards = max(_MIN_SHARDS, math.ceil(sum(sizes.values()) / ROWS_PER_SHARD))
+        rows = space.standardize(claims).select(F.col(key).alias("key"), F.array(space.names).alias("inputs"), LABEL)
+        return cls(space, checkpoint(_sharded(rows, shards)), sizes, shards)
+
+    def in_shards(self, shards: int) -> "TrainingSet":
+        """The same rows in another number of shards."""
+        return self if shards == self.shards else replace(self, rows=_sharded(self.rows, shards), shards=shards)
 
     @property
     def size(self) -> int:

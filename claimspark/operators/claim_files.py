@@ -37,8 +37,8 @@ def profile_files(lines: DataFrame) -> DataFrame:
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file: its number of fields, and the 0-based place of each claims column (-1 if absent)."""
     headers = lines.where(_is_header()).select("file_name", split_fields(F.col("line_text")).alias("names"))
-    places = [(F.array_position("names", name) - 1).cast("int") for name in CLAIM_EXTRACT.names]
-    return headers.select("file_name", F.size("names").alias("_width"), F.array(places).alias("_places"))
+    places = [F.expr(f"int(array_position(names, '{name}') - 1) AS {name}") for name in CLAIM_EXTRACT.names]
+    return headers.select("file_name", F.size("names").alias("_width"), F.struct(places).alias("_places"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -49,11 +49,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     records = lookup_join(lines.where(_is_record()), _layouts(lines), ["file_name"], "left")
     split = records.withColumn("_fields", split_fields(F.col("line_text")))
-    texts = split.withColumn(
-        "_texts", F.transform("_places", lambda place: F.nullif(F.get("_fields", place), F.lit("")))
-    )
-    text_of = {field.name: texts["_texts"][place] for place, field in enumerate(CLAIM_EXTRACT)}
-    typed = texts.withColumns({name: typed_field(text, CLAIM_EXTRACT[name].dataType) for name, text in text_of.items()})
+    text_of = {name: F.expr(f"nullif(get(_fields, _places.{name}), '')") for name in CLAIM_EXTRACT.names}
+    typed = split.withColumns({name: typed_field(text, CLAIM_EXTRACT[name].dataType) for name, text in text_of.items()})
 
     misshapen = F.isnull("_fields") | ~F.size("_fields").eqNullSafe(F.col("_width"))
     mistyped = [text.isNotNull() & F.isnull(name) for name, text in text_of.items()]

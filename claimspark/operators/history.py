@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.operators.cleaning import filter_positive, parse_claim_date
-from claimspark.operators.joins import SALTS
+from claimspark.operators.joins import salt_of
 from claimspark.operators.ordering import top_per_group
 
 HISTORY_LENGTH = 5
@@ -46,7 +46,7 @@ def with_past_claims(claims: DataFrame) -> DataFrame:
     Counting per salt as well spreads a busy day over many tasks in the join back.
     """
     day = ["customer_id", "claim_date", "_salt"]
-    salted = claims.withColumn("_salt", F.pmod(F.hash("claim_id"), F.lit(SALTS)))
+    salted = claims.withColumn("_salt", salt_of("claim_id"))
     by_date = Window.partitionBy("customer_id").orderBy(F.unix_date("claim_date"))
     earlier = F.sum("count").over(by_date.rangeBetween(Window.unboundedPreceding, -1))
     past = salted.groupBy(day).count().select(*day, F.coalesce(earlier, F.lit(0)).alias("past_claims"))

@@ -11,14 +11,16 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimspark.operators.joins import lookup_join
+from claimspark.operators.joins import fetch_sample, lookup_join
 
 BLOCK = "_block"
 
 _BLOCKS_PER_TASK = 4
+_SAMPLE_PER_BLOCK = 20
 
 
 def block_count(spark: SparkSession) -> int:
@@ -27,25 +29,23 @@ def block_count(spark: SparkSession) -> int:
     return _BLOCKS_PER_TASK * tasks
 
 
-def _slot(key: Column, cuts: np.ndarray) -> Column:
-    """Where ``key`` falls among the sorted cuts, by binary search: odd on a cut, even between two."""
-    table = F.lit(cuts)
-    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) < key, passed + stride).otherwise(passed)
-
-    def finish(passed: Column) -> Column:
-        return 2 * passed + F.get(table, passed).eqNullSafe(key).cast("int")
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance, finish)
+def _with_slot(df: DataFrame, key: Column, cuts: np.ndarray) -> DataFrame:
+    """Add ``_slot``: where ``key`` falls among the sorted cuts. It is odd on a cut and even between two."""
+    splits = [-math.inf, *(cuts + 0.0).tolist(), math.inf]
+    search = Bucketizer(splits=splits, inputCol="_key", outputCol="_passed", handleInvalid="keep")
+    # Adding zero turns -0.0 into 0.0. The cut is compared in the key's own type, which a double may round.
+    searched = search.transform(df.withColumn("_key", key + 0.0))
+    passed = F.col("_passed").cast("int")
+    cut = F.get(F.lit(cuts), passed - 1)
+    slot = F.coalesce(2 * passed - (key <= cut).cast("long") - (key < cut).cast("long"), F.lit(0))
+    return searched.withColumn("_slot", slot).drop("_key", "_passed")
 
 
 @dataclass(frozen=True)
 class RangeBlocks:
-    """Cuts the order given by numeric, non-null ``keys`` into consecutive blocks of similar size.
+    """Cuts the order given by numeric ``keys``, free of null and NaN, into consecutive blocks of similar size.
 
-    The cuts are approximate quantiles, so a value too frequent for one block is itself a cut. Its rows are
+    The cuts are quantiles of a sample, so a value too frequent for one block is itself a cut. Its rows are
     divided further by the next key. A row's block follows from its keys alone, and survives any retry.
     """
 
@@ -54,23 +54,23 @@ class RangeBlocks:
 
     @classmethod
     def fit(cls, df: DataFrame, *keys: Column) -> "RangeBlocks":
-        """Choose the cuts in one pass over ``df``."""
-        blocks = block_count(df.sparkSession)
+        """Choose the cuts from a sample whose size depends only on the number of blocks."""
         values = df.select([key.alias(f"key_{number}") for number, key in enumerate(keys)])
-        quantiles = values.approxQuantile(values.columns, [i / blocks for i in range(1, blocks)], 0.5 / blocks)
+        blocks = block_count(df.sparkSession)
         cuts = []
-        for found, (_, kind) in zip(quantiles, values.dtypes):
-            usable = [cut for cut in found if abs(cut) < 2.0**63] or [0.0]
-            cuts.append(np.unique(np.array(usable, dtype=np.int64 if "int" in kind else np.float64)))
+        for column in fetch_sample(values, blocks * _SAMPLE_PER_BLOCK, df.count()).columns:
+            sample = np.sort(column.to_numpy())
+            chosen = sample[np.isfinite(sample)][:: max(1, len(sample) // blocks)]
+            _, distinct = np.unique(chosen.astype(np.float64), return_index=True)
+            cuts.append(chosen[distinct] if len(chosen) else np.zeros(1, sample.dtype))
         return cls(keys, cuts)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add the column ``BLOCK``, which never falls along the order."""
-        df = df.withColumn(BLOCK, _slot(self.keys[0], self.cuts[0]).cast("long"))
-        block = F.col(BLOCK)
+        df = _with_slot(df, self.keys[0], self.cuts[0]).withColumnRenamed("_slot", BLOCK)
         for key, cuts in zip(self.keys[1:], self.cuts[1:]):
-            finer = F.when(block % 2 == 1, _slot(key, cuts)).otherwise(0)
-            df = df.withColumn(BLOCK, block * (2 * len(cuts) + 2) + finer)
+            finer = F.expr(f"{BLOCK} * {2 * len(cuts) + 2} + IF({BLOCK} % 2 = 1, _slot, 0)")
+            df = _with_slot(df, key, cuts).withColumn(BLOCK, finer).drop("_slot")
         return df
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.functions.dates import utc_day
+from claimspark.functions.flags import names_where
 from claimspark.functions.numbers import is_positive, percentage
 from claimspark.operators.cleaning import blank_to_null
 from claimspark.operators.rules import RowRule, Rule, Unique
@@ -70,12 +71,12 @@ def run_suites(df: DataFrame, suites: Mapping[str, Sequence[Rule]], *extra: Colu
 
 def with_failed_columns(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """Add ``failed_columns``: the columns in which the row breaks a rule, in table order."""
-    faults = [
-        F.when(reduce(or_, broken), column)
+    faults = {
+        column: reduce(or_, broken)
         for column in df.columns
         if (broken := [rule.broken() for rule in rules if rule.column == column])
-    ]
-    return blank_to_null(df).withColumn("failed_columns", F.array_compact(F.array(faults)))
+    }
+    return blank_to_null(df).withColumn("failed_columns", names_where(faults))
 
 
 def duplicate_claims(claims: DataFrame) -> DataFrame:

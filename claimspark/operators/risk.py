@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimspark.functions.numbers import whole_cents
 from claimspark.operators.ordering import exact_quantiles
 
 FRAUD_RATE = 0.15
@@ -22,7 +23,7 @@ def rule_risk_score(df: DataFrame, amount: str = "claim_amount", past_claims: st
 
 def add_claim_totals(df: DataFrame) -> DataFrame:
     """Add ``total_claim_amount`` and ``claim_amount``: both are injury plus vehicle damage, in whole cents."""
-    total = F.round(F.col("injury_claim") + F.col("vehicle_claim"), 2)
+    total = whole_cents(F.col("injury_claim") + F.col("vehicle_claim"))
     return df.withColumns({"total_claim_amount": total, "claim_amount": total})
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimspark.functions.flags import names_where
 from claimspark.functions.json_text import finite_number, parse_object
 from claimspark.schemas import FEATURES
 
@@ -20,7 +21,7 @@ def validate_requests(requests: DataFrame, features: Sequence[str] = FEATURES) -
 
     Every feature must be a top-level key with a finite number, bare or quoted. Other keys are ignored.
     """
-    bad_fields = F.array_compact(F.array([F.when(F.isnull(name), name) for name in features]))
+    bad_fields = names_where({name: F.isnull(name) for name in features})
     checked = _with_numbers(requests, features).drop("_object").withColumn("bad_fields", bad_fields)
     return checked.withColumn("valid", F.size("bad_fields") == 0)
 
@@ -30,8 +31,11 @@ def align_requests(requests: DataFrame, features: Sequence[str] = FEATURES) -> D
 
     A feature that is present without a number stays null. Bodies that are no JSON object give no row.
     """
-    objects = _with_numbers(requests, features).where(F.isnotnull("_object"))
-    absent = objects.withColumn("_absent", F.array_except(F.lit(list(features)), F.json_object_keys("body")))
+    names = F.array_except(F.lit(list(features)), F.json_object_keys("body"))
+    # Exploding one item or none filters the rows. A plain filter would be pushed down and parse each body again.
+    absent = _with_numbers(requests, features).withColumn(
+        "_absent", F.explode(F.when(F.isnotnull("_object"), F.array(names)))
+    )
     values = [F.when(F.array_contains("_absent", name), 0.0).otherwise(F.col(name)).alias(name) for name in features]
     return absent.select(*requests.columns, *values, F.size("_absent").alias("absent_features"))
 

@@ -144,8 +144,9 @@ MODEL_NODES = _schema(
 
 MODEL_KERNEL = _schema(
     model=_TEXT,
-    frequencies=T.ArrayType(T.ArrayType(_DOUBLE)),
+    landmarks=T.ArrayType(T.ArrayType(_DOUBLE)),
     weights=T.ArrayType(_DOUBLE),
+    gamma=_DOUBLE,
     intercept=_DOUBLE,
     slope=_DOUBLE,
     offset=_DOUBLE,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.functions.draws import DEFAULT_SEED, Draws
+from claimspark.functions.numbers import whole_cents
 from claimspark.operators.risk import FRAUD_RATE, add_claim_totals, label_by_percentile, latent_risk
 from claimspark.schemas import INSURANCE_TYPES, LABEL, STATUSES
 
@@ -40,7 +41,7 @@ def generate_claims(spark: SparkSession, rows: int = 1000, seed: int = DEFAULT_S
             "customer_id": draw.integer("customer", 1000, 9999),
             "policy_id": draw.integer("policy", 100_000, 999_999),
             "claim_date": F.date_add(F.lit(FIRST_DAY), day),
-            "claim_amount": F.round(_mixed_amount(draw.uniform("amount")), 2),
+            "claim_amount": whole_cents(_mixed_amount(draw.uniform("amount"))),
             "insurance_type": draw.choice("type", INSURANCE_TYPES),
             "region": draw.choice("region", EXTRACT_REGIONS),
             "status": draw.choice("status", STATUSES),
@@ -55,14 +56,14 @@ def generate_fraud_claims(
     draw = Draws("claim_id", seed)
 
     def damage(name: str, mean: float, deviation: float) -> Column:
-        return F.round(F.greatest(draw.normal(name, mean, deviation), F.lit(0.0)), 2)
+        return whole_cents(F.greatest(draw.normal(name, mean, deviation), F.lit(0.0)))
 
     ids = spark.range(FIRST_TRAINING_ID, FIRST_TRAINING_ID + rows).toDF("claim_id")
     claims = ids.withColumns(
         {
             "age": draw.normal("age", 40, 12).cast("int"),
             "months_as_customer": draw.integer("months", 1, 479).cast("int"),
-            "policy_annual_premium": F.round(draw.normal("premium", 1200, 300), 2),
+            "policy_annual_premium": whole_cents(draw.normal("premium", 1200, 300)),
             "region": draw.choice("region", TRAINING_REGIONS),
             "insurance_type": draw.choice("type", TRAINING_TYPES),
             "num_previous_claims": draw.poisson("previous claims", 0.5),

@@ -16,8 +16,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimspark.sources.files import read_parquet_or_empty, write_parquet
 from claimspark.sources.merging import MergedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is kept for ever belongs in RocksDB, off the heap. A batch then uploads only what it changed, and
+# does not look each key up a second time just to report the number of keys.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -40,15 +47,15 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, pace: Pace
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB, off the heap, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Streams started inside get ``_STATE_SETTINGS``, except where the session has chosen otherwise."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _beside(output: str, purpose: str) -> str:

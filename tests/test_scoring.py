@@ -113,7 +113,7 @@ def test_reduction_saves_both_variants_and_their_comparison(spark, aged_claims,
 def test_kernel_model_replaces_trees_and_passes_through_reduction(spark, aged_claims, tmp_path):
     forest = tree_model(spark, [(0.1, 1)], features=("age",))
     save_model(spark, forest, str(tmp_path / "model"))
-    kernel = KernelModel("svm", forest.space, np.array([[math.pi / 119]]), np.array([-1.0, 0.0]), 0.0)
+    kernel = KernelModel("svm", forest.space, np.array([[39.0], [80.0]]), np.array([-1.0, 1.0]), 0.001, 0.0)
     save_model(spark, kernel, str(tmp_path / "model"))
     report = reduce_models(spark, str(tmp_path / "model"), aged_claims, str(tmp_path / "out"))
     assert_rows(report, [("svm", 0, 0, 0, 0, 80, 1.0, 1.0, 1.0, 1.0, 0.0)])

@@ -98,12 +98,12 @@ def test_first_boosted_tree_takes_the_exact_newton_step(ring, ring_training):
 
 def test_kernel_separates_a_ring_and_scores_copies_alike(ring, ring_training):
     held_out = ring.where("claim_id < 300")
-    scored = records(predict(held_out.union(held_out.repartition(3)), KernelSvm(frequencies=32).fit(ring_training)))
+    scored = records(predict(held_out.union(held_out.repartition(3)), KernelSvm(landmarks=32).fit(ring_training)))
     assert sum(row["prediction"] == row["fraud_reported"] for row in scored) > 0.93 * len(scored)
     assert len({(row["claim_id"], row["fraud_probability"]) for row in scored}) == 300
 
 
-@pytest.mark.parametrize("learner", [Forest(trees=2), Boosting(trees=3), KernelSvm(frequencies=4)])
+@pytest.mark.parametrize("learner", [Forest(trees=2), Boosting(trees=3), KernelSvm(landmarks=4)])
 def test_learners_take_a_few_rows_of_one_class(spark, learner):
     claims = frame(spark, [(1, 5.0, 0), (2, 5.0, 0)], "claim_id bigint, x double, fraud_reported int")
     model = learner.fit(TrainingSet.prepare(claims, ["x"]))
