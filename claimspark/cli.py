@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from claimspark.jobs import etl, governance, intake, release, synthetic, training, warehouse
+from claimspark.jobs import etl, governance, intake, preparation, release, synthetic, training, warehouse
 from claimspark.session import build_session
 from claimspark.streaming import assistant, claims, monitoring, serving
 from claimspark.streaming.io import Pace
@@ -22,6 +22,9 @@ COMMANDS = {
     "quarantine": intake.quarantine_claims,
     "import-files": intake.import_claim_files,
     "screen-requests": intake.screen_requests,
+    "encode": preparation.encode_claims,
+    "standardize": preparation.standardize_claims,
+    "split": preparation.split_claims,
     "train": training.train_and_select,
     "reduce": release.reduce_models,
     "roll-out": release.roll_out,

@@ -33,9 +33,7 @@ def anonymize_file(
 ) -> DataFrame:
     """Write a shareable CSV copy of a claimants CSV, and return its rows."""
     claimants = read_csv(spark, source, CLAIMANTS, optional=DIRECT_IDENTIFIERS)
-    shareable = anonymize(claimants, salt, secret, epsilon, sensitivity)
-    write_csv(shareable, output)
-    return shareable
+    return write_csv(anonymize(claimants, salt, secret, epsilon, sensitivity), output)
 
 
 def audit_fairness(spark: SparkSession, source: str, report: str, *, group: str = "region") -> DataFrame:

@@ -1,5 +1,6 @@
 """The encoder and scaler that turn a claim into a model's inputs. Every model carries its own."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
@@ -17,6 +18,8 @@ from claimspark.sources.datasets import from_records
 MAX_CATEGORIES = 10_000
 MAX_FEATURES = 1_000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -43,14 +46,14 @@ class Feature:
 
 
 def _category_lists(claims: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    lists = {column: [] for column in columns}
-    if columns:
-        values = fetch_if_small(claims.unpivot([], columns, "column", "value").distinct(), MAX_CATEGORIES)
-        if values is None:
-            raise ValueError(f"{' and '.join(columns)} hold more than {MAX_CATEGORIES} categories")
-        for row in values.sort_by("value").to_pylist():
-            lists[row["column"]].append(row["value"])
-    return lists
+    """Each column's sorted values. If there are too many, the rarest are left to the spare code."""
+    if not columns:
+        return {}
+    counts = claims.unpivot([], columns, "column", "value").groupBy("column", "value").count()
+    commonest = counts.orderBy(F.desc("count"), "column", "value").limit(MAX_CATEGORIES).collect()
+    if len(commonest) == MAX_CATEGORIES:
+        _log.warning("Only the %d commonest categories of %s get a code of their own", MAX_CATEGORIES, columns)
+    return {column: sorted(row.value for row in commonest if row.column == column) for column in columns}
 
 
 @dataclass(frozen=True)
@@ -61,8 +64,11 @@ class FeatureSpace:
 
     @classmethod
     def fit(cls, claims: DataFrame, names: Sequence[str] = FEATURES) -> "FeatureSpace":
-        """Learn sorted codes, means and population deviations from claims without null or NaN."""
-        sources = {name: name.removesuffix(CODE_SUFFIX) for name in names}
+        """Learn sorted codes, means and population deviations from claims without null or NaN.
+
+        A name ending in "_encoded" that is not yet a column stands for the codes of the column before that ending.
+        """
+        sources = {name: name if name in claims.columns else name.removesuffix(CODE_SUFFIX) for name in names}
         lists = _category_lists(claims, [source for name, source in sources.items() if source != name])
         coded = [
             Feature(name, source, lists.get(source, ()), spare_code=source in lists) for name, source in sources.items()

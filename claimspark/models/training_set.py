@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimspark.concurrency import run_concurrently
 from claimspark.models.features import FeatureSpace
 from claimspark.operators.sampling import class_sizes
 from claimspark.schemas import FEATURES, LABEL
@@ -41,10 +42,11 @@ class TrainingSet:
     @classmethod
     def prepare(cls, claims: DataFrame, features: Sequence[str] = FEATURES, key: str = "claim_id") -> "TrainingSet":
         """Code and scale claims that hold no null or NaN."""
-        sizes = class_sizes(claims)
+        sizes, space = run_concurrently(
+            claims.sparkSession, lambda: class_sizes(claims), lambda: FeatureSpace.fit(claims, features)
+        )
         if not sizes:
             raise ValueError("There are no complete labelled claims to train on")
-        space = FeatureSpace.fit(claims, features)
         shards = max(_MIN_SHARDS, math.ceil(sum(sizes.values()) / ROWS_PER_SHARD))
         rows = space.standardize(claims).select(F.col(key).alias("key"), F.array(space.names).alias("inputs"), LABEL)
         return cls(space, checkpoint(_sharded(rows, shards)), sizes, shards)

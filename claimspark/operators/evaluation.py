@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from claimspark.functions.metrics import CELLS, Confusion
 from claimspark.functions.numbers import is_number
-from claimspark.operators.history import latest_rows
 from claimspark.operators.roc import roc_auc
 from claimspark.schemas import LABEL
 
@@ -126,23 +125,12 @@ def variant_metrics(full: Confusion, reduced: Confusion) -> list[Column]:
 
 def compare_variants(scored: DataFrame, full: str = "forest", reduced: str = "forest_int8") -> DataFrame:
     """One row comparing the latest predictions of two models on the claims that both have scored."""
-    rows = judged(scored).where(F.col("model").isin(full, reduced))
-    latest = latest_rows(
-        rows.select("claim_id", "model", "scored_at", "score_id", LABEL, "prediction"),
-        ["claim_id", "model"],
-        ["scored_at", "score_id"],
-    )
-    sides = [
-        F.max(F.when(F.col("model") == model, F.col(column))).alias(f"{side}_{role}")
-        for side, model in (("full", full), ("reduced", reduced))
-        for role, column in (("actual", LABEL), ("predicted", "prediction"))
-    ]
-    pairs = latest.groupBy("claim_id").agg(*sides).dropna()
+    scoring = F.struct("scored_at", "score_id", F.col(LABEL).alias("actual"), "prediction")
+    sides = {"base": full, "candidate": reduced}
+    latest = [F.max(F.when(F.col("model") == model, scoring)).alias(side) for side, model in sides.items()]
+    pairs = judged(scored).where(F.col("model").isin(full, reduced)).groupBy("claim_id").agg(*latest).dropna()
     return pairs.agg(
         F.count("*").alias("claims"),
-        F.count_if(F.col("full_predicted") != F.col("reduced_predicted")).alias("disagreements"),
-        *variant_metrics(
-            Confusion.counting("full_actual", "full_predicted"),
-            Confusion.counting("reduced_actual", "reduced_predicted"),
-        ),
+        F.count_if(F.col("base.prediction") != F.col("candidate.prediction")).alias("disagreements"),
+        *variant_metrics(*(Confusion.counting(f"{side}.actual", f"{side}.prediction") for side in sides)),
     )

@@ -67,6 +67,17 @@ Rule = RowRule | Unique
 
 _RULES_BY_NAME = {kind.name: kind for kind in (NotNull, Between, InSet, AcceptedValues, Unique)}
 
+# The names that Great Expectations gives to these rules and their arguments.
+_EXPECTATION_TERMS = {
+    "expect_column_values_to_not_be_null": NotNull.name,
+    "expect_column_values_to_be_between": Between.name,
+    "expect_column_values_to_be_in_set": InSet.name,
+    "expect_column_values_to_be_unique": Unique.name,
+    "min_value": "low",
+    "max_value": "high",
+    "value_set": "values",
+}
+
 # What the daily run checks on the extract.
 JOB_SUITE = (
     *map(NotNull, ("claim_id", "customer_id", "policy_id", "claim_date", "claim_amount")),
@@ -89,10 +100,22 @@ TRANSFORMED_SUITE = (
 )
 
 
+def _from_expectation(expectation: dict) -> dict:
+    kind = expectation["expectation_type"]
+    arguments = {_EXPECTATION_TERMS.get(name, name): value for name, value in expectation["kwargs"].items()}
+    return {"rule": _EXPECTATION_TERMS.get(kind, kind), **arguments}
+
+
 def suite_from_json(description: str) -> list[Rule]:
-    """Rules from a JSON list of objects, each with a ``rule`` name and that rule's arguments."""
+    """Rules from a JSON list of objects, each with a ``rule`` name and that rule's arguments.
+
+    A suite exported from Great Expectations is read as well, as far as it uses the same kinds of rule.
+    """
+    entries = json.loads(description)
+    if isinstance(entries, dict):
+        entries = map(_from_expectation, entries["expectations"])
     rules = []
-    for arguments in json.loads(description):
+    for arguments in entries:
         name = arguments.pop("rule")
         if name not in _RULES_BY_NAME:
             raise ValueError(f"Unknown rule {name!r}; choose from {', '.join(_RULES_BY_NAME)}")

@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.concurrency import map_concurrently
 from claimspark.functions.numbers import is_number
+from claimspark.jobs import preparation
 from claimspark.jobs.synthetic import write_training_set
-from claimspark.models.features import FeatureSpace
-from claimspark.models.store import save_space
 from claimspark.operators import labels, risk
-from claimspark.operators.encoding import category_codes, label_encode
-from claimspark.operators.sampling import assign_folds, split_train_test
-from claimspark.schemas import FEATURES, LABEL
-from claimspark.sources.datasets import read_table
-from claimspark.sources.files import write_apart, write_parquet
+from claimspark.operators.sampling import assign_folds
+from claimspark.schemas import CATEGORY_COLUMNS, LABEL
+from claimspark.sources.datasets import read_table, table_path
 from claimspark.sources.workspace import new_folder
 
-_CATEGORY_COLUMNS = ("insurance_type", "region")
 _RANK_ERROR = 0.0002
 
 
@@ -24,10 +19,6 @@ def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fraud_claims")
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _claims(spark, data_dir).where(F.isnotnull(LABEL))
-
-
 def _risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.latent_risk(_claims(spark, data_dir)).select("claim_id", "risk_score").where(is_number("risk_score"))
 
@@ -55,30 +46,22 @@ def label_top_risk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and class balance of the training set, overall and by insurance type and region."""
-    return labels.label_profile(_claims(spark, data_dir), _CATEGORY_COLUMNS)
+    return labels.label_profile(_claims(spark, data_dir), CATEGORY_COLUMNS)
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's codes for insurance type and region, from code lists that are saved for scoring."""
-    claims, folder = _claims(spark, data_dir), new_folder(spark, "codes")
-    saved = map_concurrently(
-        spark, lambda column: write_parquet(category_codes(claims, column), f"{folder}/{column}"), _CATEGORY_COLUMNS
-    )
-    encoded = label_encode(claims.select("claim_id", *_CATEGORY_COLUMNS), dict(zip(_CATEGORY_COLUMNS, saved)))
-    return encoded.drop(*_CATEGORY_COLUMNS)
+    return preparation.encode_claims(spark, table_path(data_dir, "fraud_claims"), new_folder(spark, "codes"))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete claims as 12 coded and scaled columns. The codes and scales are saved for scoring."""
-    complete = _claims(spark, data_dir).dropna()
-    space = FeatureSpace.fit(complete)
-    save_space(spark, space, new_folder(spark, "feature-space"))
-    return space.standardize(complete).select("claim_id", *FEATURES, LABEL)
+    return preparation.standardize_claims(spark, table_path(data_dir, "fraud_claims"), new_folder(spark, "scaler"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 80/20 split with the same fraud share on both sides, written to a folder each."""
-    written = write_apart(split_train_test(_labelled(spark, data_dir)), new_folder(spark, "split"), "split")
+    written = preparation.split_claims(spark, table_path(data_dir, "fraud_claims"), new_folder(spark, "split"))
     return written.select("claim_id", LABEL, "split")
 
 
@@ -89,4 +72,4 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled claim's fold, one of five with equal class balance."""
-    return assign_folds(_labelled(spark, data_dir).select("claim_id", LABEL))
+    return assign_folds(_claims(spark, data_dir).select("claim_id", LABEL).where(F.isnotnull(LABEL)))

@@ -7,6 +7,7 @@ INSURANCE_TYPES = ("Auto", "Health", "Home", "Life", "Travel")
 AMOUNT_BANDS = ("Low", "Medium", "High")
 
 LABEL = "fraud_reported"
+CATEGORY_COLUMNS = ("insurance_type", "region")
 
 # The inputs of the fraud models, in training order. A name ending in "_encoded" is the code of a category.
 FEATURES = (

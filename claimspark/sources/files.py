@@ -42,9 +42,10 @@ def read_csv(
     return reader.schema(layout).csv(path).select([name for name in schema.names if name in header.names])
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write headered CSV, replacing earlier output."""
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write headered CSV, replacing earlier output, and return what was written."""
     df.write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
+    return df.sparkSession.read.options(**_CSV_DIALECT, multiLine=True).schema(df.schema).csv(path)
 
 
 def write_json(df: DataFrame, path: str, decimals: int | None = None) -> DataFrame:

@@ -46,11 +46,12 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, pace: Pace
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside get ``_STATE_SETTINGS``, except where the session has chosen otherwise."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside get ``_STATE_SETTINGS`` and a state partition per core, unless the session differs."""
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
@@ -65,7 +66,7 @@ def _beside(output: str, purpose: str) -> str:
 def _run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     writer = writer.option("checkpointLocation", _beside(output, "checkpoint"))
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -11,8 +11,9 @@ import pytest
 from claimspark.jobs.intake import import_claim_files, screen_requests
 from claimspark.operators.claim_files import extract_profile, parse_lines, profile_files
 from claimspark.operators.score_requests import align_features, align_requests, validate_requests
-from claimspark.plans import quality
+from claimspark.plans import quality, scoring
 from claimspark.schemas import CLAIM_EXTRACT, CLAIM_LINES, FEATURES, SCORE_REQUESTS
+from claimspark.streaming.serving import ROUTES
 from tests.helpers import assert_rows, at, deliver, frame, stored, tuples
 from tests.samples import request_body
 
@@ -146,6 +147,35 @@ def test_delivered_requests_align_as_in_the_standard_library(spark, data_dir, po
     assert_rows(quality.align_request_features(spark, data_dir), expected)
 
 
+def walk_forest(nodes, roots, scaled, precision):
+    leaves = []
+    for node in roots:
+        while node["feature_no"] >= 0:
+            goes_left = scaled[node["feature_no"]] <= float(precision(node["threshold"]))
+            node = nodes[node["left_id" if goes_left else "right_id"]]
+        leaves.append(node["leaf_value"])
+    return sum(leaves) / len(leaves)
+
+
+def test_delivered_requests_are_answered_as_by_walking_each_tree(spark, data_dir, posted):
+    nodes = {row["node_id"]: row for row in stored(data_dir, "model_nodes") if row["model"] == "forest"}
+    roots = sorted((row for row in nodes.values() if row["node_depth"] == 0), key=lambda row: row["tree_no"])
+    features = sorted(stored(data_dir, "model_features"), key=lambda row: row["feature_no"])
+    served = {"fp32": (roots, float), "int8": (roots[:100], np.float16)}
+    expected = {}
+    for row in stored(data_dir, "score_requests"):
+        key, kind = row["request_id"], ROUTES.get(row["endpoint"])
+        inputs = [read_number((posted[key] or {}).get(feature["feature"])) for feature in features]
+        if kind is None or None in inputs:
+            expected[key] = (key, kind, "invalid_request" if kind else "not_found", None)
+        else:
+            scaled = [(value - feature["center"]) / feature["spread"] for value, feature in zip(inputs, features)]
+            trees, precision = served[kind]
+            expected[key] = (key, kind, "success", round(walk_forest(nodes, trees, scaled, precision), 6))
+    answers = scoring.serve_requests_stream(spark, data_dir)
+    assert_rows(answers.select("request_id", "model_type", "status", "fraud_probability"), expected.values())
+
+
 def test_screening_separates_valid_requests(spark, tmp_path):
     rows = [(1, at(0), "/predict", request_body())] * 2 + [(2, at(0), "/predict", request_body(age="old"))]
     screen_requests(spark, deliver(tmp_path / "a.parquet", rows, SCORE_REQUESTS), str(tmp_path))

@@ -63,10 +63,11 @@ def test_claims_with_a_gap_or_an_unlisted_category_are_not_scorable(spark):
     assert tuples(space.scorable(frame(spark, rows, "x double, kind string"))) == [(1.0, "b", [1.0, 1.0])]
 
 
-def test_space_refuses_too_many_categories(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CATEGORIES", 1)
-    with pytest.raises(ValueError, match="more than 1 categories"):
-        FeatureSpace.fit(frame(spark, [("a",), ("b",)], "kind string"), ["kind_encoded"])
+def test_rarest_of_too_many_categories_share_the_spare_code(spark, monkeypatch):
+    monkeypatch.setattr(features, "MAX_CATEGORIES", 2)
+    kinds = frame(spark, zip("abbcddd"), "kind string")
+    coded = FeatureSpace.fit(kinds, ["kind_encoded"]).scorable(kinds.distinct())
+    assert tuples(coded) == [("a", [2.0]), ("b", [0.0]), ("c", [2.0]), ("d", [1.0])]
 
 
 @pytest.mark.parametrize(

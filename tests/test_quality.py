@@ -1,5 +1,6 @@
 """Validation rules and quality figures."""
 
+import json
 from datetime import date
 
 import pytest
@@ -38,6 +39,11 @@ def test_null_passes_the_set_rule_but_counts_as_invalid(spark):
     assert (result.unexpected_count, result.invalid_pct) == (1, 50.0)
 
 
+def test_exported_expectations_are_read_as_rules():
+    expectation = {"expectation_type": "expect_column_values_to_be_in_set", "kwargs": {"column": "x", "value_set": ["a"]}}
+    assert suite_from_json(json.dumps({"expectations": [expectation]})) == [InSet("x", ["a"])]
+
+
 def test_unknown_rule_is_refused():
     with pytest.raises(ValueError, match="Unknown rule 'positive'"):
         suite_from_json('[{"rule": "positive", "column": "x"}]')

@@ -138,6 +138,13 @@ def test_each_fold_is_predicted_from_the_others(spark, small_data_dir):
     assert (folds[0]["cv_f1_mean"], folds[0]["cv_f1_std"]) == pytest.approx((np.mean(scores), np.std(scores)))
 
 
+def test_forest_is_stable_across_folds(spark, data_dir):
+    folds = records(training.cross_validate_forest(spark, data_dir))
+    assert sorted(fold["fold"] for fold in folds) == [0, 1, 2, 3, 4]
+    assert max(fold["frauds"] for fold in folds) - min(fold["frauds"] for fold in folds) <= 1
+    assert 0.65 < folds[0]["cv_f1_mean"] < 0.85 and folds[0]["cv_f1_std"] < 0.08
+
+
 def test_training_run_publishes_only_an_accurate_champion(spark, small_data_dir, tmp_path):
     claims, source, output = read_table(spark, small_data_dir, "fraud_claims"), str(tmp_path / "csv"), tmp_path / "run"
     write_csv(claims, source)
