@@ -7,7 +7,7 @@ from claimspark.concurrency import run_concurrently
 from claimspark.models.forest import Forest
 from claimspark.models.importance import impurity_importance
 from claimspark.models.shapley import shap_summary, tree_shap
-from claimspark.models.store import load_model, save_model
+from claimspark.models.store import save_model
 from claimspark.models.surrogate import lime_explain
 from claimspark.models.training_set import TrainingSet
 from claimspark.operators.fairness import fairness_audit
@@ -49,8 +49,7 @@ def explain_fraud(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     split = snapshot(split_train_test(read_parquet(spark, source, FRAUD_CLAIMS).dropna(), stratify=None))
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    save_model(spark, EXPLAINED_FOREST.fit(TrainingSet.prepare(train)), f"{output}/model")
-    model = load_model(spark, f"{output}/model")
+    model = save_model(spark, EXPLAINED_FOREST.fit(TrainingSet.prepare(train)), f"{output}/model")
 
     def rank_features() -> DataFrame:
         summary = shap_summary(write_parquet(tree_shap(test, model), f"{output}/contributions"), ties_by="feature")

@@ -47,7 +47,7 @@ def roll_out(spark: SparkSession, model_location: str, source: str, report: str)
 def reduce_models(
     spark: SparkSession, model_location: str, source: str, output: str, *, names: Sequence[str] = ()
 ) -> DataFrame:
-    """Save the full and the reduced variant of stored models, and compare them on labelled Parquet claims.
+    """Save the full and the reduced variant of stored models, and compare the saved ones on labelled Parquet claims.
 
     The variants go to ``output/<model>/fp32`` and ``output/<model>/int8``, and the comparison goes to
     ``output/comparison`` as JSON. Without ``names``, all models of the location are reduced.
@@ -56,8 +56,8 @@ def reduce_models(
 
     def compare(name: str) -> DataFrame:
         both = variants(choose_model(stored, name))
-        map_concurrently(spark, lambda kind: save_model(spark, both[kind], f"{output}/{name}/{kind}"), both)
-        return reduction_report(claims, *both.values())
+        saved = map_concurrently(spark, lambda kind: save_model(spark, both[kind], f"{output}/{name}/{kind}"), both)
+        return reduction_report(claims, *saved)
 
     reports = map_concurrently(spark, compare, names or sorted(stored))
     return _publish_report(reduce(DataFrame.union, reports), f"{output}/comparison")

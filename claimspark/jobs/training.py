@@ -14,7 +14,7 @@ from claimspark.functions.metrics import CELLS, Confusion
 from claimspark.models.boosting import Boosting
 from claimspark.models.forest import Forest
 from claimspark.models.scoring import predict, predict_each
-from claimspark.models.store import load_model, publish_model, save_model
+from claimspark.models.store import Model, load_model, publish_model, save_model
 from claimspark.models.svm import KernelSvm
 from claimspark.models.training_set import TrainingSet
 from claimspark.models.validation import Learner, cross_validate_f1, fit_all
@@ -34,13 +34,21 @@ _log = logging.getLogger(__name__)
 
 def train_and_score(claims: DataFrame, learner: Learner, folder: str) -> DataFrame:
     """Fit one learner on a stratified four fifths, save it, and score all claims with the saved model."""
-    spark = claims.sparkSession
     split = split_train_test(claims.dropna())
-    save_model(spark, learner.fit(TrainingSet.prepare(split.where("split = 'train'"))), folder)
-    scored = predict(use_all_cores(split), load_model(spark, folder))
+    model = learner.fit(TrainingSet.prepare(split.where("split = 'train'")))
+    scored = predict(use_all_cores(split), save_model(claims.sparkSession, model, folder))
     return scored.select("claim_id", LABEL, "split", "prediction", "fraud_probability")
 
 
+def _publish_champion(model: Model, test: DataFrame, location: str) -> None:
+    spark = test.sparkSession
+    version = publish_model(spark, model, location)
+    fitted, reloaded = (copy.predict(copy.space.inputs)[0] for copy in (model, load_model(spark, location)))
+    if not test.where(~fitted.eqNullSafe(reloaded)).isEmpty():
+        raise RuntimeError(f"Version {version} at {location} does not score like the model that was saved")
+    _log.info("The champion is %s, saved as version %d", model.name, version)
+
+
 def _leaderboard(predictions: DataFrame, folds: DataFrame, train_rows: int, champion: str | None) -> DataFrame:
     cells = Confusion.counted()
     stability = folds.select("model", "cv_f1_mean", "cv_f1_std").dropDuplicates(["model"])
@@ -83,8 +91,7 @@ def train_and_select(
 
     best = evaluation.select_champion(predictions, list(models), min_accuracy).first()
     if best.accepted:
-        version = publish_model(spark, models[best.model], f"{output}/models")
-        _log.info("The champion is %s, saved as version %d", best.model, version)
+        _publish_champion(models[best.model], test, f"{output}/models")
     else:
         _log.warning("No champion: %s has the best F1 but an accuracy of only %.4f", best.model, best.accuracy)
 

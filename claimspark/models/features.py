@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.operators.encoding import CODE_SUFFIX
-from claimspark.operators.joins import fetch_if_small
+from claimspark.operators.fetching import fetch_if_small
 from claimspark.schemas import FEATURES, MODEL_FEATURES
 from claimspark.sources.datasets import from_records
 

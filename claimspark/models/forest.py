@@ -19,7 +19,7 @@ from claimspark.operators.labels import balanced_weight
 # MLlib ships all growing trees to every task for each level, from a single thread. Until there are enough
 # rows to outweigh that, it is faster to use few shards and grow the forest as several groves at once.
 _MIN_SHARDS = 2
-_GROVE_TREES = 40
+_GROVE_TREES = 50
 _SINGLE_GROVE_SHARDS = 32
 _SPLIT_STATISTICS_MB = 512
 

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.arrays import to_arrays, to_matrix
+from claimspark.models.scoring import predict
 from claimspark.models.trees import TreeModel, Trees
+from claimspark.operators.filters import where_computed
 
 REASONS = 3
 
@@ -109,9 +111,8 @@ def shap_summary(contributions: DataFrame, ties_by: str = "feature_no") -> DataF
 
 def flagged_claims(claims: DataFrame, model: TreeModel) -> DataFrame:
     """The claims that the model takes for fraud, with their ``inputs`` and ``fraud_probability``."""
-    probability, _ = model.predict(F.col("inputs"))
-    scored = model.space.scorable(claims).withColumn("fraud_probability", probability)
-    return scored.where(F.col("fraud_probability") > 0.5)
+    scored = predict(claims, model).withColumn("inputs", model.space.inputs)
+    return where_computed(scored, F.col("prediction") == 1)
 
 
 def top_reasons(claims: DataFrame, model: TreeModel, reasons: int = REASONS, key: str = "claim_id") -> DataFrame:

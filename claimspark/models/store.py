@@ -29,8 +29,11 @@ def save_space(spark: SparkSession, space: FeatureSpace, folder: str) -> None:
     write_parquet(space.to_table(spark), table_path(folder, "model_features"))
 
 
-def save_model(spark: SparkSession, model: Model, folder: str) -> None:
-    """Write a model in place of any that the folder holds. The feature table is written last."""
+def save_model(spark: SparkSession, model: Model, folder: str) -> Model:
+    """Write a model in place of any that the folder holds, and return it as read back from there.
+
+    The feature table is written last, and so marks a finished save.
+    """
     if isinstance(model, TreeModel):
         rows, table, other = model.nodes, "model_nodes", "model_kernel"
     else:
@@ -40,6 +43,7 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
     if exists(spark, table_path(folder, other)):
         write_parquet(empty_frame(spark, TABLES[other]), table_path(folder, other))
     save_space(spark, model.space, folder)
+    return load_model(spark, folder)
 
 
 def _version_folder(location: str, version: int) -> str:

@@ -18,7 +18,7 @@ from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.functions.numbers import sigmoid
 from claimspark.models.features import FeatureSpace
 from claimspark.models.training_set import TrainingSet
-from claimspark.operators.joins import fetch_sample
+from claimspark.operators.fetching import fetch_sample
 from claimspark.operators.labels import balanced_weight
 
 _WORKING_CELLS = 16_000

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from claimspark.arrays import apply_to_complete, row_slices
 from claimspark.functions.numbers import to_half_precision
 from claimspark.models.features import FeatureSpace
-from claimspark.operators.joins import fetch_if_small
+from claimspark.operators.fetching import fetch_if_small
 
 # A model of this name adds up its leaves as log odds. Any other averages them as probabilities.
 BOOSTED = "boosted"

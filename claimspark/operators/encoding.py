@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.operators.joins import BROADCAST_MAX_ROWS, fetch_if_small, lookup_join
+from claimspark.operators.fetching import fetch_if_small
+from claimspark.operators.joins import BROADCAST_MAX_ROWS, lookup_join
 from claimspark.operators.ordering import with_position
 from claimspark.sources.workspace import snapshot
 

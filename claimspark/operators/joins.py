@@ -1,14 +1,11 @@
-"""Joins and fetches whose cost is checked before they happen."""
+"""Joins that stay balanced when one key holds much of a table."""
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.functions.draws import DEFAULT_SEED
+from claimspark.operators.fetching import fetch_if_small
 
 BROADCAST_MAX_ROWS = 100_000
 BROADCAST_MAX_BYTES = 64 * 2**20
@@ -20,19 +17,6 @@ def salt_of(key: str) -> Column:
     return F.hash(key).bitwiseAND(SALTS - 1)
 
 
-def fetch_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
-    """All rows of ``df``, or None if there are more than ``max_rows``. Never fetches more to find out."""
-    rows = df.limit(max_rows + 1).toArrow()
-    return rows if rows.num_rows <= max_rows else None
-
-
-def fetch_sample(df: DataFrame, wanted: int, total: int, seed: int = DEFAULT_SEED) -> pa.Table:
-    """``wanted`` random rows, in random order, of a frame with ``total`` rows."""
-    # The margin of several standard deviations makes too few rows all but impossible.
-    drawn = df.sample(min(1.0, (wanted + 8 * math.sqrt(wanted) + 32) / max(total, 1)), seed).toArrow()
-    return drawn.take(np.random.default_rng(seed).permutation(drawn.num_rows)[:wanted])
-
-
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large, possibly skewed table to a lookup table with few rows per key (inner or left).
 

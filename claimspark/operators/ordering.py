@@ -15,7 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimspark.operators.joins import fetch_sample, lookup_join
+from claimspark.operators.fetching import fetch_sample
+from claimspark.operators.joins import lookup_join
 
 BLOCK = "_block"
 
@@ -33,7 +34,7 @@ def _with_slot(df: DataFrame, key: Column, cuts: np.ndarray) -> DataFrame:
     """Add ``_slot``: where ``key`` falls among the sorted cuts. It is odd on a cut and even between two."""
     splits = [-math.inf, *(cuts + 0.0).tolist(), math.inf]
     search = Bucketizer(splits=splits, inputCol="_key", outputCol="_passed", handleInvalid="keep")
-    # Adding zero turns -0.0 into 0.0. The cut is compared in the key's own type, which a double may round.
+    # Adding zero turns -0.0 into 0.0. The cut is compared in the key's own type, which a double may not hold.
     searched = search.transform(df.withColumn("_key", key + 0.0))
     passed = F.col("_passed").cast("int")
     cut = F.get(F.lit(cuts), passed - 1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimspark.functions.flags import names_where
 from claimspark.functions.json_text import finite_number, parse_object
+from claimspark.operators.filters import where_computed
 from claimspark.schemas import FEATURES
 
 
@@ -31,11 +32,8 @@ def align_requests(requests: DataFrame, features: Sequence[str] = FEATURES) -> D
 
     A feature that is present without a number stays null. Bodies that are no JSON object give no row.
     """
-    names = F.array_except(F.lit(list(features)), F.json_object_keys("body"))
-    # Exploding one item or none filters the rows. A plain filter would be pushed down and parse each body again.
-    absent = _with_numbers(requests, features).withColumn(
-        "_absent", F.explode(F.when(F.isnotnull("_object"), F.array(names)))
-    )
+    objects = where_computed(_with_numbers(requests, features), F.isnotnull("_object"))
+    absent = objects.withColumn("_absent", F.array_except(F.lit(list(features)), F.json_object_keys("body")))
     values = [F.when(F.array_contains("_absent", name), 0.0).otherwise(F.col(name)).alias(name) for name in features]
     return absent.select(*requests.columns, *values, F.size("_absent").alias("absent_features"))
 

@@ -55,8 +55,8 @@ def counter_rate(samples: DataFrame, metric: str = "request_count") -> DataFrame
     """
     readings = samples.where((F.col("metric") == metric) & is_number("reading"))
     columns = ["sample_id", "ts", "worker", "tags", "reading"]
-    order = [F.unix_micros("ts"), F.col("sample_id")]
-    series = with_previous(drop_redelivered(readings.select(columns), columns), ["worker", "tags"], order, ["reading"])
+    distinct = snapshot(drop_redelivered(readings.select(columns), columns))
+    series = with_previous(distinct, ["worker", "tags"], [F.unix_micros("ts"), F.col("sample_id")], ["reading"])
 
     reading, before = F.col("reading"), F.col("previous.reading")
     increase = F.when(reading >= before, reading - before).when(reading < before, reading).otherwise(0.0)

@@ -64,7 +64,7 @@ IMPURITY_IMPORTANCE = """
         feature,
         coalesce(sum(share), 0) AS importance,
         (row_number() OVER (PARTITION BY model ORDER BY importance DESC, feature_no))::INT AS feature_rank
-    FROM (SELECT feature, feature_no, unnest((SELECT list(DISTINCT model) FROM model_nodes)) AS model FROM model_features)
+    FROM (SELECT *, unnest((SELECT list(DISTINCT model) FROM model_nodes)) AS model FROM model_features)
     LEFT JOIN shares USING (model, feature_no)
     GROUP BY model, feature, feature_no
 """

@@ -1,8 +1,8 @@
 """The assistant's data flow: recall memories for each question, build its prompt and store the exchange.
 
-The output folder holds three tables: ``prompts``, ``exchanges`` and the ``transcript`` from which replies are
-matched to questions of earlier batches. Every batch owns one partition of each, so that a batch which is run
-again after a stop replaces its own rows and no others.
+The output folder holds four tables: ``prompts``, the ``hits`` that they quote, ``exchanges``, and the
+``transcript`` from which replies are matched to questions of earlier batches. Every batch owns one partition of
+each, so that a batch which is run again after a stop replaces its own rows and no others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,9 @@ from claimspark.concurrency import run_concurrently
 from claimspark.operators.conversations import build_context, format_exchanges, user_messages
 from claimspark.operators.history import latest_rows
 from claimspark.operators.joins import lookup_join
-from claimspark.operators.neighbours import similarity_topk
+from claimspark.operators.neighbours import MemoryIndex
 from claimspark.schemas import CHAT_MESSAGES, EXCHANGES, MEMORY_ENTRIES, PROMPTS
 from claimspark.sources.files import read_parquet, read_parquet_or_empty, write_parquet
-from claimspark.sources.workspace import snapshot
 from claimspark.streaming.io import Pace, for_each_batch, read_stream
 
 
@@ -69,6 +68,7 @@ def assist(spark: SparkSession, source: str, memory: str, output: str, *, pace:
     Returns the prompts. A question is a user's message with a text and an embedding.
     """
     entries = read_parquet(spark, memory, MEMORY_ENTRIES)
+    index = MemoryIndex(entries, earlier_only=True)
 
     def process(batch: DataFrame, batch_no: int) -> None:
         def store(table: str, rows: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def assist(spark: SparkSession, source: str, memory: str, output: str, *, pace:
 
         def prompts() -> DataFrame:
             questions = _questions(messages)
-            return build_context(questions, snapshot(similarity_topk(questions, entries, earlier_only=True)), entries)
+            return build_context(questions, store("hits", index.nearest(questions)), entries)
 
         messages = store("transcript", batch)
         run_concurrently(

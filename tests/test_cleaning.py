@@ -15,7 +15,8 @@ from tests.helpers import NAN, assert_near_quantile, assert_rows, at, frame, phy
 from tests.samples import claim
 
 AMOUNTS = [0.005, 999.99, 1000.0, 9999.99, 10_000.0, 2e6, 0.0, -3.0, NAN, None]
-BAD_DATES = ["2023-02-29", "2024-3-01", "2024-03", " 2024-03-01", "2024-03-01\n", "2024-03-01T00", "0000-01-01", "", None]
+NEAR_DATES = ["2024-3-01", "2024-03", " 2024-03-01", "2024-03-01\n", "2024-03-01T00"]
+BAD_DATES = [*NEAR_DATES, "2023-02-29", "0000-01-01", "", None]
 
 
 def cleaned(spark, rows):

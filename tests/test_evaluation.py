@@ -57,7 +57,11 @@ def test_no_runner_up_replaces_an_inaccurate_champion(spark):
 
 def test_gate_without_a_value_fails(spark):
     gates = evaluation.quality_gates(log(spark, outcomes("svm", tn=2, fraud_probability=0.1)))
-    expected = [("accuracy", 0.75, "svm", 1.0, True), ("f1", 0.3, "svm", 0.0, False), ("roc_auc", 0.6, None, None, False)]
+    expected = [
+        ("accuracy", 0.75, "svm", 1.0, True),
+        ("f1", 0.3, "svm", 0.0, False),
+        ("roc_auc", 0.6, None, None, False),
+    ]
     assert_rows(gates, expected)
 
 

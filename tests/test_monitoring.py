@@ -51,7 +51,8 @@ def test_hourly_estimates_are_near_the_percentiles(spark, data_dir):
         if row["status"] == "success" and row["latency_ms"] is not None and not math.isnan(row["latency_ms"]):
             hour = row["ts"].replace(minute=0, second=0, microsecond=0)
             groups[hour, row["model_type"]][row["event_id"]] = row["latency_ms"]
-    hours = {(row["hour_start"], row["model_type"]): row for row in records(latency_percentiles_approx(spark, data_dir))}
+    estimates = records(latency_percentiles_approx(spark, data_dir))
+    hours = {(row["hour_start"], row["model_type"]): row for row in estimates}
     assert {key: row["requests"] for key, row in hours.items()} == {key: len(group) for key, group in groups.items()}
     for key, row in hours.items():
         for column, level in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99)):
@@ -61,7 +62,7 @@ def test_hourly_estimates_are_near_the_percentiles(spark, data_dir):
 def test_counter_rate_survives_restarts_gaps_and_copies(spark):
     readings = [(0, 100.0), (5, 130.0), (10, NAN), (15, None), (20, 4.0), (600, 10.0)]
     tags = {"endpoint": None, "model_type": "fp32", "status": None}
-    rows = [(number, at(seconds), "w1", "request_count", tags, value) for number, (seconds, value) in enumerate(readings)]
+    rows = [(n, at(seconds), "w1", "request_count", tags, value) for n, (seconds, value) in enumerate(readings)]
     rows += [rows[4], (9, at(60), "w2", "request_count", tags, 500.0)]
     minutes = counter_rate(frame(spark, rows, METRIC_SAMPLES)).select("minute_start", "endpoint", "requests")
     assert tuples(minutes) == [(at(0), None, 34.0), (at(60), None, 0.0), (at(600), None, 6.0)]

@@ -48,7 +48,7 @@ def parse_with_standard_library(header, text):
     try:
         (fields,) = csv.reader([text], strict=True)
         values = dict(zip(header, fields, strict=True))
-        typed = [NUMBER_FORMS.get(name, str)(values[name]) if values.get(name) else None for name in CLAIM_EXTRACT.names]
+        typed = [NUMBER_FORMS.get(key, str)(values[key]) if values.get(key) else None for key in CLAIM_EXTRACT.names]
     except (csv.Error, ValueError, OverflowError):
         return (True, *[None] * 8)
     return (False, *typed)

@@ -51,7 +51,8 @@ def test_codes_follow_code_points_for_few_and_for_many_values(spark, max_local_v
 
 def test_space_scales_by_its_training_rows_and_has_a_spare_code(spark):
     schema = "x double, same double, kind string"
-    space = FeatureSpace.fit(frame(spark, [(1.0, 0.1, "b"), (3.0, 0.1, "a")] * 3, schema), ["x", "same", "kind_encoded"])
+    train = frame(spark, [(1.0, 0.1, "b"), (3.0, 0.1, "a")] * 3, schema)
+    space = FeatureSpace.fit(train, ["x", "same", "kind_encoded"])
     reloaded = FeatureSpace.from_table(space.to_table(spark))
     scaled = reloaded.standardize(frame(spark, [(5.0, 0.1, "a"), (2.0, 0.1, "new")], schema))
     assert tuples(scaled.select(space.names)) == [(0.0, 0.0, 3.0), (3.0, 0.0, -1.0)]

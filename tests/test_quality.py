@@ -24,7 +24,8 @@ def test_sound_claims_pass_every_suite(spark, rows):
 
 def test_a_broken_rule_fails_only_the_suites_that_have_it(spark):
     results = quality.run_suites(frame(spark, [claim(claim_date="")], CLAIMS), {"a": JOB_SUITE, "b": stored_suite()})
-    assert tuples(results.where("NOT success").select("suite", "rule", "column_name")) == [("a", "not_null", "claim_date")]
+    failed = results.where("NOT success").select("suite", "rule", "column_name")
+    assert tuples(failed) == [("a", "not_null", "claim_date")]
     assert set(tuples(results.select("suite", "suite_success"))) == {("a", False), ("b", True)}
 
 
@@ -40,7 +41,8 @@ def test_null_passes_the_set_rule_but_counts_as_invalid(spark):
 
 
 def test_exported_expectations_are_read_as_rules():
-    expectation = {"expectation_type": "expect_column_values_to_be_in_set", "kwargs": {"column": "x", "value_set": ["a"]}}
+    arguments = {"column": "x", "value_set": ["a"]}
+    expectation = {"expectation_type": "expect_column_values_to_be_in_set", "kwargs": arguments}
     assert suite_from_json(json.dumps({"expectations": [expectation]})) == [InSet("x", ["a"])]
 
 

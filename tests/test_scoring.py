@@ -122,7 +122,8 @@ def test_kernel_model_replaces_trees_and_passes_through_reduction(spark, aged_cl
 def test_rollback_is_logged(spark, aged_claims, tmp_path):
     with pytest.raises(ModelNotFound):
         roll_out(spark, str(tmp_path / "model"), aged_claims, str(tmp_path / "log"))
-    save_model(spark, tree_model(spark, [("age", 59.5, (1.0, 1), (0.0, 1))], features=("age",)), str(tmp_path / "model"))
+    always_wrong = tree_model(spark, [("age", 59.5, (1.0, 1), (0.0, 1))], features=("age",))
+    save_model(spark, always_wrong, str(tmp_path / "model"))
     roll_out(spark, str(tmp_path / "model"), aged_claims, str(tmp_path / "log"))
     stage = {"traffic_pct": 5, "sample_size": 4, "accuracy": 0.0, "f1": 0.0, "status": "ROLLBACK"}
     assert json_lines(tmp_path / "log") == [stage]

@@ -106,8 +106,8 @@ def test_service_answers_once_and_outlives_a_missing_model(spark, run, tmp_path)
     run(serve_requests, early, SCORE_REQUESTS, model_location=location)
 
     save_model(spark, tree_model(spark, [(0.8, 1), (0.1, 1)], features=FEATURES), location)
-    later = [early[0], (4, at(0), "/predict-fp32", good), (5, at(0), "/predict-int8", good), (6, at(0), "/predict", None)]
-    assert tuples(run(serve_requests, later, SCORE_REQUESTS, model_location=location)) == [
+    later = [(4, at(0), "/predict-fp32", good), (5, at(0), "/predict-int8", good), (6, at(0), "/predict", None)]
+    assert tuples(run(serve_requests, [early[0], *later], SCORE_REQUESTS, model_location=location)) == [
         (1, "fp32", "model_not_loaded", None, None, None, None),
         (2, "int8", "invalid_request", None, None, None, None),
         (3, None, "not_found", None, None, None, None),

@@ -28,7 +28,8 @@ from tests.samples import tree_model
 
 
 @pytest.mark.parametrize(
-    ("query", "min_f1"), [(training.train_forest, 0.65), (training.train_boosted, 0.65), (training.train_kernel_svm, 0.6)]
+    ("query", "min_f1"),
+    [(training.train_forest, 0.65), (training.train_boosted, 0.65), (training.train_kernel_svm, 0.6)],
 )
 def test_learner_is_good_on_held_out_claims(spark, data_dir, query, min_f1):
     rows = query(spark, data_dir).toArrow().to_pandas()
@@ -47,7 +48,8 @@ def test_learner_is_good_on_held_out_claims(spark, data_dir, query, min_f1):
 @pytest.fixture(scope="module")
 def ring(spark):
     """Claims that are fraud outside a circle, which no straight line can separate."""
-    rows = [(n, x, y, int(x * x + y * y > 2)) for n, (x, y) in enumerate(np.random.default_rng(0).normal(size=(1200, 2)))]
+    points = np.random.default_rng(0).normal(size=(1200, 2))
+    rows = [(n, x, y, int(x * x + y * y > 2)) for n, (x, y) in enumerate(points)]
     return frame(spark, rows, "claim_id bigint, x double, y double, fraud_reported int")
 
 
