@@ -34,8 +34,7 @@ CLEANED_CLAIMS_MODEL = r"""
     )
 """
 
-# Consecutive ids share a partition, so an extract of recent claims rewrites only a few of them.
-_IDS_PER_RUN = 1_000_000
+_IDS_PER_RUN = 100_000
 _PARTITIONS = 1_024
 
 
@@ -68,31 +67,40 @@ def load_strictly(spark: SparkSession, source: str, table: str, quarantine: str)
     return written.groupBy("outcome").agg(F.count("*").alias("row_count"), F.sum("claim_amount").alias("total_amount"))
 
 
-def latest_claims_table(spark: SparkSession, path: str) -> MergedTable:
-    """The table that ``merge_claims`` maintains."""
-    return MergedTable(spark, path, CLAIMS, F.expr(f"pmod(claim_id DIV {_IDS_PER_RUN}, {_PARTITIONS})"))
+def latest_claims_table(spark: SparkSession, path: str, ids_per_run: int = _IDS_PER_RUN) -> MergedTable:
+    """The table that ``merge_claims`` maintains.
+
+    Runs of consecutive ids share a partition, so an extract of recent claims rewrites only a few of them. Set
+    ``ids_per_run`` near the number of new claims in an extract, and keep it the same for the table's life.
+    """
+    return MergedTable(spark, path, CLAIMS, F.expr(f"pmod(claim_id DIV {ids_per_run}, {_PARTITIONS})"))
 
 
-def merge_claims(extract: DataFrame, target: str, quarantine: str) -> DataFrame:
-    """Merge raw claims into a table that holds the latest received version of each, and return the table.
+def merge_claims(extract: DataFrame, table: MergedTable, quarantine: str) -> DataFrame:
+    """Merge raw claims into a table that holds the latest received version of each, and return its rows.
 
     Extracts may come in any order and more than once. Rows without a ``claim_id`` replace the contents of
     ``quarantine``, so give each extract its own.
     """
-    spark, claims = extract.sparkSession, blank_to_null(extract)
-    table = latest_claims_table(spark, target)
+    claims = blank_to_null(extract)
 
     def newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         return latest_rows(stored.unionByName(delivered), ["claim_id"], ["received_at"])
 
     run_concurrently(
-        spark,
+        extract.sparkSession,
         lambda: table.merge(claims.where(F.isnotnull("claim_id")), newest),
         lambda: write_parquet(claims.where(F.isnull("claim_id")), quarantine),
     )
     return table.read()
 
 
-def merge_extract(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
-    """Merge a Parquet extract into the table of latest claim versions."""
-    return merge_claims(read_parquet(spark, source, CLAIMS), target, quarantine)
+def merge_extract(
+    spark: SparkSession, source: str, target: str, quarantine: str, *, ids_per_run: int = _IDS_PER_RUN
+) -> DataFrame:
+    """Merge a Parquet extract into the table of latest claim versions.
+
+    ``ids_per_run`` sets the table's layout, and must be the same in every merge into it.
+    """
+    table = latest_claims_table(spark, target, ids_per_run)
+    return merge_claims(read_parquet(spark, source, CLAIMS), table, quarantine)

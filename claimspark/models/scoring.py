@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.models.store import Model
+from claimspark.operators.score_requests import align_features
 
 # What the service calls a model's full and reduced variant.
 FULL, REDUCED = "fp32", "int8"
@@ -50,7 +51,17 @@ def answer(probability: Column, prediction: Column) -> dict[str, Column]:
     }
 
 
+def _answers(rows: DataFrame, inputs: Column, model: Model, model_type: str, key: str) -> DataFrame:
+    fields = {**answer(*model.predict(inputs)), "model_type": F.lit(model_type)}
+    return rows.withColumns(fields).select(key, *fields)
+
+
 def score(claims: DataFrame, model: Model, model_type: str = FULL, key: str = "claim_id") -> DataFrame:
     """The service's answer for every claim, with null fields where a claim cannot be scored."""
-    fields = {**answer(*model.predict(model.space.inputs)), "model_type": F.lit(model_type)}
-    return claims.withColumns(fields).select(key, *fields)
+    return _answers(claims, model.space.inputs, model, model_type, key)
+
+
+def score_features(rows: DataFrame, model: Model, model_type: str = FULL, key: str = "request_id") -> DataFrame:
+    """Like ``score``, for rows that hold coded inputs under the feature names. An absent column counts as 0."""
+    names = model.space.names
+    return _answers(align_features(rows, names, keep=[key]), F.array(names), model, model_type, key)

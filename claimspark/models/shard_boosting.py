@@ -30,10 +30,14 @@ class _Splits(NamedTuple):
     feature: np.ndarray
     threshold: np.ndarray
 
+    def goes_right(self, inputs: np.ndarray, node: np.ndarray) -> np.ndarray:
+        cells = np.arange(0, inputs.size, inputs.shape[1]) + self.feature.take(node, mode="wrap")
+        return inputs.take(cells, mode="wrap") > self.threshold.take(node, mode="wrap")
+
     def leaves(self, inputs: np.ndarray) -> np.ndarray:
-        node, rows = np.zeros(len(inputs), np.intp), np.arange(len(inputs))
+        node = np.zeros(len(inputs), np.intp)
         for _ in range(len(self.feature).bit_length()):
-            node = 2 * node + 1 + (inputs[rows, self.feature[node]] > self.threshold[node])
+            node = 2 * node + 1 + self.goes_right(inputs, node)
         return node - len(self.feature)
 
 
@@ -77,22 +81,21 @@ class _Shard:
         """Grow one tree after another, each level from histograms over the inputs' quantile bins."""
         cuts = np.quantile(self.inputs, np.arange(1, _BINS + 1) / _BINS, axis=0).T
         bins = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, self.inputs.T)])
-        cells, rows = bins + _BINS * np.arange(len(cuts)), np.arange(len(bins))
+        cells = bins + _BINS * np.arange(len(cuts))
         for _ in range(_PROPOSALS_PER_SHARD):
             terms = [np.repeat(term, len(cuts)) for term in self.terms()[:2]]
             node, levels = np.zeros(len(bins), np.intp), []
             for level in range(depth):
                 cell = (cells + cuts.size * node[:, None]).ravel()
                 histograms = (np.bincount(cell, term, cuts.size << level).reshape(-1, *cuts.shape) for term in terms)
-                feature, threshold = _best_splits(*histograms, cuts)
-                node = 2 * node + (self.inputs[rows, feature[node]] > threshold[node])
-                levels.append((feature, threshold))
+                levels.append(_best_splits(*histograms, cuts))
+                node = 2 * node + levels[-1].goes_right(self.inputs, node)
             splits = _Splits(*map(np.concatenate, zip(*levels)))
             self.step(splits, rate)
             yield splits
 
 
-def _best_splits(residual: np.ndarray, curvature: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _best_splits(residual: np.ndarray, curvature: np.ndarray, cuts: np.ndarray) -> _Splits:
     """Each node's feature and threshold of the greatest gain, from histograms by node, feature and bin."""
     left = np.stack([residual, curvature]).cumsum(axis=-1)
     whole = left[..., -1:]
@@ -101,7 +104,7 @@ def _best_splits(residual: np.ndarray, curvature: np.ndarray, cuts: np.ndarray)
     allowed = np.minimum(left[1], right[1]) >= _MIN_CURVATURE
     gains = ((left_fit + right_fit - whole_fit) * allowed).reshape(len(residual), -1)
     best = gains.argmax(axis=1)
-    return best // _BINS, np.where(gains.max(axis=1) > 0, cuts.ravel()[best], np.inf)
+    return _Splits(best // _BINS, np.where(gains.max(axis=1) > 0, cuts.ravel()[best], np.inf))
 
 
 def _node_rows(tree_no: int, splits: _Splits, values: np.ndarray, sums: np.ndarray) -> Iterator[dict]:

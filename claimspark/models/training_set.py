@@ -16,12 +16,15 @@ from claimspark.sources.workspace import checkpoint
 
 ROWS_PER_SHARD = 250_000
 
-# Smaller sets are still divided, to keep several cores busy.
-_MIN_SHARDS = 4
 # Telling MLlib that there are two classes saves it a pass to find out.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+def _shard_count(rows: int) -> int:
+    """Small sets are still divided into four to eight shards, to keep several cores busy."""
+    return max(4, min(8, rows // 10_000), math.ceil(rows / ROWS_PER_SHARD))
+
+
 def _sharded(rows: DataFrame, shards: int) -> DataFrame:
     return rows.repartition(shards, "key").sortWithinPartitions("key")
 
@@ -31,7 +34,7 @@ class TrainingSet:
     """Rows of scaled ``inputs`` and a label, with the feature space that was learned from them alone.
 
     The rows are checkpointed in random shards of bounded size, each sorted by key. Sampling inside a learner
-    therefore gives the same model on any cluster and after any lost executor.
+    therefore draws the same rows on any cluster and after any lost executor.
     """
 
     space: FeatureSpace
@@ -47,7 +50,7 @@ class TrainingSet:
         )
         if not sizes:
             raise ValueError("There are no complete labelled claims to train on")
-        shards = max(_MIN_SHARDS, math.ceil(sum(sizes.values()) / ROWS_PER_SHARD))
+        shards = _shard_count(sum(sizes.values()))
         rows = space.standardize(claims).select(F.col(key).alias("key"), F.array(space.names).alias("inputs"), LABEL)
         return cls(space, checkpoint(_sharded(rows, shards)), sizes, shards)
 

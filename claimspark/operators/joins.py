@@ -2,30 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.operators.fetching import fetch_if_small
+from claimspark.operators.fetching import fetch_if_small, fetch_sample
 
-BROADCAST_MAX_ROWS = 100_000
+BROADCAST_MAX_ROWS = 250_000
 BROADCAST_MAX_BYTES = 64 * 2**20
-SALTS = 2**6
+SAMPLE_PER_BLOCK = 20
+
+_BLOCKS_PER_TASK = 4
+_SALTS = 2**8
+
+
+def block_count(spark: SparkSession) -> int:
+    """Into how many blocks to cut a table, so that each is a fraction of an ordinary shuffle partition."""
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return _BLOCKS_PER_TASK * tasks
 
 
 def salt_of(key: str) -> Column:
-    """One of ``SALTS`` values per row, by its own key, for spreading the rows of a hot group over tasks."""
-    return F.hash(key).bitwiseAND(SALTS - 1)
+    """A small number that follows from a row's own key, for spreading the rows of a hot group over tasks."""
+    return F.hash(key).bitwiseAND(_SALTS - 1)
+
+
+def _hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
+    """The keys that fill several blocks, and how many. There cannot be more of them than there are blocks."""
+    spark = facts.sparkSession
+    sample = fetch_sample(facts.select(on), SAMPLE_PER_BLOCK * block_count(spark), facts.count())
+    counts = sample.group_by(on).aggregate([([], "count_all")])
+    keys = counts.select(on).append_column("_salts", pc.divide(counts["count_all"], SAMPLE_PER_BLOCK))
+    return spark.createDataFrame(keys.filter(pc.field("_salts") > 1))
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    hot = F.broadcast(_hot_keys(facts, on))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = facts.join(hot, on, "left").select(*facts.columns, (F.spark_partition_id() % salts).alias("_salt"))
+    copies = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt", "_salts")
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large, possibly skewed table to a lookup table with few rows per key (inner or left).
 
-    The lookup is measured first. If it is small it is broadcast, and ``facts`` does not move. Otherwise the
-    key is salted, so that the facts of a hot key are shared among tasks.
+    The lookup is measured first. If it is small it is broadcast, and ``facts`` does not move. Otherwise both
+    are shuffled, and each hot key is salted to spread over as many tasks as its share of the facts calls for.
     """
     rows = fetch_if_small(lookup, BROADCAST_MAX_ROWS)
-    if rows is not None and rows.nbytes <= BROADCAST_MAX_BYTES:
-        return facts.join(F.broadcast(facts.sparkSession.createDataFrame(rows, lookup.schema)), list(on), how)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    if rows is None or rows.nbytes > BROADCAST_MAX_BYTES:
+        return _salted_join(facts, lookup, list(on), how)
+    return facts.join(F.broadcast(facts.sparkSession.createDataFrame(rows, lookup.schema)), list(on), how)

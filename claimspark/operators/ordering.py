@@ -12,23 +12,14 @@ from decimal import Decimal
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.operators.fetching import fetch_sample
-from claimspark.operators.joins import lookup_join
+from claimspark.operators.joins import SAMPLE_PER_BLOCK, block_count, lookup_join
 
 BLOCK = "_block"
 
-_BLOCKS_PER_TASK = 4
-_SAMPLE_PER_BLOCK = 20
-
-
-def block_count(spark: SparkSession) -> int:
-    """How many blocks to aim for: enough that each is a fraction of an ordinary shuffle partition."""
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return _BLOCKS_PER_TASK * tasks
-
 
 def _with_slot(df: DataFrame, key: Column, cuts: np.ndarray) -> DataFrame:
     """Add ``_slot``: where ``key`` falls among the sorted cuts. It is odd on a cut and even between two."""
@@ -59,7 +50,7 @@ class RangeBlocks:
         values = df.select([key.alias(f"key_{number}") for number, key in enumerate(keys)])
         blocks = block_count(df.sparkSession)
         cuts = []
-        for column in fetch_sample(values, blocks * _SAMPLE_PER_BLOCK, df.count()).columns:
+        for column in fetch_sample(values, blocks * SAMPLE_PER_BLOCK, df.count()).columns:
             sample = np.sort(column.to_numpy())
             chosen = sample[np.isfinite(sample)][:: max(1, len(sample) // blocks)]
             _, distinct = np.unique(chosen.astype(np.float64), return_index=True)
@@ -103,16 +94,17 @@ def _block_offsets(blocked: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_position(df: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's 0-based ``position`` by the numeric column ``order``, and its ``group_size``."""
+    """Add each row's 0-based ``position`` by the numeric column ``order``, and its ``group_size``.
+
+    Rows with a null in ``by`` belong to no group and are left out.
+    """
     blocked = with_range_block(df, order)
     placed = lookup_join(blocked, _block_offsets(blocked, by), [*by, BLOCK])
     within = F.row_number().over(Window.partitionBy(*by, BLOCK).orderBy(order)) - 1
     return placed.select(*df.columns, (F.col("_block_start") + within).alias("position"), "group_size")
 
 
-def values_at(
-    blocked: DataFrame, column: str, by: Sequence[str], positions: Callable[[Column], Column]
-) -> DataFrame:
+def values_at(blocked: DataFrame, column: str, by: Sequence[str], positions: Callable[[Column], Column]) -> DataFrame:
     """The values at some 0-based positions of each group's sorted ``column``.
 
     ``positions`` turns a group's size into an array of them. Only the blocks that hold one are shuffled.

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.jobs import release
 from claimspark.models.comparison import cross_with_rule, size_curve
-from claimspark.models.scoring import REDUCED, score
+from claimspark.models.scoring import REDUCED, score, score_features
 from claimspark.models.store import load_model, load_models
+from claimspark.plans.quality import align_request_features
 from claimspark.sources.datasets import read_table, table_path, use_all_cores
 from claimspark.sources.workspace import new_database, new_folder
 from claimspark.streaming.serving import serve_requests
@@ -33,6 +34,11 @@ def score_truncated_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(_claims(spark, data_dir), load_model(spark, data_dir, "boosted").reduced(), REDUCED)
 
 
+def score_incomplete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's answer to every request that is a JSON object, taking absent features as 0."""
+    return score_features(align_request_features(spark, data_dir), load_model(spark, data_dir, "forest"))
+
+
 def ensemble_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, F1 and changed predictions for every number of trees kept, to choose a reduction by."""
     claims, models = _claims(spark, data_dir), load_models(spark, data_dir)

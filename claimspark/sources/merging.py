@@ -26,7 +26,7 @@ class MergedTable:
     schema: T.StructType
     shard: Column
 
-    def exists(self) -> bool:
+    def is_created(self) -> bool:
         """Whether anything has been merged yet."""
         return exists(self.spark, self.path)
 
@@ -46,7 +46,7 @@ class MergedTable:
         if self._copy_is_unfinished():
             self._copy_staged()
         stored = self._read(self.path)
-        if not self.exists():
+        if not self.is_created():
             self._replace_partitions(self._laid_out(combine(stored.drop(_SHARD), updates)))
             return
         touched = stored.where(F.col(_SHARD).isin(self._shards_of(updates))).drop(_SHARD)

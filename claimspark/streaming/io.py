@@ -99,7 +99,7 @@ def keep_current(
 
     def write(changed: DataFrame, _: int) -> None:
         # A merge into stored rows reads the changes more than once, which must not repeat the state update.
-        table.merge(write_parquet(changed, _beside(output, "changes")) if table.exists() else changed, revise)
+        table.merge(write_parquet(changed, _beside(output, "changes")) if table.is_created() else changed, revise)
 
     for_each_batch(aggregates, write, output, pace)
     return table.read()

@@ -39,7 +39,9 @@ def monitor_service(
     lateness: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep one of ``SERIES`` current from a folder of request logs. Late events revise their rows.
+    """Keep a table of service figures current from a folder of request logs. Late events revise their rows.
+
+    The series are service, requests, errors, latency_histogram, request_rate, latency_p95 and predictions.
 
     By default every event counts once however late it is, and the state grows by a few bytes per event.
     With ``lateness``, such as "2 hours", older state is released and later events may be dropped.

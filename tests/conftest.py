@@ -40,3 +40,12 @@ def small_data_dir():
 def no_broadcast(monkeypatch):
     """Makes every lookup table count as too large to broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keeps Spark from merging small shuffle partitions, so that a test can see how rows are spread."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)

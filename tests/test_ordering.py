@@ -88,3 +88,11 @@ def test_small_lookup_is_broadcast(spark):
 def test_large_lookup_is_salted(spark, no_broadcast):
     assert "Broadcast" not in physical_plan(_joined(spark))
     assert_rows(_joined(spark), JOINED)
+
+
+def test_hot_key_of_a_large_lookup_is_spread_over_tasks(spark, no_broadcast, fixed_partitions):
+    facts = spark.range(0, 9000, numPartitions=30).selectExpr("IF(id % 2 = 0, 0, id) AS k")
+    joined = lookup_join(facts, spark.range(9000).selectExpr("id AS k", "-id AS v"), ["k"])
+    rows = tuples(joined.withColumn("task", F.spark_partition_id()))
+    assert len(rows) == 9000 and all(value == -key for key, value, _ in rows)
+    assert max(Counter(task for *_, task in rows).values()) < 3000

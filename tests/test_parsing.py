@@ -147,33 +147,45 @@ def test_delivered_requests_align_as_in_the_standard_library(spark, data_dir, po
     assert_rows(quality.align_request_features(spark, data_dir), expected)
 
 
-def walk_forest(nodes, roots, scaled, precision):
-    leaves = []
-    for node in roots:
-        while node["feature_no"] >= 0:
-            goes_left = scaled[node["feature_no"]] <= float(precision(node["threshold"]))
-            node = nodes[node["left_id" if goes_left else "right_id"]]
-        leaves.append(node["leaf_value"])
-    return sum(leaves) / len(leaves)
-
-
-def test_delivered_requests_are_answered_as_by_walking_each_tree(spark, data_dir, posted):
+@pytest.fixture(scope="module")
+def walk_forest(data_dir):
+    """The stored forest's rounded probability for a request, one node at a time; None for a bad field."""
     nodes = {row["node_id"]: row for row in stored(data_dir, "model_nodes") if row["model"] == "forest"}
     roots = sorted((row for row in nodes.values() if row["node_depth"] == 0), key=lambda row: row["tree_no"])
     features = sorted(stored(data_dir, "model_features"), key=lambda row: row["feature_no"])
-    served = {"fp32": (roots, float), "int8": (roots[:100], np.float16)}
-    expected = {}
+
+    def probability(body, model_type):
+        inputs = [read_number(body.get(feature["feature"])) for feature in features]
+        if None in inputs:
+            return None
+        scaled = [(value - feature["center"]) / feature["spread"] for value, feature in zip(inputs, features)]
+        trees, precision = (roots, float) if model_type == "fp32" else (roots[:100], np.float16)
+        total = 0
+        for node in trees:
+            while node["feature_no"] >= 0:
+                goes_left = scaled[node["feature_no"]] <= float(precision(node["threshold"]))
+                node = nodes[node["left_id" if goes_left else "right_id"]]
+            total += node["leaf_value"]
+        return round(total / len(trees), 6)
+
+    return probability
+
+
+def test_delivered_requests_are_answered_as_by_walking_each_tree(spark, data_dir, posted, walk_forest):
+    expected = set()
     for row in stored(data_dir, "score_requests"):
         key, kind = row["request_id"], ROUTES.get(row["endpoint"])
-        inputs = [read_number((posted[key] or {}).get(feature["feature"])) for feature in features]
-        if kind is None or None in inputs:
-            expected[key] = (key, kind, "invalid_request" if kind else "not_found", None)
-        else:
-            scaled = [(value - feature["center"]) / feature["spread"] for value, feature in zip(inputs, features)]
-            trees, precision = served[kind]
-            expected[key] = (key, kind, "success", round(walk_forest(nodes, trees, scaled, precision), 6))
+        probability = walk_forest(posted[key] or {}, kind) if kind else None
+        failure = "invalid_request" if kind else "not_found"
+        expected.add((key, kind, failure if probability is None else "success", probability))
     answers = scoring.serve_requests_stream(spark, data_dir)
-    assert_rows(answers.select("request_id", "model_type", "status", "fraud_probability"), expected.values())
+    assert_rows(answers.select("request_id", "model_type", "status", "fraud_probability"), expected)
+
+
+def test_incomplete_requests_are_scored_with_zeros(spark, data_dir, posted, walk_forest):
+    zeros = dict.fromkeys(FEATURES, 0)
+    expected = [(key, walk_forest(zeros | body, "fp32")) for key, body in posted.items() if body is not None]
+    assert_rows(scoring.score_incomplete_requests(spark, data_dir).select("request_id", "fraud_probability"), expected)
 
 
 def test_screening_separates_valid_requests(spark, tmp_path):

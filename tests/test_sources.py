@@ -48,13 +48,9 @@ def test_writing_apart_replaces_every_folder(spark, tmp_path):
     assert tuples(write_apart(frame(spark, [(3, "a")], PAIRS), str(tmp_path), "text")) == [(3, "a")]
 
 
-def test_table_is_sorted_across_files_and_a_hot_key_is_shared(spark):
+def test_table_is_sorted_across_files_and_a_hot_key_is_shared(spark, fixed_partitions):
     ids = spark.range(0, 6000, numPartitions=8).select(F.when(F.col("id") % 2 == 0, 77).otherwise(-F.col("id")))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        table = load_table(ids.toDF("id"), f"{new_database(spark)}.ids", sort_by="id")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    table = load_table(ids.toDF("id"), f"{new_database(spark)}.ids", sort_by="id")
     files = [pq.read_table(path)["id"].to_pylist() for path in sorted(table.inputFiles())]
     assert sum(files, []) == sorted(sum(files, []))
     assert max(map(len, files)) < 2000
