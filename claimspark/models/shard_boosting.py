@@ -3,9 +3,11 @@
 A pass has two jobs. In the first, each shard boosts on its own rows for a few steps and proposes the splits of
 those trees. In the second, each shard boosts through all proposed trees in order and reports its gradient sums
 per leaf. The pooled sums give the leaf values. So every tree takes its splits from a random share of the rows,
-as in stochastic gradient boosting (Friedman, 2002), and its values from all of them.
+as in stochastic gradient boosting (Friedman, 2002), and its values from all of them. With a single shard this
+is plain sequential boosting.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,8 +20,9 @@ from claimspark.models.trees import BOOSTED
 from claimspark.schemas import LABEL, MODEL_NODES
 from claimspark.sources.datasets import from_records
 
-_PROPOSALS_PER_SHARD = 10
+_TREES_PER_PASS = 50
 _BINS = 64
+# The usual safeguards against overfitting: an L2 penalty on leaf values, and a least weight for a child.
 _LEAF_PENALTY = 1.0
 _MIN_CURVATURE = 1.0
 
@@ -31,10 +34,12 @@ class _Splits(NamedTuple):
     threshold: np.ndarray
 
     def goes_right(self, inputs: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Whether each row, standing at its ``node``, exceeds that node's threshold."""
         cells = np.arange(0, inputs.size, inputs.shape[1]) + self.feature.take(node, mode="wrap")
         return inputs.take(cells, mode="wrap") > self.threshold.take(node, mode="wrap")
 
     def leaves(self, inputs: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches, counted from the left."""
         node = np.zeros(len(inputs), np.intp)
         for _ in range(len(self.feature).bit_length()):
             node = 2 * node + 1 + self.goes_right(inputs, node)
@@ -49,8 +54,9 @@ class _Sums(NamedTuple):
     weight: np.ndarray
     squares: np.ndarray
 
-    def newton_step(self, penalty: float) -> np.ndarray:
-        return self.residual / (self.curvature + penalty)
+    def newton_step(self) -> np.ndarray:
+        """The change in log odds that minimizes these rows' loss, to second order."""
+        return self.residual / (self.curvature + _LEAF_PENALTY)
 
 
 class _Shard:
@@ -59,13 +65,14 @@ class _Shard:
     def __init__(self, batches: list[pa.RecordBatch], fitted: list[tuple[_Splits, np.ndarray]], shards: int):
         rows = pa.Table.from_batches(batches)
         self.inputs = to_matrix(rows["inputs"])
-        self.labels, self.weights = rows[LABEL].to_numpy(), rows["weight"].to_numpy()
-        self.penalty = _LEAF_PENALTY / shards
+        # A shard stands in for the whole set, so that the safeguards are no stricter for it than for all rows.
+        self.labels, self.weights = rows[LABEL].to_numpy(), rows["weight"].to_numpy() * shards
         self.log_odds = np.zeros(rows.num_rows)
         for splits, values in fitted:
             self.log_odds += values[splits.leaves(self.inputs)]
 
     def terms(self) -> _Sums:
+        """Each row's own part in the sums."""
         probability = 1 / (1 + np.exp(-self.log_odds))
         residual = self.labels - probability
         return _Sums(*(self.weights * term for term in (residual, probability * (1 - probability), 1, residual**2)))
@@ -74,15 +81,15 @@ class _Shard:
         """Add a tree with the leaf values that suit this shard, and return its sums per leaf."""
         leaves = splits.leaves(self.inputs)
         sums = _Sums(*(np.bincount(leaves, term, len(splits.feature) + 1) for term in self.terms()))
-        self.log_odds += rate * sums.newton_step(self.penalty)[leaves]
+        self.log_odds += rate * sums.newton_step()[leaves]
         return sums
 
-    def proposals(self, depth: int, rate: float) -> Iterator[_Splits]:
+    def proposals(self, count: int, depth: int, rate: float) -> Iterator[_Splits]:
         """Grow one tree after another, each level from histograms over the inputs' quantile bins."""
         cuts = np.quantile(self.inputs, np.arange(1, _BINS + 1) / _BINS, axis=0).T
         bins = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, self.inputs.T)])
         cells = bins + _BINS * np.arange(len(cuts))
-        for _ in range(_PROPOSALS_PER_SHARD):
+        for _ in range(count):
             terms = [np.repeat(term, len(cuts)) for term in self.terms()[:2]]
             node, levels = np.zeros(len(bins), np.intp), []
             for level in range(depth):
@@ -108,6 +115,7 @@ def _best_splits(residual: np.ndarray, curvature: np.ndarray, cuts: np.ndarray)
 
 
 def _node_rows(tree_no: int, splits: _Splits, values: np.ndarray, sums: np.ndarray) -> Iterator[dict]:
+    """A tree's rows of the node table. A node without a split takes the value of its leftmost leaf."""
     first_id = tree_no * 2 * len(values)
     pending = [(0, 0, 0)]
     while pending:
@@ -135,12 +143,13 @@ def _node_rows(tree_no: int, splits: _Splits, values: np.ndarray, sums: np.ndarr
 def boost_on_shards(rows: DataFrame, shards: int, trees: int, depth: int, rate: float) -> DataFrame:
     """The node table of a model boosted on (inputs, label, weight) rows in random partitions of bounded size."""
     fitted, proposed, nodes = [], [], []
+    turns = math.ceil(min(trees, _TREES_PER_PASS) / shards)
     # The shards' proposals are interleaved, so each stands for as many steps as there are shards.
     proposal_rate = 1 - (1 - rate) ** shards
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if own := list(batches):
-            for turn, splits in enumerate(_Shard(own, fitted, shards).proposals(depth, proposal_rate)):
+            for turn, splits in enumerate(_Shard(own, fitted, shards).proposals(turns, depth, proposal_rate)):
                 yield pa.RecordBatch.from_pylist([{"turn": turn, **splits._asdict()}])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,8 +162,9 @@ def boost_on_shards(rows: DataFrame, shards: int, trees: int, depth: int, rate:
         offers = sorted(offers, key=lambda offer: offer.turn)[: trees - len(fitted)]
         proposed = [_Splits(np.array(offer.feature), np.array(offer.threshold)) for offer in offers]
         reports = to_matrix(rows.mapInArrow(measure, "sums array<double>").toArrow()["sums"])
-        for splits, sums in zip(proposed, reports.sum(axis=0).reshape(len(proposed), len(_Sums._fields), -1)):
-            values = rate * _Sums(*sums).newton_step(_LEAF_PENALTY)
+        pooled = reports.sum(axis=0).reshape(len(proposed), len(_Sums._fields), -1) / shards
+        for splits, sums in zip(proposed, pooled):
+            values = rate * _Sums(*sums).newton_step()
             nodes += _node_rows(len(fitted), splits, values, sums)
             fitted.append((splits, values))
     return from_records(rows.sparkSession, nodes, MODEL_NODES)

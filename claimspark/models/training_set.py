@@ -14,6 +14,7 @@ from claimspark.operators.sampling import class_sizes
 from claimspark.schemas import FEATURES, LABEL
 from claimspark.sources.workspace import checkpoint
 
+MIN_SHARDS = 2
 ROWS_PER_SHARD = 250_000
 
 # Telling MLlib that there are two classes saves it a pass to find out.
@@ -21,8 +22,8 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def _shard_count(rows: int) -> int:
-    """Small sets are still divided into four to eight shards, to keep several cores busy."""
-    return max(4, min(8, rows // 10_000), math.ceil(rows / ROWS_PER_SHARD))
+    """Small sets are still divided into two to eight shards, to keep several cores busy."""
+    return max(MIN_SHARDS, min(8, rows // 8_000), math.ceil(rows / ROWS_PER_SHARD))
 
 
 def _sharded(rows: DataFrame, shards: int) -> DataFrame:

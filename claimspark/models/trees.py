@@ -57,6 +57,7 @@ class Trees(NamedTuple):
         total = np.zeros(len(inputs))
         for some in row_slices(len(self.roots), len(inputs), _WALK_CELLS):
             node = self.roots[some, None]
+            # Every index is in range; mode="wrap" only spares NumPy its slow bounds check.
             for _ in range(self.depth):
                 tested = scaled.take(starts + self.feature.take(node, mode="wrap"), mode="wrap")
                 node = self.children.take(2 * node + (tested > self.threshold.take(node, mode="wrap")), mode="wrap")

@@ -5,7 +5,7 @@ Throughout, empty text and NaN count as null.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import add, and_, or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,30 @@ def invalid_value_pct(column: str = "status", values: Sequence[str] = STATUSES)
     return percentage(rows - F.count_if(F.col(column).isin(*values)), rows).alias("invalid_pct")
 
 
-def _repeated_values(df: DataFrame, column: str) -> Column:
-    counts = df.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("_rows"))
+def _failures(df: DataFrame, rule: Rule) -> Column:
+    if not isinstance(rule, Unique):
+        return F.count_if(rule.broken())
+    counts = df.where(F.isnotnull(rule.column)).groupBy(rule.column).agg(F.count("*").alias("_rows"))
     return counts.agg(F.count_if(F.col("_rows") > 1)).scalar()
 
 
+def _suite_results(df: DataFrame, suite: str, rules: Sequence[Rule]) -> list[Column]:
+    failures = [_failures(df, rule) for rule in rules]
+    all_passed = (reduce(add, failures) == 0).alias("suite_success")
+    return [
+        F.struct(
+            F.lit(suite).alias("suite"),
+            F.lit(rule.name).alias("rule"),
+            F.lit(rule.column).alias("column_name"),
+            F.count("*").alias("element_count"),
+            count.alias("unexpected_count"),
+            (count == 0).alias("success"),
+            all_passed,
+        )
+        for rule, count in zip(rules, failures)
+    ]
+
+
 def run_suites(df: DataFrame, suites: Mapping[str, Sequence[Rule]], *extra: Column) -> DataFrame:
     """One row per suite and rule with the number of rows that break it.
 
@@ -44,29 +63,9 @@ def run_suites(df: DataFrame, suites: Mapping[str, Sequence[Rule]], *extra: Colu
     aggregation of its own column.
     """
     df = blank_to_null(df)
-    checks = [(suite, rule) for suite, rules in suites.items() for rule in rules]
-    rules = {f"_failures_{number}": rule for number, (_, rule) in enumerate(checks)}
-    unique = {name: _repeated_values(df, rule.column) for name, rule in rules.items() if isinstance(rule, Unique)}
-    counts = [F.count_if(rule.broken()).alias(name) for name, rule in rules.items() if name not in unique]
-    totals = df.agg(F.count("*").alias("_rows"), *counts, *extra).withColumns(unique)
-
-    clean = {
-        wanted: reduce(and_, (totals[name] == 0 for name, (suite, _) in zip(rules, checks) if suite == wanted))
-        for wanted in suites
-    }
-    results = [
-        F.struct(
-            F.lit(suite).alias("suite"),
-            F.lit(rule.name).alias("rule"),
-            F.lit(rule.column).alias("column_name"),
-            totals["_rows"].alias("element_count"),
-            totals[name].alias("unexpected_count"),
-            (totals[name] == 0).alias("success"),
-            clean[suite].alias("suite_success"),
-        )
-        for name, (suite, rule) in zip(rules, checks)
-    ]
-    return totals.select(F.inline(F.array(results)), "*").drop("_rows", *rules)
+    results = [result for suite, rules in suites.items() for result in _suite_results(df, suite, rules)]
+    totals = df.agg(F.array(results).alias("_results"), *extra)
+    return totals.select(F.inline_outer("_results"), "*").drop("_results")
 
 
 def with_failed_columns(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:

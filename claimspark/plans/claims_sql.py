@@ -24,7 +24,7 @@ def _cleaned(raw: str) -> str:
                 AS amount_category,
             received_at
         FROM (
-            SELECT *, if(claim_date ~ '[0-9]{{4}}(-[0-9]{{2}}){{2}}' AND claim_date >= '0001',
+            SELECT *, if(regexp_full_match(claim_date, '[0-9]{{4}}(-[0-9]{{2}}){{2}}') AND claim_date >= '0001',
                 try_cast(claim_date AS DATE), NULL) AS filed
             FROM ({raw})
         )

@@ -56,7 +56,7 @@ STANDARDIZE_FEATURES = f"""
     SELECT claim_id, {_SCALED}, fraud_reported
     FROM (
         SELECT *, {_CODES} FROM fraud_claims
-        WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(COLUMNS('premium|_claim$|_amount'))
+        WHERE COLUMNS(*) IS NOT NULL AND COLUMNS('premium|_claim$|_amount')::VARCHAR <> 'nan'
     )
 """
 

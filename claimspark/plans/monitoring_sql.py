@@ -69,7 +69,7 @@ PREDICTION_MIX_STREAM = f"""
     SELECT
         scope AS model_type, prediction, count(*) AS requests,
         count(*) / sum(count(*)) OVER (PARTITION BY scope) AS share
-    FROM (SELECT *, unnest([model_type, 'all']) AS scope FROM {_EVENTS})
+    FROM (SELECT *, unnest(list_distinct([model_type, 'all'])) AS scope FROM {_EVENTS})
     WHERE status = 'success' AND prediction IN ('fraud', 'legit')
     GROUP BY scope, prediction
 """

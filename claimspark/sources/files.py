@@ -17,20 +17,21 @@ _CSV_DIALECT = {
 }
 
 
+def _has_values_with_line_breaks(spark: SparkSession, path: str) -> bool:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
+
+
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    *,
-    optional: Collection[str] = (),
-    multiline: bool = True,
+    spark: SparkSession, path: str, schema: T.StructType | None = None, *, optional: Collection[str] = ()
 ) -> DataFrame:
     """Read headered CSV, matching the columns of ``schema`` by name. Without a schema, types are inferred.
 
     Empty fields and values of the wrong type are null. Other columns are ignored, and only those named in
-    ``optional`` may be absent. Files whose values may hold line breaks cannot be split among tasks, so pass
-    ``multiline=False`` for very large single files that have none.
+    ``optional`` may be absent. A large file is shared among tasks unless a quick scan finds a quoted value
+    that runs over several lines, in which case each file has to be read from its start.
     """
+    multiline = _has_values_with_line_breaks(spark, path)
     reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False)
     if schema is None:
         return reader.csv(path, inferSchema=True)

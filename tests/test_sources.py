@@ -24,6 +24,13 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path), PAIRS), rows)
 
 
+def test_large_csv_file_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,text\n" + f'1,"{"x" * 1000}, ""y"""\n' * 10_000)
+    rows = read_csv(spark, str(tmp_path), PAIRS)
+    assert rows.rdd.getNumPartitions() > 1
+    assert tuples(rows.groupBy("id", "text").count()) == [(1, "x" * 1000 + ', "y"', 10_000)]
+
+
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('extra,text,id\n9,"",1\n9,b,oops\n')
     assert_rows(read_csv(spark, str(tmp_path), PAIRS), [(1, None), (None, "b")])

@@ -91,6 +91,26 @@ def test_shard_boosting_is_repeatable_and_uses_every_row(ring, ring_training):
     assert predict(ring.where("claim_id < 300"), model).where("prediction = fraud_reported").count() > 280
 
 
+def leaf_reached(nodes, node, point):
+    while node["feature_no"] >= 0:
+        node = nodes[node["left_id" if point[node["feature_no"]] <= node["threshold"] else "right_id"]]
+    return node["node_id"]
+
+
+def test_pooled_leaf_values_follow_sequential_steps_over_all_rows(ring_training):
+    model = Boosting(trees=60, fraud_weight=1.0).fit(ring_training)
+    nodes = {row["node_id"]: row for row in records(model.nodes.orderBy("tree_no"))}
+    scaled, labels = map(np.array, zip(*ring_training.rows.select("inputs", "fraud_reported").collect()))
+    log_odds = np.zeros(len(labels))
+    for root in (node for node in nodes.values() if node["node_depth"] == 0):
+        leaves = [leaf_reached(nodes, root, point) for point in scaled]
+        chance = 1 / (1 + np.exp(-log_odds))
+        steps = np.bincount(leaves, labels - chance) / (np.bincount(leaves, chance * (1 - chance)) + 1)
+        log_odds += 0.1 * steps[leaves]
+    centers, spreads = model.space.scaler
+    assert np.abs(model.trees.probability(scaled * spreads + centers) - 1 / (1 + np.exp(-log_odds))).mean() < 0.01
+
+
 def test_first_boosted_tree_takes_the_exact_newton_step(ring, ring_training):
     model = Boosting(trees=1, max_depth=2, fraud_weight=1.0).fit(ring_training)
     leaves = predict(ring.where("claim_id >= 300"), model).groupBy("fraud_probability")
