@@ -11,10 +11,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], one_by_one: bool = False
+) -> list[Result]:
     """``work`` for each of a few items, in their order. The jobs keep the caller's job group and tags."""
     items = list(items)
-    with ThreadPoolExecutor(max(1, len(items))) as pool:
+    with ThreadPoolExecutor(1 if one_by_one else max(1, len(items))) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
 

@@ -12,14 +12,13 @@ from claimspark.concurrency import map_concurrently
 from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.functions.numbers import ratio
 from claimspark.models.mllib_trees import node_table, saved_nodes
-from claimspark.models.training_set import MIN_SHARDS, ROWS_PER_SHARD, TrainingSet
+from claimspark.models.training_set import LARGE_ROWS, MIN_SHARDS, ROWS_PER_SHARD, TrainingSet
 from claimspark.models.trees import TreeModel
 from claimspark.operators.labels import balanced_weight
 
 # MLlib ships all growing trees to every task for each level, from a single thread. Until there are enough
 # rows to outweigh that, it is faster to use few shards and grow the forest as several groves at once.
 _GROVE_TREES = 50
-_SINGLE_GROVE_SHARDS = 32
 _SPLIT_STATISTICS_MB = 512
 
 
@@ -39,7 +38,7 @@ class Forest:
         spark = train.rows.sparkSession
         train = train.in_shards(max(MIN_SHARDS, math.ceil(train.size / ROWS_PER_SHARD)))
         rows = train.for_mllib(balanced_weight(train.class_sizes) if self.balanced else F.lit(1.0))
-        per_grove = self.trees if train.shards >= _SINGLE_GROVE_SHARDS else _GROVE_TREES
+        per_grove = self.trees if train.size >= LARGE_ROWS else _GROVE_TREES
 
         def grow(first_tree: int) -> DataFrame:
             grove = RandomForestClassifier(

@@ -15,6 +15,7 @@ from claimspark.concurrency import run_concurrently
 from claimspark.functions.draws import DEFAULT_SEED, Draws
 from claimspark.models.trees import TreeModel
 from claimspark.operators.ordering import exact_quantiles, with_position
+from claimspark.sources.workspace import snapshot
 
 NEIGHBOURS = 5_000
 MAX_NEIGHBOURS = 100_000
@@ -76,7 +77,7 @@ def lime_explain(
     if neighbours > MAX_NEIGHBOURS:
         raise ValueError(f"Neighbours are broadcast, so there may be at most {MAX_NEIGHBOURS}")
     spark, space = claims.sparkSession, model.space
-    known = space.scorable(background).select(key, "inputs")
+    known = snapshot(space.scorable(background).select(key, "inputs"))
     shape = (neighbours, len(space.features))
     cuts, drawn = run_concurrently(
         spark, lambda: _quartile_cuts(known), lambda: _draw_neighbours(known, key, shape, seed)

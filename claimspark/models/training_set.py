@@ -16,6 +16,8 @@ from claimspark.sources.workspace import checkpoint
 
 MIN_SHARDS = 2
 ROWS_PER_SHARD = 250_000
+# From this size, a single fit keeps many cores busy, and fits side by side would only compete for memory.
+LARGE_ROWS = 32 * ROWS_PER_SHARD
 
 # Telling MLlib that there are two classes saves it a pass to find out.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}

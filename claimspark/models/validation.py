@@ -13,7 +13,7 @@ from claimspark.models.forest import Forest
 from claimspark.models.scoring import predict_each
 from claimspark.models.store import Model
 from claimspark.models.svm import KernelSvm
-from claimspark.models.training_set import TrainingSet
+from claimspark.models.training_set import LARGE_ROWS, TrainingSet
 from claimspark.operators.evaluation import count_outcomes
 from claimspark.operators.sampling import FOLDS, assign_folds
 from claimspark.sources.workspace import snapshot
@@ -22,9 +22,10 @@ Learner = Forest | Boosting | KernelSvm
 
 
 def fit_all(claims: DataFrame, learners: Sequence[Learner]) -> dict[str, Model]:
-    """Fit the learners side by side on the same complete claims, and return the models by name."""
+    """Fit the learners on the same complete claims, and return the models by name."""
     train = TrainingSet.prepare(claims)
-    models = map_concurrently(claims.sparkSession, lambda learner: learner.fit(train), learners)
+    is_large = train.size >= LARGE_ROWS
+    models = map_concurrently(claims.sparkSession, lambda learner: learner.fit(train), learners, one_by_one=is_large)
     return {model.name: model for model in models}
 
 
@@ -39,7 +40,8 @@ def cross_validate_f1(claims: DataFrame, learners: Sequence[Learner], folds: int
         models = fit_all(folded.where(F.col("fold") != fold), learners)
         return predict_each(folded.where(F.col("fold") == fold), models, "model")
 
-    predictions = reduce(DataFrame.union, map_concurrently(claims.sparkSession, held_out, range(folds)))
+    parts = map_concurrently(claims.sparkSession, held_out, range(folds), one_by_one=folded.count() >= LARGE_ROWS)
+    predictions = reduce(DataFrame.union, parts)
     cells = Confusion.counted()
     results = count_outcomes(predictions, ["model", "fold"]).select(
         "model", "fold", cells.total.alias("test_rows"), cells.positives.alias("frauds"), *cells.named(*CELLS, "f1")

@@ -5,15 +5,23 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def drop_redelivered(df: DataFrame, key: Sequence[str]) -> DataFrame:
+def drop_redelivered(df: DataFrame, key: Sequence[str], forget_after: str | None = None) -> DataFrame:
     """Keep one row per ``key`` of a batch or a stream. Rows that share a key must be copies.
 
-    A stream remembers its keys for ever, so that a copy is recognized however late it comes. To bound that
-    state, give the stream a watermark on a timestamp that is part of ``key``.
+    A stream remembers its keys for ever, so that a copy is recognized however late it comes. There are two
+    ways to bound that state. With ``forget_after``, such as "7 days", a key is kept that long from its arrival:
+    no row is lost, but a later copy passes. With a watermark on a timestamp in ``key``, later rows are dropped.
     """
-    return (_thin_out_copies(df, list(key)) if df.isStreaming else df).dropDuplicates(list(key))
+    if not df.isStreaming:
+        return df.dropDuplicates(list(key))
+    thinned = _thin_out_copies(df, list(key))
+    if forget_after is None:
+        return thinned.dropDuplicates(list(key))
+    stamped = thinned.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", forget_after)
+    return stamped.dropDuplicatesWithinWatermark(list(key)).drop("_arrived")
 
 
 def _thin_out_copies(stream: DataFrame, key: list[str]) -> DataFrame:

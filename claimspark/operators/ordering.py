@@ -84,13 +84,17 @@ def sum_before(column: str, by: Sequence[str], order: str) -> Column:
 
 
 def _block_offsets(blocked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and block: its size, the position at which it starts, and the size of the group."""
     sizes = blocked.groupBy(*by, BLOCK).agg(F.count("*").alias("_block_size"))
-    return sizes.withColumns(
-        {
-            "_block_start": sum_before("_block_size", by, BLOCK),
-            "group_size": F.sum("_block_size").over(Window.partitionBy(*by)),
-        }
-    )
+    if by:
+        group_size = F.sum("_block_size").over(Window.partitionBy(*by))
+        return sizes.withColumns({"_block_start": sum_before("_block_size", by, BLOCK), "group_size": group_size})
+    # Without groups there is only one row per block, which is not worth another shuffle.
+    blocks = sizes.toArrow().sort_by(BLOCK)
+    counts = blocks["_block_size"].to_numpy()
+    blocks = blocks.append_column("_block_start", [counts.cumsum() - counts])
+    blocks = blocks.append_column("group_size", [np.full_like(counts, counts.sum())])
+    return blocked.sparkSession.createDataFrame(blocks)
 
 
 def with_position(df: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:

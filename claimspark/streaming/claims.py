@@ -10,10 +10,15 @@ from claimspark.schemas import CLAIMANTS, CLAIMS, WAREHOUSE_CLAIMS
 from claimspark.streaming.io import Pace, append_rows, keep_current, read_stream
 
 
-def load_claims(spark: SparkSession, source: str, target: str, *, pace: Pace = Pace()) -> DataFrame:
-    """Clean arriving claims and append them to the warehouse, ignoring rows that are delivered again."""
+def load_claims(
+    spark: SparkSession, source: str, target: str, *, forget_after: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Clean arriving claims and append them to the warehouse, ignoring rows that are delivered again.
+
+    Deliveries are remembered for ever, or for the time ``forget_after``, such as "30 days".
+    """
     arriving = blank_to_null(filter_positive(read_stream(spark, source, CLAIMS, pace)))
-    cleaned = transform_claims(drop_redelivered(arriving, CLAIMS.names))
+    cleaned = transform_claims(drop_redelivered(arriving, CLAIMS.names, forget_after))
     return append_rows(cleaned.select(*WAREHOUSE_CLAIMS.names, "received_at"), target, pace)
 
 

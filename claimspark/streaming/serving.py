@@ -45,16 +45,23 @@ def score_stream(requests: DataFrame, models: Mapping[str, Model]) -> DataFrame:
 
 
 def serve_requests(
-    spark: SparkSession, source: str, model_location: str, target: str, *, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    model_location: str,
+    target: str,
+    *,
+    forget_after: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Answer each arriving request once, and append the answers to ``target``.
 
     A missing model does not stop the service: valid requests are then answered with model_not_loaded.
+    Request ids are remembered for ever, or for the time ``forget_after``, such as "1 day".
     """
     try:
         models = variants(load_model(spark, model_location))
     except ModelNotFound as missing:
         _log.warning("Serving without a model: %s", missing)
         models = {}
-    requests = drop_redelivered(read_stream(spark, source, SCORE_REQUESTS, pace).drop("ts"), ["request_id"])
+    requests = drop_redelivered(read_stream(spark, source, SCORE_REQUESTS, pace), ["request_id"], forget_after)
     return append_rows(score_stream(requests, models), target, pace)

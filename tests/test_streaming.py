@@ -3,6 +3,9 @@
 The chat turns, personal data and the salt here are made up for the tests.
 """
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -65,6 +68,21 @@ def test_batch_that_fails_after_writing_is_not_counted_twice(run, monkeypatch):
     assert tuples(table) == [("/predict", "fp32", "success", 3)]
 
 
+def test_running_stream_picks_up_new_files_until_it_is_stopped(spark, run, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(run, track_months, [claim()], CLAIMS, pace=Pace(every="100 milliseconds"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            deliver(tmp_path / "next.parquet", [claim()], CLAIMS)
+            (tmp_path / "next.parquet").rename(tmp_path / "in" / "next.parquet")
+            time.sleep(0.5)
+            query.processAllAvailable()
+            query.stop()
+    assert tuples(job.result()) == [("2023-04", 2, 500.0)]
+
+
 def test_lateness_limit_drops_only_events_beyond_it(run):
     run(monitor_service, [event(1, DAY)], REQUEST_LOG, lateness="1 hour")
     table = run(monitor_service, [event(1, DAY), event(2, DAY - 60), event(3, 0)], REQUEST_LOG, lateness="1 hour")
@@ -80,12 +98,21 @@ def test_older_reading_never_replaces_a_newer_one(run):
     assert tuples(table) == [("w1", "fp32", 0, at(10)), ("w2", "fp32", 1, at(0))]
 
 
-def test_warehouse_ignores_redeliveries_but_keeps_new_versions(run):
-    run(load_claims, [claim(1, region=""), claim(None), claim(None), claim(2, claim_amount=NAN)], CLAIMS)
-    table = run(load_claims, [claim(1, region=None), claim(1, region=None, received_at=at(1)), claim(None)], CLAIMS)
+@pytest.mark.parametrize("forget_after", [None, "1 day"])
+def test_warehouse_ignores_redeliveries_but_keeps_new_versions(run, forget_after):
+    first = [claim(1, region=""), claim(None), claim(None), claim(2, claim_amount=NAN)]
+    second = [claim(1, region=None), claim(1, region=None, received_at=at(1)), claim(None)]
+    for delivery in (first, second):
+        table = run(load_claims, delivery, CLAIMS, forget_after=forget_after)
     assert tuples(table.select("claim_id", "received_at")) == [(1, at(0)), (1, at(1)), (None, at(0))]
 
 
+def test_forgotten_delivery_is_loaded_again(run):
+    for number in (1, 2, 1):
+        table = run(load_claims, [claim(number)], CLAIMS, forget_after="1 millisecond")
+    assert tuples(table.select("claim_id")) == [(1,), (1,), (2,)]
+
+
 def test_late_claim_revises_its_own_month(run):
     run(track_months, [claim(claim_date="2019-01-31"), claim(claim_date="2024-06-01")], CLAIMS)
     table = run(track_months, [claim(claim_date="2019-01-01"), claim(claim_date="2019-01")], CLAIMS)
