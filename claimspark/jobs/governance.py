@@ -14,7 +14,7 @@ from claimspark.operators.fairness import fairness_audit
 from claimspark.operators.privacy import DIRECT_IDENTIFIERS, anonymize
 from claimspark.operators.sampling import split_train_test
 from claimspark.schemas import CLAIMANTS, FRAUD_CLAIMS, SCORED_CLAIMS
-from claimspark.sources.files import read_csv, read_parquet, write_csv, write_json, write_parquet
+from claimspark.sources.files import read_csv, read_files, read_parquet, write_csv, write_json, write_parquet
 from claimspark.sources.workspace import snapshot
 
 # Small enough to explain quickly, and unweighted so that it explains the real fraud rate.
@@ -42,12 +42,12 @@ def audit_fairness(spark: SparkSession, source: str, report: str, *, group: str
 
 
 def explain_fraud(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Fit a small forest on Parquet claims and rank the features that drive it on the held-out fifth.
+    """Fit a small forest on labelled claims and rank the features that drive it on the held-out fifth.
 
     Writes under ``output`` the ``model``, every test claim's ``contributions``, the feature ``ranking``, which
     is also returned, and a ``local_explanation`` of the test claim with the lowest id.
     """
-    split = snapshot(split_train_test(read_parquet(spark, source, FRAUD_CLAIMS).dropna(), stratify=None))
+    split = snapshot(split_train_test(read_files(spark, source, FRAUD_CLAIMS).dropna(), stratify=None))
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     model = save_model(spark, EXPLAINED_FOREST.fit(TrainingSet.prepare(train)), f"{output}/model")
 

@@ -13,14 +13,15 @@ from claimspark.operators.rules import JOB_SUITE, stored_suite, suite_from_json
 from claimspark.operators.score_requests import validate_requests
 from claimspark.schemas import CLAIM_EXTRACT, CLAIM_LINES, CLAIMS, FEATURES, SCORE_REQUESTS
 from claimspark.sources.datasets import use_all_cores
-from claimspark.sources.files import read_parquet, write_apart, write_json, write_parquet
+from claimspark.sources.files import read_files, read_parquet, write_apart, write_json, write_parquet
 from claimspark.sources.workspace import snapshot
 
 
 def validate_claims(spark: SparkSession, source: str, report: str, *, suite_file: str | None = None) -> DataFrame:
     """Run the daily job's suite and a suite kept as JSON over raw claims, and write the results as JSON."""
     stored = suite_from_json(Path(suite_file).read_text("utf-8")) if suite_file else stored_suite()
-    return write_json(run_suites(read_parquet(spark, source, CLAIMS), {"job": JOB_SUITE, "stored": stored}), report)
+    claims = read_files(spark, source, CLAIM_EXTRACT)
+    return write_json(run_suites(claims, {"job": JOB_SUITE, "stored": stored}), report)
 
 
 def quarantine_claims(spark: SparkSession, source: str, output: str) -> DataFrame:

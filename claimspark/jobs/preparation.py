@@ -1,4 +1,4 @@
-"""Preparing a Parquet training set for tools outside this library. Each job replaces its earlier output."""
+"""Preparing a training set for tools outside this library. Each job replaces its earlier output."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from claimspark.models.store import save_space
 from claimspark.operators.encoding import category_codes, label_encode
 from claimspark.operators.sampling import TEST_SHARE, split_train_test
 from claimspark.schemas import CATEGORY_COLUMNS, FEATURES, FRAUD_CLAIMS, LABEL
-from claimspark.sources.files import read_parquet, write_apart, write_parquet
+from claimspark.sources.files import read_files, write_apart, write_parquet
 
 
 def _with_saved_codes(claims: DataFrame, output: str) -> DataFrame:
@@ -22,13 +22,13 @@ def _with_saved_codes(claims: DataFrame, output: str) -> DataFrame:
 
 def encode_claims(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Save the code lists of insurance type and region, and return each claim's two codes."""
-    claims = read_parquet(spark, source, FRAUD_CLAIMS).select("claim_id", *CATEGORY_COLUMNS)
+    claims = read_files(spark, source, FRAUD_CLAIMS).select("claim_id", *CATEGORY_COLUMNS)
     return _with_saved_codes(claims, output).drop(*CATEGORY_COLUMNS)
 
 
 def standardize_claims(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Save the codes, means and deviations of the complete claims, and return their feature matrix."""
-    coded = _with_saved_codes(read_parquet(spark, source, FRAUD_CLAIMS).dropna(), output)
+    coded = _with_saved_codes(read_files(spark, source, FRAUD_CLAIMS).dropna(), output)
     space = FeatureSpace.fit(coded)
     save_space(spark, space, output)
     return space.standardize(coded).select("claim_id", *FEATURES, LABEL)
@@ -44,6 +44,6 @@ def split_claims(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write the labelled claims to ``output/split=train`` and ``output/split=test``, and return them all."""
-    labelled = read_parquet(spark, source, FRAUD_CLAIMS).where(F.isnotnull(LABEL))
+    labelled = read_files(spark, source, FRAUD_CLAIMS).where(F.isnotnull(LABEL))
     split = split_train_test(labelled, stratify=LABEL if stratify else None, test_share=test_share, seed=seed)
     return write_apart(split, output, "split")

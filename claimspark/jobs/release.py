@@ -14,13 +14,13 @@ from claimspark.operators.rollout import staged_rollout_check
 from claimspark.operators.service_history import latency_summary
 from claimspark.schemas import FRAUD_CLAIMS, LABEL, REQUEST_LOG
 from claimspark.sources.datasets import use_all_cores
-from claimspark.sources.files import REPORT_DECIMALS, read_parquet, write_json
+from claimspark.sources.files import REPORT_DECIMALS, read_files, read_parquet, write_json
 from claimspark.sources.tables import load_table
 from claimspark.sources.workspace import snapshot
 
 
 def _claims(spark: SparkSession, source: str) -> DataFrame:
-    return use_all_cores(read_parquet(spark, source, FRAUD_CLAIMS))
+    return use_all_cores(read_files(spark, source, FRAUD_CLAIMS))
 
 
 def _publish_report(rows: DataFrame, path: str) -> DataFrame:
@@ -31,12 +31,12 @@ def _publish_report(rows: DataFrame, path: str) -> DataFrame:
 
 
 def score_claims(spark: SparkSession, model_location: str, source: str, table: str) -> DataFrame:
-    """Score Parquet claims with a stored model, and replace ``table`` with the answers."""
+    """Score claims with a stored model, and replace ``table`` with the answers."""
     return load_table(score(_claims(spark, source), load_model(spark, model_location)), table)
 
 
 def roll_out(spark: SparkSession, model_location: str, source: str, report: str) -> DataFrame:
-    """Try a stored model on growing samples of labelled Parquet claims, and write the stage log as JSON."""
+    """Try a stored model on growing samples of labelled claims, and write the stage log as JSON."""
     model = load_model(spark, model_location)
     scored = predict(_claims(spark, source).where(F.isnotnull(LABEL)), model)
     predictions = snapshot(scored.select("claim_id", F.lit(model.name).alias("model"), LABEL, "prediction"))
@@ -47,7 +47,7 @@ def roll_out(spark: SparkSession, model_location: str, source: str, report: str)
 def reduce_models(
     spark: SparkSession, model_location: str, source: str, output: str, *, names: Sequence[str] = ()
 ) -> DataFrame:
-    """Save the full and the reduced variant of stored models, and compare the saved ones on labelled Parquet claims.
+    """Save the full and the reduced variant of stored models, and compare the saved ones on labelled claims.
 
     The variants go to ``output/<model>/fp32`` and ``output/<model>/int8``, and the comparison goes to
     ``output/comparison`` as JSON. Without ``names``, all models of the location are reduced.

@@ -23,7 +23,7 @@ from claimspark.operators.roc import roc_auc
 from claimspark.operators.sampling import FOLDS, split_train_test
 from claimspark.schemas import FRAUD_CLAIMS, LABEL
 from claimspark.sources.datasets import use_all_cores
-from claimspark.sources.files import REPORT_DECIMALS, read_csv, write_json
+from claimspark.sources.files import REPORT_DECIMALS, read_files, write_json
 from claimspark.sources.workspace import snapshot
 
 LEARNERS = (Forest(), Boosting(), KernelSvm())
@@ -74,13 +74,13 @@ def train_and_select(
     folds: int = FOLDS,
     learners: Sequence[Learner] = LEARNERS,
 ) -> DataFrame:
-    """Fit and cross-validate the learners on a CSV training set, and keep the one with the best test F1.
+    """Fit and cross-validate the learners on a training set, and keep the one with the best test F1.
 
     The champion becomes the next version under ``output/models``, unless its accuracy is too low. The folders
     ``metrics``, ``parameters``, ``confusion`` and ``class_report`` get JSON on all models. Returns one row
     per model.
     """
-    complete = snapshot(read_csv(spark, source, FRAUD_CLAIMS).dropna())
+    complete = snapshot(read_files(spark, source, FRAUD_CLAIMS).dropna())
     split = snapshot(split_train_test(complete))
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     models, fold_results = run_concurrently(

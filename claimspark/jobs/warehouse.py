@@ -8,7 +8,7 @@ from claimspark.operators.cleaning import LOADED, blank_to_null, conform_schema,
 from claimspark.operators.dashboard import panels
 from claimspark.operators.history import latest_rows
 from claimspark.schemas import CLAIM_EXTRACT, CLAIMS, WAREHOUSE_CLAIMS
-from claimspark.sources.files import read_parquet, write_parquet
+from claimspark.sources.files import read_files, read_parquet, write_parquet
 from claimspark.sources.merging import MergedTable
 from claimspark.sources.tables import load_table, materialize, read_table_or_empty
 
@@ -39,9 +39,9 @@ _PARTITIONS = 1_024
 
 
 def build_models(spark: SparkSession, source: str, database: str) -> DataFrame:
-    """Load raw Parquet claims into table ``claims``, and rebuild ``claims_transformed`` from it."""
+    """Load raw claims into table ``claims``, and rebuild ``claims_transformed`` from it."""
     raw_table = f"{database}.claims"
-    load_table(read_parquet(spark, source, CLAIM_EXTRACT), raw_table)
+    load_table(read_files(spark, source, CLAIM_EXTRACT), raw_table)
     target = f"{database}.claims_transformed"
     return materialize(spark, CLEANED_CLAIMS_MODEL, {"claims": raw_table}, target, sort_by="claim_id")
 

@@ -62,6 +62,13 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
+def read_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a file or folder as CSV if the file names say so, and otherwise as Parquet."""
+    file_system, pattern = _locate(spark, f"{path}/*.{{csv,csv.gz}}")
+    is_csv = path.endswith((".csv", ".csv.gz")) or file_system.globStatus(pattern)
+    return read_csv(spark, path, schema) if is_csv else read_parquet(spark, path, schema)
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """``read_parquet``, or no rows if nothing has been written yet."""
     return read_parquet(spark, path, schema) if exists(spark, path) else empty_frame(spark, schema)

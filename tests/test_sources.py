@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimspark.operators.history import latest_rows
-from claimspark.sources.files import read_csv, write_apart, write_csv, write_json
+from claimspark.sources.files import read_csv, read_files, write_apart, write_csv, write_json, write_parquet
 from claimspark.sources.merging import MergedTable
 from claimspark.sources.tables import load_table, materialize, read_table_or_empty
 from claimspark.sources.workspace import new_database, new_folder, shared_folder
@@ -44,6 +44,14 @@ def test_csv_may_lack_only_optional_columns(spark, tmp_path):
         read_csv(spark, str(tmp_path), PAIRS)
 
 
+def test_format_follows_the_file_names(spark, tmp_path):
+    rows = frame(spark, [(1, "a")], PAIRS)
+    write_csv(rows, str(tmp_path / "text"))
+    write_parquet(rows, str(tmp_path / "columns"))
+    for path in (tmp_path / "text", tmp_path / "columns", *tmp_path.glob("*/part-*")):
+        assert tuples(read_files(spark, str(path), PAIRS)) == [(1, "a")]
+
+
 def test_json_is_rounded_and_replaces_earlier_output(spark, tmp_path):
     write_json(spark.range(3), str(tmp_path))
     write_json(frame(spark, [(0.123456, None)], "x double, y string"), str(tmp_path), decimals=4)
