@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?\z"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _END_MARK = "_end_of_body"
 
 
@@ -18,11 +18,16 @@ def parse_object(body: Column, keys: Sequence[str]) -> Column:
     array whose second item holds the body's own hash: only a body without a tail leaves that item in place.
     """
     mark = F.xxhash64(body).cast("string")
-    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    wrapped = F.concat(F.lit('{"items":['), body, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]}'))
     item = T.StructType([T.StructField(key, T.StringType()) for key in (*keys, _END_MARK)])
-    parsed = F.array(F.from_json(wrapped, T.ArrayType(item), _STANDARD_JSON))
+    schema = T.StructType().add("items", T.ArrayType(item)).add("broken", T.StringType())
+
+    def first_if_intact(parsed: Column) -> Column:
+        first, second = (F.get(parsed["items"], place) for place in (0, 1))
+        return F.when(parsed["broken"].isNull() & (second[_END_MARK] == mark), first)
+
     # Going through a one-item array binds the parse to a name, so that it runs once.
-    return F.transform(parsed, lambda items: F.when(F.get(items, 1)[_END_MARK] == mark, F.get(items, 0)))[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), first_if_intact)[0]
 
 
 def finite_number(text: Column) -> Column:

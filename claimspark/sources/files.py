@@ -106,6 +106,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)

@@ -15,6 +15,7 @@ from claimspark.operators.history import latest_rows
 from claimspark.operators.joins import lookup_join
 from claimspark.operators.neighbours import MemoryIndex
 from claimspark.schemas import CHAT_MESSAGES, EXCHANGES, MEMORY_ENTRIES, PROMPTS
+from claimspark.sources.datasets import use_all_cores
 from claimspark.sources.files import read_parquet, read_parquet_or_empty, write_parquet
 from claimspark.streaming.io import Pace, for_each_batch, read_stream
 
@@ -75,7 +76,7 @@ def assist(spark: SparkSession, source: str, memory: str, output: str, *, pace:
             return write_parquet(rows, f"{output}/{table}/batch={batch_no}")
 
         def prompts() -> DataFrame:
-            questions = _questions(messages)
+            questions = use_all_cores(_questions(messages))
             return build_context(questions, store("hits", index.nearest(questions)), entries)
 
         messages = store("transcript", batch)

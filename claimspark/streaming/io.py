@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimspark.sources.files import read_parquet_or_empty, write_parquet
+from claimspark.sources.files import is_file, read_parquet_or_empty, write_parquet
 from claimspark.sources.merging import MergedTable
 
 # State that is kept for ever belongs in RocksDB, off the heap. A batch then uploads only what it changed, and
@@ -37,12 +37,14 @@ class Pace:
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, pace: Pace) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream."""
-    # The source insists on a folder unless it is given a pattern, so the name becomes a pattern for itself.
-    parent, slash, name = path.rstrip("/").rpartition("/")
+    if is_file(spark, path):
+        # The source insists on a folder unless it is given a pattern, so the name becomes a pattern for itself.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return reader.parquet(path)
 
 
 @contextmanager

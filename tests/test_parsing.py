@@ -101,7 +101,8 @@ def test_other_values_are_named_as_bad(spark):
 def test_body_must_be_exactly_one_standard_object(spark):
     good = request_body()
     tails = [good + tail for tail in ("x", good, "," + good, "]", ",{}]", "}")]
-    bodies = [None, "", "null", "3", good[:-1], f"[{good}]", good.replace('"', "'"), with_age("NaN"), *tails]
+    lenient = [good.replace('"', "'"), with_age("NaN"), with_age('"1\n')]
+    bodies = [None, "", "null", "3", good[:-1], f"[{good}]", *lenient, *tails]
     assert checked(spark, bodies, "bad_fields") == [(list(FEATURES),)] * len(bodies)
     assert checked(spark, [f"\n {good}\t"], "valid") == [(True,)]
 
