@@ -15,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimspark.arrays import to_matrix
+from claimspark.arrays import row_slices, to_matrix
 from claimspark.models.trees import BOOSTED
 from claimspark.schemas import LABEL, MODEL_NODES
 from claimspark.sources.datasets import from_records
 
 _TREES_PER_PASS = 50
 _BINS = 64
+_CACHED_CELLS = 50_000
 # The usual safeguards against overfitting: an L2 penalty on leaf values, and a least weight for a child.
 _LEAF_PENALTY = 1.0
 _MIN_CURVATURE = 1.0
@@ -41,8 +42,9 @@ class _Splits(NamedTuple):
     def leaves(self, inputs: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches, counted from the left."""
         node = np.zeros(len(inputs), np.intp)
-        for _ in range(len(self.feature).bit_length()):
-            node = 2 * node + 1 + self.goes_right(inputs, node)
+        for rows in row_slices(*inputs.shape, _CACHED_CELLS):
+            for _ in range(len(self.feature).bit_length()):
+                node[rows] = 2 * node[rows] + 1 + self.goes_right(inputs[rows], node[rows])
         return node - len(self.feature)
 
 
@@ -87,29 +89,35 @@ class _Shard:
     def proposals(self, count: int, depth: int, rate: float) -> Iterator[_Splits]:
         """Grow one tree after another, each level from histograms over the inputs' quantile bins."""
         cuts = np.quantile(self.inputs, np.arange(1, _BINS + 1) / _BINS, axis=0).T
-        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, self.inputs.T)])
-        cells = bins + _BINS * np.arange(len(cuts))
+        bins = [np.searchsorted(*pair).astype(np.uint8) for pair in zip(cuts, self.inputs.T)]
         for _ in range(count):
-            terms = [np.repeat(term, len(cuts)) for term in self.terms()[:2]]
-            node, levels = np.zeros(len(bins), np.intp), []
+            terms, node, levels = self.terms(), np.zeros(len(self.labels), np.intp), []
             for level in range(depth):
-                cell = (cells + cuts.size * node[:, None]).ravel()
-                histograms = (np.bincount(cell, term, cuts.size << level).reshape(-1, *cuts.shape) for term in terms)
-                levels.append(_best_splits(*histograms, cuts))
+                levels.append(_best_splits(_histograms(bins, node, 2**level, terms), cuts))
                 node = 2 * node + levels[-1].goes_right(self.inputs, node)
             splits = _Splits(*map(np.concatenate, zip(*levels)))
             self.step(splits, rate)
             yield splits
 
 
-def _best_splits(residual: np.ndarray, curvature: np.ndarray, cuts: np.ndarray) -> _Splits:
-    """Each node's feature and threshold of the greatest gain, from histograms by node, feature and bin."""
-    left = np.stack([residual, curvature]).cumsum(axis=-1)
+def _histograms(bins: list[np.ndarray], node: np.ndarray, nodes: int, terms: _Sums) -> np.ndarray:
+    """The summed residuals and the summed curvature, each by node, feature and bin."""
+    sums, first_bin = np.empty((2, nodes, len(bins), _BINS)), node * _BINS
+    for feature, column in enumerate(bins):
+        cell = first_bin + column
+        for kind, term in enumerate((terms.residual, terms.curvature)):
+            sums[kind, :, feature] = np.bincount(cell, term, nodes * _BINS).reshape(nodes, _BINS)
+    return sums
+
+
+def _best_splits(histograms: np.ndarray, cuts: np.ndarray) -> _Splits:
+    """Each node's feature and threshold of the greatest gain."""
+    left = histograms.cumsum(axis=-1)
     whole = left[..., -1:]
     right = whole - left
     left_fit, right_fit, whole_fit = (side[0] ** 2 / (side[1] + _LEAF_PENALTY) for side in (left, right, whole))
     allowed = np.minimum(left[1], right[1]) >= _MIN_CURVATURE
-    gains = ((left_fit + right_fit - whole_fit) * allowed).reshape(len(residual), -1)
+    gains = ((left_fit + right_fit - whole_fit) * allowed).reshape(-1, cuts.size)
     best = gains.argmax(axis=1)
     return _Splits(best // _BINS, np.where(gains.max(axis=1) > 0, cuts.ravel()[best], np.inf))
 
