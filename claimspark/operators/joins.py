@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.operators.fetching import fetch_if_small, fetch_sample
+from claimspark.functions.draws import DEFAULT_SEED
+from claimspark.functions.sizes import row_bytes
+from claimspark.sources.workspace import measured_snapshot, snapshot
 
 BROADCAST_MAX_ROWS = 250_000
 BROADCAST_MAX_BYTES = 64 * 2**20
@@ -27,30 +28,36 @@ def salt_of(key: str) -> Column:
     return F.hash(key).bitwiseAND(_SALTS - 1)
 
 
-def _hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
-    """The keys that fill several blocks, and how many. There cannot be more of them than there are blocks."""
-    spark = facts.sparkSession
-    sample = fetch_sample(facts.select(on), SAMPLE_PER_BLOCK * block_count(spark), facts.count())
-    counts = sample.group_by(on).aggregate([([], "count_all")])
-    keys = counts.select(on).append_column("_salts", pc.divide(counts["count_all"], SAMPLE_PER_BLOCK))
-    return spark.createDataFrame(keys.filter(pc.field("_salts") > 1))
+def _hot_keys(facts: DataFrame) -> DataFrame:
+    """The key hashes that fill several blocks, and how many. There cannot be more of them than there are blocks."""
+    share = min(1.0, SAMPLE_PER_BLOCK * block_count(facts.sparkSession) / max(facts.count(), 1))
+    sample = facts.select("_key_hash").sample(share, DEFAULT_SEED)
+    blocks = sample.groupBy("_key_hash").agg(F.floor(F.count("*") / SAMPLE_PER_BLOCK).alias("_salts"))
+    return snapshot(blocks.where("_salts > 1"))
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(facts, on))
+    # As text, a key hashes alike on both sides even if their integer types differ.
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in on))
+    facts, lookup = (side.withColumn("_key_hash", key_hash) for side in (facts, lookup))
+    hot = F.broadcast(_hot_keys(facts))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = facts.join(hot, on, "left").select(*facts.columns, (F.spark_partition_id() % salts).alias("_salt"))
-    copies = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt", "_salts")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, "_key_hash", "left").withColumn("_salt", salt).drop("_key_hash", "_salts")
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(facts, F.spark_partition_id() % salts).join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large, possibly skewed table to a lookup table with few rows per key (inner or left).
 
-    The lookup is measured first. If it is small it is broadcast, and ``facts`` does not move. Otherwise both
-    are shuffled, and each hot key is salted to spread over as many tasks as its share of the facts calls for.
+    The lookup is stored and measured in the cluster first. If it is small it is broadcast, and ``facts`` does not
+    move. Otherwise both are shuffled, and each hot key is salted to spread over as many tasks as its share of the
+    facts calls for.
     """
-    rows = fetch_if_small(lookup, BROADCAST_MAX_ROWS)
-    if rows is None or rows.nbytes > BROADCAST_MAX_BYTES:
-        return _salted_join(facts, lookup, list(on), how)
-    return facts.join(F.broadcast(facts.sparkSession.createDataFrame(rows, lookup.schema)), list(on), how)
+    lookup, size = measured_snapshot(lookup, rows=F.count("*"), bytes=F.sum(row_bytes(lookup)))
+    if size["rows"] <= BROADCAST_MAX_ROWS and (size["bytes"] or 0) <= BROADCAST_MAX_BYTES:
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return _salted_join(facts, lookup, list(on), how)

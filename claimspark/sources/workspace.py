@@ -4,24 +4,32 @@ Everything lies under the shared folder that ``spark.checkpoint.dir`` names. Ret
 lazily, so the library leaves it in place; expire it by the storage's own retention rule.
 """
 
-import tempfile
+import os
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimspark.sources.files import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "CLAIMSPARK_SCRATCH"
+
+
+def _single_machine_folder(spark: SparkSession) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on a single machine may go without naming one."""
+    """The session's checkpoint folder.
+
+    Only a session on a single machine may go without naming one. It gets the folder in the environment variable
+    ``CLAIMSPARK_SCRATCH``, or else one inside its warehouse.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="claimspark-")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or _single_machine_folder(spark)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -44,6 +52,13 @@ def snapshot(df: DataFrame) -> DataFrame:
     return write_parquet(df, new_folder(df.sparkSession, "snapshot"))
 
 
+def measured_snapshot(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """A ``snapshot``, and the values of some aggregates that are taken while it is written."""
+    observation = Observation()
+    stored = snapshot(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like ``snapshot``, for steps that also need the partitions and their row order kept."""
     shared_folder(df.sparkSession)
