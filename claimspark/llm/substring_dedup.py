@@ -41,6 +41,8 @@ _MIN_ANCHOR_WORDS = 8
 # Anchors only nominate windows, so their hashes can be short: a collision costs time, not correctness.
 _ANCHOR_BITS = 48
 _TAG_MASK = 2**24 - 1
+# Among ten trillion windows, the chance that any two different ones collide is below one in a thousand.
+_WINDOW_BITS = 96
 _SLICE_BYTES = 4 * 2**20
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -107,7 +109,9 @@ def _anchor_rows(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> Ite
         anchors, ids = words.anchors[order], docs["doc_id"].to_numpy()[words.row[words.anchored[order]]]
         distinct = run_starts(anchors, ids)
         anchors, ids = anchors[distinct], ids[distinct]
-        yield pa.record_batch({"anchor": anchors, "doc_id": ids, "settled": rank_in_run(anchors) >= 2})
+        rows = pa.record_batch({"anchor": anchors, "doc_id": ids, "settled": rank_in_run(anchors) >= 2})
+        # In the order of the texts, neighbouring rows have much in common and the shuffle compresses them well.
+        yield rows.take(np.argsort(order[distinct]))
 
 
 def _extend_anchors(words: _Words, shared_tags: pa.ListArray, anchoring: Anchoring) -> np.ndarray:
@@ -132,20 +136,20 @@ def _window_rows(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> Ite
         words, ids = _Words(docs, anchoring), docs["doc_id"].to_numpy()
         starts = _extend_anchors(words, docs["tags"], anchoring)
         high, low = (words.hash(starts, anchoring.window, half).view(np.int64) for half in (0, 1))
+        low &= -1 << 128 - _WINDOW_BITS
         order = np.lexsort((low, high))
-        starts, high, low = starts[order], high[order], low[order]
-        rows = words.row[starts]
-        first_rows = rows[np.arange(len(rows)) - rank_in_run(high, low)]
-        settled = (ids[rows] > ids[first_rows]) | ~run_starts(high, low, rows)
+        rows, hashes, settled = words.row[starts[order]], (high[order], low[order]), np.empty(len(order), bool)
+        first_rows = rows[np.arange(len(rows)) - rank_in_run(*hashes)]
+        settled[order] = (ids[rows] > ids[first_rows]) | ~run_starts(*hashes, rows)
 
-        repeats = np.sort(starts[settled])
+        repeats = starts[settled]
         stretches = np.flatnonzero(run_starts(repeats - np.arange(len(repeats)), words.row[repeats]))
         ones, zeros = np.ones(len(starts) - len(repeats), np.int64), np.zeros(len(stretches), np.int64)
         starts = np.concatenate([starts[~settled], repeats[stretches]])
         yield pa.record_batch(
             {
-                "high": np.concatenate([high[~settled], zeros]),
                 "low": np.concatenate([low[~settled], zeros]),
+                "high": np.concatenate([high[~settled], zeros]),
                 "start": words.position[starts],
                 "words": np.concatenate([ones, np.diff(stretches, append=len(repeats))]) + anchoring.window - 1,
                 "version": docs["version"].take(words.row[starts]),
@@ -174,7 +178,7 @@ def _repeated_windows(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
     """Per ``doc_id``, its ``repeats``: the stretches of words that also occur earlier."""
     windows = docs.join(_shared_anchors(docs, anchoring).hint("merge"), "doc_id", "left").mapInArrow(
         partial(_window_rows, anchoring),
-        "high long, low long, start long, words long, version long, doc_id long, settled boolean",
+        "low long, high long, start long, words long, version long, doc_id long, settled boolean",
     )
     with_first = windows.withColumn("first_id", F.min("doc_id").over(_unsettled_alike("high", "low")))
     later = with_first.where("settled OR doc_id > first_id").select("start", "words", "version", "doc_id")
@@ -227,7 +231,7 @@ def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """Cut from ``text`` every word that lies in a window of ``window`` words which also starts earlier.
 
-    Words are separated by ASCII white space and compared exactly, through 128-bit hashes. Earlier means under a
+    Words are separated by ASCII white space and compared exactly, through 96-bit hashes. Earlier means under a
     smaller ``doc_id``, or further up in the same text. Windows are judged on the input, not on what is left of it.
     Adds ``n_words``, ``n_removed`` and ``removed_spans`` (0-based word positions, the end not included), replacing
     columns of those names. What is kept keeps its line breaks.
