@@ -150,39 +150,45 @@ def _piece_table(spark: SparkSession, vocabulary: Vocabulary) -> tuple[DataFrame
     return spark.createDataFrame(table), separator
 
 
-def _join_pieces(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put consecutive pieces together. A text ends at the piece that carries its ``row``."""
+def _lay_out_pieces(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come as the pieces of a text's distinct ids, in rising order. The last also carries the ``whole`` text."""
     pending = []
     for batch in batches:
-        pieces = batch["piece"]
-        data, offsets = pieces.buffers()[2], np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset :]
-        last = np.flatnonzero(batch["row"].is_valid())
-        bounds, texts = offsets[[0, *(last + 1), len(pieces)]].tolist(), []
-        for start, end in pairwise(bounds[:-1]):
-            texts.append(b"".join([*pending, data[start:end]]).removeprefix(separator).decode(errors="replace"))
+        pieces, last = batch["piece"], np.flatnonzero(batch["whole"].is_valid())
+        wholes, bounds, texts = batch["whole"].take(last), [0, *(last + 1)], []
+        for ids, (start, end) in zip(wholes.field("ids"), pairwise(bounds)):
+            _, places = np.unique(ids.values.drop_null().to_numpy(), return_inverse=True)
+            laid_out = pa.concat_arrays([*pending, pieces[start:end]]).take(places)
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(places)], laid_out), pa.scalar(b""))[0].as_py()
+            texts.append(joined.removeprefix(separator).decode(errors="replace"))
             pending = []
-        pending.append(data[bounds[-2] : bounds[-1]].to_pybytes())
+        pending.append(pieces[bounds[-1] :])
         if texts:
-            yield pa.record_batch({"row": batch["row"].take(last), "text": pa.array(texts, pa.string())})
+            yield pa.record_batch({"row": wholes.field("row"), "text": pa.array(texts, pa.string())})
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Replace ``token_ids`` with the ``text`` that the ``tokenizers`` library decodes, special tokens included.
 
-    Every id is joined to the broadcast vocabulary. Such a join keeps the order of the rows, so the pieces are put
-    together again without a shuffle. Null and unknown ids are skipped, and no ids give the empty text. Every row comes
-    back once. A byte-level vocabulary restores the original text; one without a decoder puts spaces between pieces.
+    Each text's distinct ids are joined to the broadcast vocabulary. Such a join keeps the order of the rows, so the
+    pieces are laid out by position without a shuffle. Null and unknown ids are skipped, and no ids give the empty
+    text. Every row comes back once. A byte-level vocabulary restores the original text; one without a decoder puts
+    spaces between pieces.
     """
     pieces, separator = _piece_table(encoded.sparkSession, Vocabulary.load(tokenizer_file))
-    # The null at the end closes the text, even one without tokens. The placeholder keeps the struct from being empty.
-    closed = F.concat(F.coalesce("token_ids", F.array()), F.array(F.lit(None)))
+    # The placeholder keeps the struct from being empty.
     rows = encoded.withColumn("text", F.lit(True))
-    rows = rows.select(packed(rows, ["token_ids"]), closed.alias("ids")).withColumn("last", F.size("ids") - 1)
-    tokens = rows.select("row", "last", F.posexplode_outer("ids").alias("position", "token_id"))
+    ids = F.coalesce("token_ids", F.array())
+    wanted = F.sort_array(F.array_except(ids, F.array(F.lit(None))))
+    rows = rows.select(
+        F.struct(packed(rows, ["token_ids"]), ids.alias("ids")).alias("whole"),
+        # The null at the end closes the text, even one without tokens.
+        F.concat(wanted, F.array(F.lit(None))).alias("wanted"),
+    )
+    tokens = rows.select("whole", F.explode_outer("wanted").alias("token_id"))
     joined = tokens.join(F.broadcast(pieces), "token_id", "left").select(
-        F.when(F.col("position") == F.col("last"), F.col("row")).alias("row"),
-        F.coalesce("piece", F.lit(b"")).alias("piece"),
+        F.when(F.isnull("token_id"), F.col("whole")).alias("whole"), F.coalesce("piece", F.lit(b"")).alias("piece")
     )
-    schema = T.StructType([joined.schema["row"]]).add("text", "string")
-    texts = joined.mapInArrow(partial(_join_pieces, separator), schema)
+    schema = T.StructType([joined.schema["whole"].dataType["row"]]).add("text", "string")
+    texts = joined.mapInArrow(partial(_lay_out_pieces, separator), schema)
     return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
