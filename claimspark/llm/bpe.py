@@ -7,7 +7,7 @@ travels as an outline of about two bytes per word.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +23,6 @@ from claimspark.llm.columns import packed, whole_text
 from claimspark.llm.ragged import code_points, offsets_of, slices_by_bytes
 from claimspark.llm.sharing import share
 from claimspark.llm.vocabulary import Vocabulary, byte_alphabet
-from claimspark.sources.workspace import snapshot
 
 TOKEN_COLUMNS = ("token_ids", "token_bytes")
 MAX_COMMON_WORDS = 2**19
@@ -35,15 +34,23 @@ _RARE = 0
 _TEXT_KEY = ["text_hash", "id"]
 
 
-def word_table(words: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """Add the token ``ids`` of each ``word``."""
+def _with_word_ids(words: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """Add the token ``ids`` of each ``word``, encoding every distinct word once.
+
+    This is a sort-merge join with the table of distinct words, in which each task works out its part of that table
+    as it goes. The words are thus shuffled once, instead of once for the table and twice for the join.
+    """
 
     @F.arrow_udf("array<int>")
-    def encode_word(column: pa.Array) -> pa.Array:
-        encode_one = partial(vocabulary.value.tokenizer.encode, add_special_tokens=False)
-        return pa.array([encode_one(word).ids for word in column.to_pylist()], pa.list_(pa.int32()))
+    def encode_sorted_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = vocabulary.value.tokenizer
+        # Remembering one word is enough for those whose rows run on into the next batch.
+        ids_of = lru_cache(1)(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+        for coded in map(pc.dictionary_encode, batches):
+            table = pa.array(list(map(ids_of, coded.dictionary.to_pylist())), pa.list_(pa.int32()))
+            yield table.take(coded.indices)
 
-    return words.withColumn("ids", encode_word("word"))
+    return words.repartition("word").sortWithinPartitions("word").withColumn("ids", encode_sorted_words("word"))
 
 
 def _common_words(texts: DataFrame, words: Column, vocabulary: Broadcast, limit: int) -> pa.Table:
@@ -54,7 +61,7 @@ def _common_words(texts: DataFrame, words: Column, vocabulary: Broadcast, limit:
     sample = texts.sample(min(1.0, _SAMPLED_DOCS / max(texts.count(), 1)), DEFAULT_SEED)
     short = sample.select(F.explode(words).alias("word")).where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
     top = short.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(limit)
-    table = word_table(top.repartition(texts.sparkSession.sparkContext.defaultParallelism), vocabulary).toArrow()
+    table = _with_word_ids(top, vocabulary).toArrow()
     return table.sort_by([("count", "descending")]).select(["word", "ids"]).combine_chunks()
 
 
@@ -84,10 +91,9 @@ def _match_common(words: Column, common: Broadcast) -> Column:
 
 def _rare_ids(matched: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """Per text, ``rare_ids``: the ids of its rare words, by position."""
-    stored = snapshot(matched.select(*_TEXT_KEY, "match.rare"))
-    places = stored.select(F.posexplode("rare").alias("position", "word"), *_TEXT_KEY)
-    table = word_table(places.select("word").distinct(), vocabulary)
-    encoded = places.join(table.hint("merge"), "word").drop("word").repartition(*_TEXT_KEY)
+    # An inner explode would make Spark match the words twice: first only to see whether any is rare.
+    places = matched.select(F.posexplode_outer("match.rare").alias("position", "word"), *_TEXT_KEY)
+    encoded = _with_word_ids(places.where("word IS NOT NULL"), vocabulary).drop("word").repartition(*_TEXT_KEY)
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
     return encoded.groupBy(*_TEXT_KEY).agg(in_order["ids"].alias("rare_ids"))
 
