@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.llm.columns import packed, whole_text
 from claimspark.llm.ragged import code_points, offsets_of, slices_by_bytes
-from claimspark.llm.sharing import share
+from claimspark.llm.sharing import share, use_small_batches
 from claimspark.llm.vocabulary import Vocabulary, byte_alphabet
 
 TOKEN_COLUMNS = ("token_ids", "token_bytes")
@@ -126,6 +126,7 @@ def encode(docs: DataFrame, tokenizer_file: str, common_words: int = MAX_COMMON_
     of any length are encoded whole, and columns named like the outputs are replaced.
     """
     context, vocabulary = docs.sparkSession.sparkContext, Vocabulary.load(tokenizer_file)
+    use_small_batches(docs.sparkSession)
     shared = share(docs.sparkSession, vocabulary)
     texts = docs.select(
         packed(docs, ["text", *TOKEN_COLUMNS]),

@@ -1,10 +1,13 @@
-"""Broadcasting objects of this package, so that each Python worker keeps one with whatever it has cached."""
+"""Getting data to Python workers: objects that each worker keeps, and batches of a modest size."""
 
 import pickle
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 16 * 2**20
+
 
 class _WithItsCode:
     def __init__(self, value: object):
@@ -17,3 +20,12 @@ class _WithItsCode:
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast ``value`` together with its classes. A plain broadcast would need the package on every executor."""
     return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches from 64 MB to 16 MB, unless it has chosen a size. Results are not affected.
+
+    A batch exists in several copies outside the heap, and Spark has no such setting for a single step.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
