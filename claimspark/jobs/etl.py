@@ -3,7 +3,8 @@
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from claimspark.concurrency import run_concurrently
 from claimspark.operators.cleaning import conform_schema, transform_claims
@@ -11,9 +12,8 @@ from claimspark.operators.quality import invalid_value_pct, null_cell_pct, run_s
 from claimspark.operators.rules import JOB_SUITE
 from claimspark.schemas import CLAIM_EXTRACT, RUN_SUMMARY
 from claimspark.sources.datasets import from_records
-from claimspark.sources.files import read_csv, write_csv, write_json
+from claimspark.sources.files import BROKEN_RECORD, scan_csv, write_csv, write_json, write_parquet
 from claimspark.sources.tables import load_table
-from claimspark.sources.workspace import snapshot
 
 _log = logging.getLogger(__name__)
 
@@ -57,25 +57,39 @@ def _validate(extract: DataFrame) -> RunSummary:
     )
 
 
-def run_etl(spark: SparkSession, source: str, table: str, output: str, *, stop_on_failure: bool = False) -> DataFrame:
+def _extract(spark: SparkSession, source: str, output: str, multiline: bool) -> DataFrame:
+    """Parse the CSV once, so that each later step reads only the columns that it needs."""
+    seen = Observation()
+    records = scan_csv(spark, source, CLAIM_EXTRACT, multiline=multiline)
+    parsed = write_parquet(records.observe(seen, F.count(BROKEN_RECORD).alias("broken")), f"{output}/parsed")
+    parsed.select(BROKEN_RECORD).dropna().write.mode("overwrite").text(f"{output}/quarantine")
+    if seen.get["broken"]:
+        _log.warning("%d records have too few or too many fields; see %s/quarantine", seen.get["broken"], output)
+    return parsed.drop(BROKEN_RECORD)
+
+
+def run_etl(
+    spark: SparkSession, source: str, table: str, output: str, *, stop_on_failure: bool = False, multiline: bool = False
+) -> DataFrame:
     """Replace the warehouse table with the cleaned claims of a CSV extract, and return the run's summary.
 
-    Broken rules are logged, and stop the load only if asked to. The cleaned rows also go to
-    ``output/cleaned`` as CSV. The summary goes to ``output/summary`` as JSON, even after a failed step.
-    Every step replaces its output, so a run can simply be repeated.
+    Broken rules are logged, and stop the load only if asked to. A record with too few or too many fields goes to
+    ``output/quarantine``, and counts as an extracted row without values. Pass ``multiline`` if values may hold line
+    breaks. The cleaned rows also go to ``output/cleaned`` as CSV. The summary goes to ``output/summary`` as JSON,
+    even after a failed step. Every step replaces its output, so a run can simply be repeated.
     """
     summary = RunSummary()
     try:
-        # The CSV is parsed once; the steps below read only the columns that they need from this copy.
-        extract = snapshot(read_csv(spark, source, CLAIM_EXTRACT))
+        extract = _extract(spark, source, output, multiline)
         summary = _validate(extract)
         if stop_on_failure and not summary.validation_success:
             raise ValidationFailed(f"{summary.rules_evaluated - summary.rules_passed} rules failed on {source}")
         cleaned = conform_schema(transform_claims(extract))
 
         def export() -> None:
-            write_csv(cleaned, f"{output}/cleaned")
-            summary.rows_transformed = cleaned.count()
+            written = Observation()
+            write_csv(cleaned.observe(written, F.count("*").alias("rows")), f"{output}/cleaned")
+            summary.rows_transformed = written.get["rows"]
 
         def load() -> None:
             summary.rows_loaded = load_table(cleaned, table, sort_by="claim_id").count()

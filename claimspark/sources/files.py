@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REPORT_DECIMALS = 4
+BROKEN_RECORD = "_broken_record"
 
 # RFC 4180: a header, doubled quotes, and spaces that belong to the value.
 _CSV_DIALECT = {
@@ -17,30 +18,66 @@ _CSV_DIALECT = {
 }
 
 
-def _has_values_with_line_breaks(spark: SparkSession, path: str) -> bool:
+class BrokenCsv(ValueError):
+    """Some records of a CSV input cannot be divided into the fields of its header."""
+
+
+def _require_closed_quotes(spark: SparkSession, path: str) -> None:
+    """The parser would take the rest of a file for the value of a quote that is never closed."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
+    if unclosed := files.where("quotes % 2 = 1").first():
+        raise BrokenCsv(f"{unclosed.file_path} has a quote that is never closed")
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, *, optional: Collection[str] = ()
+def scan_csv(
+    spark: SparkSession, path: str, schema: T.StructType, *, optional: Collection[str] = (), multiline: bool = False
 ) -> DataFrame:
-    """Read headered CSV, matching the columns of ``schema`` by name. Without a schema, types are inferred.
+    """Every record of headered CSV, with the columns of ``schema`` matched by name.
 
     Empty fields and values of the wrong type are null. Other columns are ignored, and only those named in
-    ``optional`` may be absent. A large file is shared among tasks unless a quick scan finds a quoted value
-    that runs over several lines, in which case each file has to be read from its start.
+    ``optional`` may be absent. A record with too few or too many fields has its text in ``BROKEN_RECORD`` and null
+    everywhere else, since its values may have slipped into the wrong columns.
+
+    A record is one line, so a fault never reaches the next one and large files are shared among tasks. With
+    ``multiline``, quoted values may hold line breaks; each file is then one task, and faulty quoting is an error.
     """
-    multiline = _has_values_with_line_breaks(spark, path)
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False, columnPruning=False)
+    if multiline:
+        _require_closed_quotes(spark, path)
+        reader = reader.option("unescapedQuoteHandling", "RAISE_ERROR")
     header = reader.csv(path).schema
     absent = [name for name in schema.names if name not in header.names and name not in optional]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    layout = T.StructType([schema[field.name] if field.name in schema.names else field for field in header])
-    return reader.schema(layout).csv(path).select([name for name in schema.names if name in header.names])
+    layout = T.StructType([*header, T.StructField(BROKEN_RECORD, T.StringType())])
+    values = [
+        F.when(F.isnull(BROKEN_RECORD), F.col(field.name).try_cast(field.dataType)).alias(field.name)
+        for field in schema
+        if field.name in header.names
+    ]
+    return reader.csv(path, layout, columnNameOfCorruptRecord=BROKEN_RECORD).select(*values, BROKEN_RECORD)
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    *,
+    optional: Collection[str] = (),
+    multiline: bool = False,
+) -> DataFrame:
+    """``scan_csv`` for input that must be whole: a broken record is an error at once, before any job writes.
+
+    Without a schema, types are inferred.
+    """
+    schema = schema or spark.read.options(**_CSV_DIALECT).csv(path, multiLine=multiline, inferSchema=True).schema
+    records = scan_csv(spark, path, schema, optional=optional, multiline=multiline)
+    # Spark refuses a query that reads nothing but the broken records' text.
+    broken, _ = records.agg(F.count(BROKEN_RECORD), F.count(records[0])).first()
+    if broken:
+        raise BrokenCsv(f"{path} has {broken} records with too few or too many fields, or with line breaks in them")
+    return records.drop(BROKEN_RECORD)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
@@ -62,11 +99,11 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-def read_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_files(spark: SparkSession, path: str, schema: T.StructType, *, multiline: bool = False) -> DataFrame:
     """Read a file or folder as CSV if the file names say so, and otherwise as Parquet."""
     file_system, pattern = _locate(spark, f"{path}/*.{{csv,csv.gz}}")
     is_csv = path.endswith((".csv", ".csv.gz")) or file_system.globStatus(pattern)
-    return read_csv(spark, path, schema) if is_csv else read_parquet(spark, path, schema)
+    return read_csv(spark, path, schema, multiline=multiline) if is_csv else read_parquet(spark, path, schema)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

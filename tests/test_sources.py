@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimspark.operators.history import latest_rows
-from claimspark.sources.files import read_csv, read_files, write_apart, write_csv, write_json, write_parquet
+from claimspark.sources.files import (
+    BrokenCsv,
+    read_csv,
+    read_files,
+    scan_csv,
+    write_apart,
+    write_csv,
+    write_json,
+    write_parquet,
+)
 from claimspark.sources.merging import MergedTable
 from claimspark.sources.tables import load_table, materialize, read_table_or_empty
 from claimspark.sources.workspace import new_database, new_folder, shared_folder
@@ -21,7 +30,16 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     texts = [" padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#hash", "вода", "x" * 9000]
     rows = [*enumerate(texts), (None, None)]
     write_csv(frame(spark, rows, PAIRS).coalesce(1), str(tmp_path))
-    assert_rows(read_csv(spark, str(tmp_path), PAIRS), rows)
+    assert_rows(read_csv(spark, str(tmp_path), PAIRS, multiline=True), rows)
+
+
+def test_broken_line_affects_only_itself(spark, tmp_path):
+    # The faults are made up for the test.
+    (tmp_path / "a.csv").write_text('id,text\n"1,a\n2,b\n3\n4,c,d\n5,e\n')
+    broken = [(None, None, line) for line in ('"1,a', "3", "4,c,d")]
+    assert_rows(scan_csv(spark, str(tmp_path), PAIRS), [(2, "b", None), (5, "e", None), *broken])
+    with pytest.raises(BrokenCsv, match="has 3 records"):
+        read_csv(spark, str(tmp_path), PAIRS)
 
 
 def test_large_csv_file_is_shared_among_tasks(spark, tmp_path):
