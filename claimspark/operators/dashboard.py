@@ -1,10 +1,10 @@
 """The figures of the claims dashboard. All operators take cleaned claims."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimspark.sources.workspace import measured_snapshot
+
 DRILLDOWN_DIMENSIONS = ("region", "insurance_type", "amount_category", "claim_year")
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
@@ -44,6 +44,10 @@ def amount_by_region(claims: DataFrame) -> DataFrame:
     return totals.where(F.isnotnull("region"))
 
 
+def _month_label() -> Column:
+    return F.format_string("%04d-%02d", "claim_year", "claim_month")
+
+
 def monthly_counts(claims: DataFrame) -> DataFrame:
     """Claims and total amount per month, labelled YYYY-MM. Empty months are absent. Works on streams."""
     months = (
@@ -51,27 +55,42 @@ def monthly_counts(claims: DataFrame) -> DataFrame:
         .groupBy("claim_year", "claim_month")
         .agg(F.count("*").alias("claims"), F.sum("claim_amount").alias("total_amount"))
     )
-    label = F.format_string("%04d-%02d", "claim_year", "claim_month")
-    return months.select(label.alias("month_label"), "claims", "total_amount")
+    return months.select(_month_label().alias("month_label"), "claims", "total_amount")
+
+
+def panel_groups(claims: DataFrame) -> DataFrame:
+    """The claims and amounts ``overall`` and per type, region, amount category and month, in one pass."""
+    sets = [[], ["insurance_type"], ["region"], ["amount_category"], ["claim_year", "claim_month"]]
+    columns = [name for names in sets for name in names]
+    return claims.groupingSets(sets, *columns).agg(
+        (F.grouping_id() == 2 ** len(columns) - 1).alias("overall"),
+        F.count("*").alias("claims"),
+        F.sum("claim_amount").alias("total_amount"),
+        F.avg("claim_amount").alias("mean_amount"),
+    )
 
 
 def panels(claims: DataFrame) -> DataFrame:
-    """Every figure of the dashboard as (panel, item, figure). Each panel reads only its own columns."""
-    kpis = claim_kpis(claims).where("claims > 0")
-    types = share_by(claims)
-    figures = {
-        "kpi": kpis.unpivot([], kpis.columns, "item", "figure"),
-        "type_count": types.drop("share"),
-        "type_share": types.drop("claims"),
-        "region_amount": amount_by_region(claims),
-        "category_count": _counts(claims, "amount_category"),
-        "month_count": monthly_counts(claims).drop("total_amount"),
-    }
+    """Every figure of the dashboard as (panel, item, figure). Null items and items without claims are absent."""
+    count = F.col("claims")
+    groups, totals = measured_snapshot(
+        panel_groups(claims), regions=F.count("region"), typed=F.sum(F.when(F.isnotnull("insurance_type"), count))
+    )
+    kpis = {name: F.col(name) for name in ("claims", "total_amount", "mean_amount")}
+    kpis["regions"] = F.lit(totals["regions"])
+    figures = [
+        *(("kpi", F.when(F.col("overall"), name), figure) for name, figure in kpis.items()),
+        ("type_count", F.col("insurance_type"), count),
+        ("type_share", F.col("insurance_type"), count / F.lit(totals["typed"])),
+        ("region_amount", F.col("region"), F.col("total_amount")),
+        ("category_count", F.col("amount_category"), count),
+        ("month_count", F.when(F.isnotnull("claim_year"), _month_label()), count),
+    ]
     rows = [
-        df.select(F.lit(panel).alias("panel"), df[0].alias("item"), df[1].cast("double").alias("figure"))
-        for panel, df in figures.items()
+        F.struct(F.lit(panel).alias("panel"), item.alias("item"), figure.cast("double").alias("figure"))
+        for panel, item, figure in figures
     ]
-    return reduce(DataFrame.union, rows)
+    return groups.where(count > 0).select(F.inline(F.array(rows))).where(F.isnotnull("item"))
 
 
 def preview(claims: DataFrame, rows: int = 100) -> DataFrame:

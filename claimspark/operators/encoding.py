@@ -2,26 +2,27 @@
 
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.operators.fetching import fetch_if_small
-from claimspark.operators.joins import BROADCAST_MAX_ROWS, lookup_join
+from claimspark.functions.sizes import row_bytes
+from claimspark.operators.joins import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, lookup_join
 from claimspark.operators.ordering import with_position
-from claimspark.sources.workspace import snapshot
+from claimspark.sources.workspace import measured_snapshot, snapshot
 
 CODE_SUFFIX = "_encoded"
 
 
 def category_codes(df: DataFrame, column: str, max_local_values: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The distinct non-null values of ``column`` with their 0-based position in code point order."""
-    code = column + CODE_SUFFIX
-    values = df.select(column).dropna().distinct()
-    few = fetch_if_small(values, max_local_values)
-    if few is not None:
-        coded = few.sort_by(column).append_column(code, pa.array(range(few.num_rows), pa.int32()))
-        return df.sparkSession.createDataFrame(coded).coalesce(1)
+    """The distinct non-null values of ``column`` with their 0-based position in code point order.
+
+    One task numbers them if they are few and short, and all tasks otherwise.
+    """
+    code, distinct = column + CODE_SUFFIX, df.select(column).dropna().distinct()
+    values, size = measured_snapshot(distinct, rows=F.count("*"), bytes=F.sum(row_bytes(distinct)))
+    if size["rows"] <= max_local_values and (size["bytes"] or 0) <= BROADCAST_MAX_BYTES:
+        in_order = values.coalesce(1).sortWithinPartitions(column)
+        return in_order.withColumn(code, F.monotonically_increasing_id().cast("int"))
     # The ids rise with the text but have gaps. They are written down because a recomputation may change them.
     numbered = snapshot(values.orderBy(column).withColumn("_id", F.monotonically_increasing_id()))
     return with_position(numbered, "_id").select(column, F.col("position").cast("int").alias(code))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.operators.cleaning import filter_positive, parse_claim_date
-from claimspark.operators.joins import salt_of
+from claimspark.operators.joins import lookup_join, salt_of
 from claimspark.operators.ordering import top_per_group
 
 HISTORY_LENGTH = 5
@@ -23,13 +23,12 @@ def claim_history(claims: DataFrame, customers: DataFrame | int, k: int = HISTOR
     details = [name for name in claims.columns if name != "customer_id"]
     leading = [name for name in ("claim_id", "received_at") if name in details]
     order = [F.asc_nulls_last(name) for name in dict.fromkeys([*leading, *details])]
-    first = top_per_group(claims, ["customer_id"], order, k, "history_rank")
     if isinstance(customers, DataFrame):
-        # An inner join stays above the trimming. A semi join would be pushed below it and meet hot customers.
-        asked = first.join(customers.select("customer_id").distinct(), "customer_id")
+        asked = lookup_join(claims, customers.select("customer_id").distinct(), ["customer_id"])
     else:
-        asked = first.where(F.col("customer_id") == customers)
-    return asked.select("customer_id", "history_rank", *details)
+        asked = claims.where(F.col("customer_id") == customers)
+    first = top_per_group(asked, ["customer_id"], order, k, "history_rank")
+    return first.select("customer_id", "history_rank", *details)
 
 
 def current_claims(claims: DataFrame) -> DataFrame:
