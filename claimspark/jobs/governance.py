@@ -1,4 +1,6 @@
-"""Privacy, fairness and explainability jobs. Each replaces its earlier output."""
+"""Privacy, fairness, drift and explainability jobs. Each replaces its earlier output."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +8,20 @@ from pyspark.sql import functions as F
 from claimspark.concurrency import run_concurrently
 from claimspark.models.forest import Forest
 from claimspark.models.importance import impurity_importance
+from claimspark.models.scoring import answer
 from claimspark.models.shapley import shap_summary, tree_shap
-from claimspark.models.store import save_model
+from claimspark.models.store import load_model, save_model
 from claimspark.models.surrogate import lime_explain
 from claimspark.models.training_set import TrainingSet
+from claimspark.operators.deliveries import drop_redelivered
+from claimspark.operators.drift import drift_by_period
 from claimspark.operators.fairness import fairness_audit
+from claimspark.operators.filters import where_computed
 from claimspark.operators.privacy import DIRECT_IDENTIFIERS, anonymize
 from claimspark.operators.sampling import split_train_test
-from claimspark.schemas import CLAIMANTS, FRAUD_CLAIMS, SCORED_CLAIMS
+from claimspark.operators.score_requests import validate_requests
+from claimspark.schemas import CLAIMANTS, FRAUD_CLAIMS, SCORE_REQUESTS, SCORED_CLAIMS
+from claimspark.sources.datasets import use_all_cores
 from claimspark.sources.files import read_csv, read_files, read_parquet, write_csv, write_json, write_parquet
 from claimspark.sources.workspace import snapshot
 
@@ -30,9 +38,14 @@ def anonymize_file(
     *,
     epsilon: float = 1.0,
     sensitivity: float = 1.0,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Write a shareable CSV copy of a claimants CSV, and return its rows."""
-    claimants = read_csv(spark, source, CLAIMANTS, optional=DIRECT_IDENTIFIERS)
+    """Write a shareable CSV copy of a claimants CSV, and return its rows.
+
+    Nothing is written if a record is broken, as personal data could then stand in any column. Pass ``multiline`` if
+    values may hold line breaks.
+    """
+    claimants = read_csv(spark, source, CLAIMANTS, optional=DIRECT_IDENTIFIERS, multiline=multiline)
     return write_csv(anonymize(claimants, salt, secret, epsilon, sensitivity), output)
 
 
@@ -41,6 +54,25 @@ def audit_fairness(spark: SparkSession, source: str, report: str, *, group: str
     return write_json(fairness_audit(read_parquet(spark, source, SCORED_CLAIMS), group), report)
 
 
+def report_drift(spark: SparkSession, model_location: str, baseline: str, requests: str, report: str) -> DataFrame:
+    """Compare each UTC hour's valid scoring requests with a baseline of claims, and write the report as Parquet.
+
+    Each of the model's inputs is a measure, and so is its fraud probability. The report gives both sides' means and
+    their Kolmogorov-Smirnov distance. A request counts once, and a claim only if all its inputs are finite.
+    """
+    model = load_model(spark, model_location)
+    measures = F.array_append("inputs", answer(*model.predict(F.col("inputs")))["fraud_probability"]).alias("measures")
+    claims = model.space.scorable(use_all_cores(read_files(spark, baseline, FRAUD_CLAIMS)))
+    finite = claims.where((F.array_min("inputs") > -math.inf) & (F.array_max("inputs") < math.inf))
+    delivered = drop_redelivered(read_parquet(spark, requests, SCORE_REQUESTS), SCORE_REQUESTS.names)
+    valid = where_computed(validate_requests(delivered), F.col("valid"))
+    hourly = valid.select(F.window("ts", "1 hour")["start"].alias("period"), F.array(model.space.names).alias("inputs"))
+    drift = drift_by_period(finite.select(measures), hourly.select("period", measures))
+    named = drift.withColumn("measure_no", F.get(F.lit([*model.space.names, "fraud_probability"]), "measure_no"))
+    titles = {"period": "hour_start", "measure_no": "measure", "rows": "requests", "mean": "request_mean"}
+    return write_parquet(named.withColumnsRenamed(titles), report)
+
+
 def explain_fraud(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Fit a small forest on labelled claims and rank the features that drive it on the held-out fifth.
 

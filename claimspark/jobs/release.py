@@ -1,5 +1,6 @@
 """Taking a stored model into production: reduce it, roll it out, score with it and time it."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -7,9 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.concurrency import map_concurrently
+from claimspark.jobs.training import LEARNERS, Contest, read_split
 from claimspark.models.comparison import reduction_report
 from claimspark.models.scoring import predict, score, variants
-from claimspark.models.store import choose_model, load_model, load_models, save_model
+from claimspark.models.store import (
+    choose_model,
+    current_folder,
+    load_model,
+    load_models,
+    publish_model,
+    save_model,
+    withdraw_version,
+)
+from claimspark.models.training_set import MAX_FIT_ROWS
+from claimspark.models.validation import Learner
+from claimspark.operators.evaluation import MIN_ACCURACY
 from claimspark.operators.rollout import staged_rollout_check
 from claimspark.operators.service_history import latency_summary
 from claimspark.schemas import FRAUD_CLAIMS, LABEL, REQUEST_LOG
@@ -17,6 +30,10 @@ from claimspark.sources.datasets import use_all_cores
 from claimspark.sources.files import REPORT_DECIMALS, read_files, read_parquet, write_json
 from claimspark.sources.tables import load_table
 from claimspark.sources.workspace import snapshot
+from claimspark.streaming.io import Pace
+from claimspark.streaming.serving import serve_requests
+
+_log = logging.getLogger(__name__)
 
 
 def _claims(spark: SparkSession, source: str) -> DataFrame:
@@ -35,13 +52,56 @@ def score_claims(spark: SparkSession, model_location: str, source: str, table: s
     return load_table(score(_claims(spark, source), load_model(spark, model_location)), table)
 
 
+def _logged_stages(predictions: DataFrame, report: str) -> DataFrame:
+    stages = staged_rollout_check(predictions, "claim_id").drop("model")
+    return _publish_report(stages.sortWithinPartitions("traffic_pct"), report)
+
+
+def _was_rolled_back(stages: DataFrame) -> bool:
+    if failed := stages.where("status = 'ROLLBACK'").first():
+        _log.warning("Rolled back at an accuracy of %.4f on %d claims", failed.accuracy, failed.sample_size)
+    return failed is not None
+
+
 def roll_out(spark: SparkSession, model_location: str, source: str, report: str) -> DataFrame:
-    """Try a stored model on growing samples of labelled claims, and write the stage log as JSON."""
-    model = load_model(spark, model_location)
+    """Try a stored model on growing samples of labelled claims, and write the stage log as JSON.
+
+    In a versioned location, a rollback withdraws the version, so that the one before it is loaded from then on.
+    """
+    folder, version = current_folder(spark, model_location)
+    model = load_model(spark, folder)
     scored = predict(_claims(spark, source).where(F.isnotnull(LABEL)), model)
     predictions = snapshot(scored.select("claim_id", F.lit(model.name).alias("model"), LABEL, "prediction"))
-    stages = staged_rollout_check(predictions, "claim_id").drop("model")
-    return _publish_report(stages.sortWithinPartitions("traffic_pct"), report)
+    stages = _logged_stages(predictions, report)
+    if version is not None and _was_rolled_back(stages):
+        withdraw_version(spark, model_location, version)
+    return stages
+
+
+def train_and_serve(
+    spark: SparkSession,
+    source: str,
+    requests: str,
+    model_location: str,
+    output: str,
+    *,
+    min_accuracy: float = MIN_ACCURACY,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    learners: Sequence[Learner] = LEARNERS,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Train a champion, roll it out, release both its variants as a new version, and answer scoring requests.
+
+    A champion that is too inaccurate or is rolled back on its test claims is not released, and the version before it
+    keeps answering. The stage log goes to ``output/rollout`` and the answers to ``output/answers``, from where
+    ``serve_requests`` can resume without training again.
+    """
+    contest = Contest.hold(*read_split(spark, source), learners, min_accuracy, max_fit_rows)
+    if champion := contest.champion:
+        stages = _logged_stages(contest.predictions.where(F.col("model") == champion.name), f"{output}/rollout")
+        if not _was_rolled_back(stages):
+            publish_model(spark, variants(champion), model_location)
+    return serve_requests(spark, requests, model_location, f"{output}/answers", pace=pace)
 
 
 def reduce_models(

@@ -1,9 +1,13 @@
-"""Training runs. Claims with a null or NaN are left out, and test rows never influence a model."""
+"""Training runs. Claims with a null or NaN are left out, and test rows never influence a model.
+
+A model is fitted on at most ``max_fit_rows`` training claims, a repeatable stratified sample. Splits, codes, scales,
+scores and metrics always cover all claims.
+"""
 
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +20,7 @@ from claimspark.models.forest import Forest
 from claimspark.models.scoring import predict, predict_each
 from claimspark.models.store import Model, load_model, publish_model, save_model
 from claimspark.models.svm import KernelSvm
-from claimspark.models.training_set import TrainingSet
+from claimspark.models.training_set import MAX_FIT_ROWS, TrainingSet
 from claimspark.models.validation import Learner, cross_validate_f1, fit_all
 from claimspark.operators import evaluation
 from claimspark.operators.roc import roc_auc
@@ -32,19 +36,47 @@ REPORTED_METRICS = (*evaluation.METRICS, "roc_auc", "cv_f1_mean", "cv_f1_std")
 _log = logging.getLogger(__name__)
 
 
-def train_and_score(claims: DataFrame, learner: Learner, folder: str) -> DataFrame:
+def train_and_score(claims: DataFrame, learner: Learner, folder: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Fit one learner on a stratified four fifths, save it, and score all claims with the saved model."""
     split = split_train_test(claims.dropna())
-    model = learner.fit(TrainingSet.prepare(split.where("split = 'train'")))
+    model = learner.fit(TrainingSet.prepare(split.where("split = 'train'"), max_fit_rows=max_fit_rows))
     scored = predict(use_all_cores(split), save_model(claims.sparkSession, model, folder))
     return scored.select("claim_id", LABEL, "split", "prediction", "fraud_probability")
 
 
+def read_split(spark: SparkSession, source: str, multiline: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The complete claims of a training set, as a stratified four fifths to train on and a fifth to test on."""
+    complete = snapshot(read_files(spark, source, FRAUD_CLAIMS, multiline=multiline).dropna())
+    split = snapshot(split_train_test(complete))
+    return split.where("split = 'train'"), split.where("split = 'test'")
+
+
+@dataclass(frozen=True)
+class Contest:
+    """Every candidate's ``predictions`` for the test claims, and the ``champion`` if one is accurate enough."""
+
+    predictions: DataFrame
+    champion: Model | None
+
+    @classmethod
+    def hold(
+        cls, train: DataFrame, test: DataFrame, learners: Sequence[Learner], min_accuracy: float, max_fit_rows: int
+    ) -> "Contest":
+        """Fit all learners. The best test F1 wins, the first learner among equals, and no runner-up is tried."""
+        models = fit_all(train, learners, max_fit_rows)
+        outcomes = ("claim_id", "model", LABEL, "prediction", "fraud_probability")
+        predictions = snapshot(predict_each(test, models, "model").select(*outcomes))
+        best = evaluation.select_champion(predictions, list(models), min_accuracy).first()
+        if not best.accepted:
+            _log.warning("No champion: %s has the best F1 but an accuracy of only %.4f", best.model, best.accuracy)
+        return cls(predictions, models[best.model] if best.accepted else None)
+
+
 def _publish_champion(model: Model, test: DataFrame, location: str) -> None:
     spark = test.sparkSession
     version = publish_model(spark, model, location)
-    fitted, reloaded = (copy.predict(copy.space.inputs)[0] for copy in (model, load_model(spark, location)))
-    if not test.where(~fitted.eqNullSafe(reloaded)).isEmpty():
+    fitted = predict(test, model).withColumnRenamed("fraud_probability", "fitted")
+    if predict(fitted, load_model(spark, location)).where("NOT fitted <=> fraud_probability").count():
         raise RuntimeError(f"Version {version} at {location} does not score like the model that was saved")
     _log.info("The champion is %s, saved as version %d", model.name, version)
 
@@ -72,30 +104,27 @@ def train_and_select(
     *,
     min_accuracy: float = evaluation.MIN_ACCURACY,
     folds: int = FOLDS,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    multiline: bool = False,
     learners: Sequence[Learner] = LEARNERS,
 ) -> DataFrame:
     """Fit and cross-validate the learners on a training set, and keep the one with the best test F1.
 
     The champion becomes the next version under ``output/models``, unless its accuracy is too low. The folders
-    ``metrics``, ``parameters``, ``confusion`` and ``class_report`` get JSON on all models. Returns one row
-    per model.
+    ``metrics``, ``parameters``, ``confusion`` and ``class_report`` get JSON on all models. Each fit sees at most
+    ``max_fit_rows`` claims. Pass ``multiline`` if CSV values may hold line breaks. Returns one row per model.
     """
-    complete = snapshot(read_files(spark, source, FRAUD_CLAIMS).dropna())
-    split = snapshot(split_train_test(complete))
-    train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    models, fold_results = run_concurrently(
-        spark, lambda: fit_all(train, learners), lambda: cross_validate_f1(train, learners, folds)
+    train, test = read_split(spark, source, multiline)
+    contest, fold_results = run_concurrently(
+        spark,
+        lambda: Contest.hold(train, test, learners, min_accuracy, max_fit_rows),
+        lambda: cross_validate_f1(train, learners, folds, max_fit_rows),
     )
-    outcomes = ("model", LABEL, "prediction", "fraud_probability")
-    predictions = snapshot(predict_each(test, models, "model").select(*outcomes))
-
-    best = evaluation.select_champion(predictions, list(models), min_accuracy).first()
-    if best.accepted:
-        _publish_champion(models[best.model], test, f"{output}/models")
-    else:
-        _log.warning("No champion: %s has the best F1 but an accuracy of only %.4f", best.model, best.accuracy)
+    predictions, champion = contest.predictions, contest.champion
+    if champion:
+        _publish_champion(champion, test, f"{output}/models")
 
-    board = snapshot(_leaderboard(predictions, fold_results, train.count(), best.model if best.accepted else None))
+    board = snapshot(_leaderboard(predictions, fold_results, train.count(), champion.name if champion else None))
     settings = [{"model": learner.name, "parameters": json.dumps(asdict(learner))} for learner in learners]
     reports = {
         "metrics": board.select("model", *REPORTED_METRICS),

@@ -1,19 +1,8 @@
-"""Gradient-boosted trees under log loss.
-
-MLlib runs one job per level of each tree: 1,200 jobs for the usual settings. A large training set outweighs
-that, and goes to MLlib. For a smaller one the jobs' fixed cost would be nearly all of the time, so it is
-boosted in a few passes by ``shard_boosting``.
-"""
+"""Gradient-boosted trees under log loss, grown many to a pass by ``shard_boosting``."""
 
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from claimspark.functions.draws import DEFAULT_SEED
-from claimspark.models.mllib_trees import node_table, saved_nodes
 from claimspark.models.shard_boosting import boost_on_shards
 from claimspark.models.training_set import TrainingSet
 from claimspark.models.trees import BOOSTED, TreeModel
@@ -22,35 +11,16 @@ from claimspark.operators.labels import FRAUD_WEIGHT, positive_weight
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the boosted trees. Training sets of ``mllib_from_rows`` and more are fitted by MLlib."""
+    """Settings of the boosted trees. Their only randomness is the seeded hash that deals the rows into shards."""
 
     name: ClassVar[str] = BOOSTED
     trees: int = 200
     max_depth: int = 6
     learning_rate: float = 0.1
     fraud_weight: float = FRAUD_WEIGHT
-    seed: int = DEFAULT_SEED
-    mllib_from_rows: int = 2_000_000
 
     def fit(self, train: TrainingSet) -> TreeModel:
         """Fit each tree to what the trees before it got wrong."""
-        if train.size >= self.mllib_from_rows:
-            nodes = self._fit_with_mllib(train)
-        else:
-            rows = train.rows.withColumn("weight", positive_weight(self.fraud_weight))
-            nodes = boost_on_shards(rows, train.shards, self.trees, self.max_depth, self.learning_rate)
+        rows = train.rows.withColumn("weight", positive_weight(self.fraud_weight))
+        nodes = boost_on_shards(rows, train.shards, self.trees, self.max_depth, self.learning_rate)
         return TreeModel(self.name, train.space, nodes)
-
-    def _fit_with_mllib(self, train: TrainingSet) -> DataFrame:
-        learner = GBTClassifier(
-            maxIter=self.trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            weightCol="weight",
-            seed=self.seed,
-        )
-        fitted = learner.fit(train.for_mllib(positive_weight(self.fraud_weight)))
-        # MLlib's margin is half the log odds.
-        log_odds = 2 * F.get(F.lit(fitted.treeWeights), "tree_no") * F.col("prediction")
-        saved = saved_nodes(train.rows.sparkSession, fitted)
-        return node_table(saved, self.name, leaf_value=log_odds, cover=F.col("impurityStats")[0])

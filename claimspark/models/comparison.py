@@ -27,8 +27,8 @@ def _size(model: Model) -> dict[str, int]:
 def reduction_report(claims: DataFrame, full: Model, reduced: Model) -> DataFrame:
     """One row with the size of both variants and their accuracy on the labelled, scorable claims."""
     both = {FULL: full, REDUCED: reduced}
-    predictions = [model.predict(model.space.inputs)[1].alias(kind) for kind, model in both.items()]
-    outcomes = claims.where(F.isnotnull(LABEL)).select(LABEL, *predictions)
+    labelled = reduced.space.with_inputs(full.space.with_inputs(claims.where(F.isnotnull(LABEL)), FULL), REDUCED)
+    outcomes = labelled.select(LABEL, *(model.predict(F.col(kind))[1].alias(kind) for kind, model in both.items()))
     sizes = [
         F.lit(_size(model)[unit]).cast("long").alias(f"{unit}_{kind}")
         for unit in ("trees", "nodes")

@@ -1,31 +1,33 @@
 """The encoder and scaler that turn a claim into a model's inputs. Every model carries its own."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.operators.encoding import CODE_SUFFIX
+from claimspark.operators.encoding import CODE_SUFFIX, category_codes
 from claimspark.operators.fetching import fetch_if_small
-from claimspark.schemas import FEATURES, MODEL_FEATURES
+from claimspark.operators.joins import lookup_join
+from claimspark.schemas import FEATURES, MODEL_CODES, MODEL_FEATURES
 from claimspark.sources.datasets import from_records
+from claimspark.sources.workspace import measured_snapshot
 
-# Code lists are part of a model and of every plan that uses it. ``label_encode`` has no such limit.
-MAX_CATEGORIES = 10_000
 MAX_FEATURES = 1_000
 
-_log = logging.getLogger(__name__)
+# A few categories are listed in the plan itself. Any more get the same codes from a table.
+_LISTED_CATEGORIES = 256
+_LISTED_CATEGORY_BYTES = 2**14
 
 
 @dataclass(frozen=True)
 class Feature:
-    """One model input: a column's value, or its position among ``categories``, and how it is scaled.
+    """One model input: a column's value, or its position among the sorted categories, and how it is scaled.
 
-    With ``spare_code``, unlisted categories share the code after the last; otherwise they cannot be scored.
+    The ``categories`` are listed here, or else ``tabled_categories`` of them stand in the space's code table. With
+    ``spare_code``, unknown categories share the code after the last; otherwise they cannot be scored.
     """
 
     feature: str
@@ -34,33 +36,49 @@ class Feature:
     center: float = 0.0
     spread: float = 1.0
     spare_code: bool = False
+    tabled_categories: int = 0
+
+    @property
+    def code_column(self) -> str:
+        """The working column that holds the code from the table."""
+        return f"_code_of_{self.feature}"
 
     @cached_property
     def value(self) -> Column:
         """The unscaled input."""
+        source = F.col(self.source_column)
+        if self.tabled_categories:
+            unknown = self.tabled_categories if self.spare_code else None
+            return F.when(source.isNotNull(), F.coalesce(self.code_column, F.lit(unknown))).cast("double")
         if not (self.categories or self.spare_code):
-            return F.col(self.source_column).cast("double")
-        place = F.array_position(F.lit(list(self.categories)).cast("array<string>"), F.col(self.source_column))
-        unlisted = len(self.categories) if self.spare_code else None
-        return F.when(place == 0, unlisted).otherwise(place - 1.0)
-
-
-def _category_lists(claims: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Each column's sorted values. If there are too many, the rarest are left to the spare code."""
-    if not columns:
-        return {}
-    counts = claims.unpivot([], columns, "column", "value").groupBy("column", "value").count()
-    commonest = counts.orderBy(F.desc("count"), "column", "value").limit(MAX_CATEGORIES).collect()
-    if len(commonest) == MAX_CATEGORIES:
-        _log.warning("Only the %d commonest categories of %s get a code of their own", MAX_CATEGORIES, columns)
-    return {column: sorted(row.value for row in commonest if row.column == column) for column in columns}
+            return source.cast("double")
+        place = F.array_position(F.lit(list(self.categories)).cast("array<string>"), source)
+        return F.when(place == 0, len(self.categories) if self.spare_code else None).otherwise(place - 1.0)
+
+
+def _learn_codes(claims: DataFrame, sources: dict[str, str]) -> tuple[dict[str, dict], DataFrame | None]:
+    """For each coded feature, the fields that say where its categories are; and the code table if one is needed."""
+    if not sources:
+        return {}, None
+    values = claims.unpivot([], list(sources.values()), "column", "value").distinct()
+    short = F.when(F.octet_length("value") <= _LISTED_CATEGORY_BYTES, F.col("value"))
+    few = fetch_if_small(values.withColumn("value", short), _LISTED_CATEGORIES)
+    if few is not None and not few["value"].null_count:
+        rows = few.sort_by("value").to_pylist()
+        lists = {name: [row["value"] for row in rows if row["column"] == source] for name, source in sources.items()}
+        return {name: {"categories": listed} for name, listed in lists.items()}, None
+    tables = [category_codes(claims, source).select(F.lit(name), "*") for name, source in sources.items()]
+    counts = {name: F.count_if(F.col("feature") == name) for name in sources}
+    codes, sizes = measured_snapshot(reduce(DataFrame.union, tables).toDF(*MODEL_CODES.names), **counts)
+    return {name: {"tabled_categories": size} for name, size in sizes.items()}, codes
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """A model's features in order."""
+    """A model's features in order, and the ``codes`` of those with too many categories to list."""
 
     features: Sequence[Feature]
+    codes: DataFrame | None = None
 
     @classmethod
     def fit(cls, claims: DataFrame, names: Sequence[str] = FEATURES) -> "FeatureSpace":
@@ -69,26 +87,25 @@ class FeatureSpace:
         A name ending in "_encoded" that is not yet a column stands for the codes of the column before that ending.
         """
         sources = {name: name if name in claims.columns else name.removesuffix(CODE_SUFFIX) for name in names}
-        lists = _category_lists(claims, [source for name, source in sources.items() if source != name])
-        coded = [
-            Feature(name, source, lists.get(source, ()), spare_code=source in lists) for name, source in sources.items()
-        ]
-        values = claims.select([feature.value for feature in coded]).toDF(*names)
+        known, codes = _learn_codes(claims, {name: source for name, source in sources.items() if source != name})
+        coded = [Feature(name, sources[name], spare_code=name in known, **known.get(name, {})) for name in names]
+        values = cls(coded, codes)._with_columns(claims, {f.feature: f.value for f in coded})
         moments = values.selectExpr([f"array(avg({name}), stddev_pop({name}), min({name}))" for name in names]).first()
         # A constant feature is centered on its value, not its computed mean, so that it scales to exactly 0.
         scaled = [
             replace(feature, center=mean, spread=deviation) if deviation else replace(feature, center=least or 0.0)
             for feature, (mean, deviation, least) in zip(coded, moments)
         ]
-        return cls(scaled)
+        return cls(scaled, codes)
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "FeatureSpace":
+    def from_table(cls, table: DataFrame, codes: DataFrame | None = None) -> "FeatureSpace":
         """Read the rows that ``to_table`` gives."""
         rows = fetch_if_small(table, MAX_FEATURES)
         if rows is None:
             raise ValueError(f"A model may have at most {MAX_FEATURES} features")
-        return cls([Feature(**row) for row in rows.sort_by("feature_no").drop_columns("feature_no").to_pylist()])
+        in_order = rows.sort_by("feature_no").drop_columns("feature_no")
+        return cls([Feature(**row) for row in in_order.to_pylist()], codes)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, for storage."""
@@ -99,10 +116,19 @@ class FeatureSpace:
     def names(self) -> list[str]:
         return [feature.feature for feature in self.features]
 
-    @cached_property
-    def inputs(self) -> Column:
-        """A claim's unscaled inputs as an array. It is scorable if none of them is null or NaN."""
-        return F.array([feature.value for feature in self.features])
+    def _with_columns(self, claims: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        """Add columns that are made of the features' values."""
+        tabled = [feature for feature in self.features if feature.tabled_categories]
+        for feature in tabled:
+            own = self.codes.where(F.col("feature") == feature.feature).drop("feature")
+            own = own.toDF(feature.source_column, feature.code_column)
+            claims = lookup_join(claims, own, [feature.source_column], "left").select(*claims.columns, own.columns[1])
+        added = claims.withColumns(columns)
+        return added.drop(*(feature.code_column for feature in tabled)) if tabled else added
+
+    def with_inputs(self, claims: DataFrame, column: str = "inputs") -> DataFrame:
+        """Add each claim's unscaled inputs as an array. It is scorable if none of them is null or NaN."""
+        return self._with_columns(claims, {column: F.array([feature.value for feature in self.features])})
 
     @property
     def scaler(self) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +139,8 @@ class FeatureSpace:
     def scorable(self, claims: DataFrame) -> DataFrame:
         """The claims that can be scored, with their unscaled ``inputs`` added."""
         # array_contains is null, not false, for an array that holds a null, so this drops those too.
-        return claims.withColumn("inputs", self.inputs).where(~F.array_contains("inputs", float("nan")))
+        return self.with_inputs(claims).where(~F.array_contains("inputs", float("nan")))
 
     def standardize(self, claims: DataFrame) -> DataFrame:
         """Put each scaled input in a column of its feature's name."""
-        return claims.withColumns({f.feature: (f.value - f.center) / f.spread for f in self.features})
+        return self._with_columns(claims, {f.feature: (f.value - f.center) / f.spread for f in self.features})

@@ -1,25 +1,104 @@
-"""The random forest, fitted by MLlib on all training rows."""
+"""The random forest (Breiman, 2001).
+
+Its trees do not depend on each other, so they are dealt out to the executors and all grow in one stage. Dividing the
+rows instead would take a job and a shuffle for every level.
+"""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from claimspark.concurrency import map_concurrently
 from claimspark.functions.draws import DEFAULT_SEED
-from claimspark.functions.numbers import ratio
-from claimspark.models.mllib_trees import node_table, saved_nodes
-from claimspark.models.training_set import LARGE_ROWS, MIN_SHARDS, ROWS_PER_SHARD, TrainingSet
+from claimspark.models.training_set import TrainingSet
 from claimspark.models.trees import TreeModel
-from claimspark.operators.labels import balanced_weight
+from claimspark.operators.labels import balancing_weights
+from claimspark.schemas import MODEL_NODES
+from claimspark.sources.workspace import snapshot
+
+_LEAF = -1
+
+
+class _Level:
+    """The nodes at one depth of a growing tree, and the ``node`` at which each of its ``rows`` stands."""
+
+    def __init__(self, inputs: np.ndarray, ranks: np.ndarray, labels: np.ndarray, weights: np.ndarray):
+        self.inputs, self.ranks, self.weights = inputs, ranks, (weights, weights * labels)
+        self.rows = np.flatnonzero(weights)
+        self._enter(np.zeros(len(self.rows), np.intp), 1)
+
+    def _enter(self, node: np.ndarray, nodes: int) -> None:
+        self.node, self.nodes, self.sizes = node, nodes, np.bincount(node, minlength=nodes)
+        self.cover, self.fraud = (np.bincount(node, weights[self.rows], nodes) for weights in self.weights)
+
+    def best_splits(self, divisible: np.ndarray, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each divisible node, the feature among those ``tried`` and the threshold of least Gini impurity."""
+        rows, node = (values[divisible[self.node]] for values in (self.rows, self.node))
+        tries, span = tried.shape[1], len(self.ranks)
+        # One sort lines up the rows of every node along each of its features.
+        keys = ((node[:, None] * tries + np.arange(tries)) * span + self.ranks[rows[:, None], tried[node]]).ravel()
+        order = keys.argsort()
+        keys, rows = keys[order], rows[order // tries]
+        trials = keys // span
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]) & (trials[1:] == trials[:-1]))
+        trial = trials[cuts]
+        owner = trial // tries
 
-# MLlib ships all growing trees to every task for each level, from a single thread. Until there are enough
-# rows to outweigh that, it is faster to use few shards and grow the forest as several groves at once.
-_GROVE_TREES = 50
-_SPLIT_STATISTICS_MB = 512
+        def left_of_cuts(weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+            per_trial = np.repeat(totals * divisible, tries)
+            return weights[rows].cumsum()[cuts] - (per_trial.cumsum() - per_trial)[trial]
+
+        cover, fraud = map(left_of_cuts, self.weights, (self.cover, self.fraud))
+        purity = fraud**2 / cover + (self.fraud[owner] - fraud) ** 2 / (self.cover[owner] - cover)
+        purest = np.zeros(self.nodes)
+        np.maximum.at(purest, owner, purity)
+        leaders = np.flatnonzero(purity == purest[owner])
+        divided, first = np.unique(owner[leaders], return_index=True)
+        best = leaders[first]
+
+        feature, threshold = np.full(self.nodes, _LEAF), np.zeros(self.nodes)
+        feature[divided] = tried.ravel()[trial[best]]
+        below, above = (self.inputs[rows[cuts[best] + step], feature[divided]] for step in (0, 1))
+        threshold[divided] = np.minimum((below + above) / 2, np.nextafter(above, below))
+        return feature, threshold
+
+    def descend(self, feature: np.ndarray, threshold: np.ndarray) -> None:
+        """Move on to the children of the nodes that were split."""
+        is_split = feature != _LEAF
+        self.rows, node = (values[is_split[self.node]] for values in (self.rows, self.node))
+        goes_right = self.inputs[self.rows, feature[node]] > threshold[node]
+        self._enter(2 * (is_split.cumsum() - 1)[node] + goes_right, 2 * is_split.sum())
+
+
+def _grow_levels(level: _Level, rng: np.random.Generator, next_id: int, max_depth: int, min_rows: int) -> Iterator[dict]:
+    """Grow one tree from its root, and give each level's part of the node table."""
+    features = level.inputs.shape[1]
+    for depth in range(max_depth + 1):
+        share = level.fraud / level.cover
+        impurity = 2 * share * (1 - share)
+        divisible = (impurity > 0) & (level.sizes >= min_rows) & (depth < max_depth)
+        tried = rng.random((level.nodes, features)).argsort(axis=1)[:, : math.isqrt(features)]
+        feature, threshold = level.best_splits(divisible, tried)
+        ids, is_split = next_id + np.arange(level.nodes), feature != _LEAF
+        next_id += level.nodes
+        left = next_id + 2 * (is_split.cumsum() - 1)
+        yield {
+            "node_id": ids,
+            "node_depth": np.full(level.nodes, depth),
+            "feature_no": feature,
+            "threshold": threshold,
+            "left_id": np.where(is_split, left, _LEAF),
+            "right_id": np.where(is_split, left + 1, _LEAF),
+            "leaf_value": share,
+            "cover": level.cover,
+            "impurity": impurity,
+        }
+        if not is_split.any():
+            return
+        level.descend(feature, threshold)
 
 
 @dataclass(frozen=True)
@@ -34,29 +113,24 @@ class Forest:
     seed: int = DEFAULT_SEED
 
     def fit(self, train: TrainingSet) -> TreeModel:
-        """Grow each tree on a bootstrap sample, trying a random few features at each split."""
-        spark = train.rows.sparkSession
-        train = train.in_shards(max(MIN_SHARDS, math.ceil(train.size / ROWS_PER_SHARD)))
-        rows = train.for_mllib(balanced_weight(train.class_sizes) if self.balanced else F.lit(1.0))
-        per_grove = self.trees if train.size >= LARGE_ROWS else _GROVE_TREES
-
-        def grow(first_tree: int) -> DataFrame:
-            grove = RandomForestClassifier(
-                numTrees=min(per_grove, self.trees - first_tree),
-                maxDepth=self.max_depth,
-                # MLlib bounds the children instead; two of this size cannot come from a smaller node.
-                minInstancesPerNode=(self.min_rows_to_split + 1) // 2,
-                featureSubsetStrategy="sqrt",
-                weightCol="weight",
-                # MLlib seeds each partition with the seed plus its number, so groves keep their distance.
-                seed=self.seed + first_tree * train.shards,
-                cacheNodeIds=True,
-                checkpointInterval=-1,
-                maxMemoryInMB=_SPLIT_STATISTICS_MB,
-            )
-            return saved_nodes(spark, grove.fit(rows), first_tree)
-
-        saved = reduce(DataFrame.union, map_concurrently(spark, grow, range(0, self.trees, per_grove)))
-        legit, fraud = F.col("impurityStats")[0], F.col("impurityStats")[1]
-        nodes = node_table(saved, self.name, leaf_value=ratio(fraud, legit + fraud), cover=legit + fraud)
-        return TreeModel(self.name, train.space, nodes)
+        """Grow each tree on a bootstrap sample, trying every threshold of a random few features at each split."""
+        spark, shared = train.rows.sparkSession, train.shared
+        class_weights = np.array(balancing_weights(train.class_sizes) if self.balanced else [1.0, 1.0])
+        name, seed, limits = self.name, self.seed, (self.max_depth, self.min_rows_to_split)
+        schema = to_arrow_schema(MODEL_NODES)
+
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            inputs, labels = shared.value
+            ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in inputs.T])
+            for tree_no in (number for batch in batches for number in batch["id"].to_pylist()):
+                rng = np.random.default_rng([seed, tree_no])
+                draws = np.bincount(rng.integers(len(labels), size=len(labels)), minlength=len(labels))
+                root = _Level(inputs, ranks, labels, draws * class_weights[labels])
+                levels = list(_grow_levels(root, rng, tree_no << 32, *limits))
+                columns = {column: np.concatenate([level[column] for level in levels]) for column in levels[0]}
+                nodes = len(columns["node_id"])
+                columns |= {"model": pa.repeat(name, nodes), "tree_no": np.full(nodes, tree_no)}
+                yield pa.record_batch(columns).select(schema.names).cast(schema)
+
+        numbers = spark.range(self.trees, numPartitions=min(self.trees, spark.sparkContext.defaultParallelism))
+        return TreeModel(self.name, train.space, snapshot(numbers.mapInArrow(grow, MODEL_NODES)))

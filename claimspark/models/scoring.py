@@ -1,11 +1,12 @@
-"""Applying models to claims. Scoring works row by row, without a shuffle, also on streams."""
+"""Applying models to claims. Scoring works row by row, also on streams. Only a huge code table is shuffled."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.models.store import Model
+from claimspark.models.store import Model, ModelNotFound, current_folder, load_model
 from claimspark.operators.score_requests import align_features
 
 # What the service calls a model's full and reduced variant.
@@ -20,20 +21,37 @@ def variants(model: Model) -> dict[str, Model]:
     return {FULL: model, REDUCED: model.reduced()}
 
 
+def load_variants(spark: SparkSession, location: str) -> tuple[dict[str, Model], int | None]:
+    """Those variants of a location's current version that can be loaded, and the version's number if it has one.
+
+    Each saved variant is loaded on its own, so either may be missing. A model saved without variants gives both.
+    """
+    folder, version = current_folder(spark, location)
+    with suppress(ModelNotFound):
+        return variants(load_model(spark, folder)), version
+    loaded = {}
+    for model_type in (FULL, REDUCED):
+        with suppress(ModelNotFound):
+            loaded[model_type] = load_model(spark, f"{folder}/{model_type}")
+    return loaded, version
+
+
 def predict(claims: DataFrame, model: Model) -> DataFrame:
     """Add ``prediction`` and the unrounded ``fraud_probability``; both are null on unscorable claims."""
-    probability, prediction = model.predict(model.space.inputs)
-    return claims.withColumns({"prediction": prediction, "fraud_probability": probability})
+    probability, prediction = model.predict(F.col("_inputs"))
+    outcome = {"prediction": prediction, "fraud_probability": probability}
+    return model.space.with_inputs(claims, "_inputs").withColumns(outcome).drop("_inputs")
 
 
 def predict_each(claims: DataFrame, models: Mapping[str, Model], column: str) -> DataFrame:
     """``predict`` with several models in one pass: a row per claim and model, whose key is in ``column``."""
-    answers = []
-    for key, model in models.items():
-        probability, prediction = model.predict(model.space.inputs)
+    rows, answers = claims, []
+    for number, (key, model) in enumerate(models.items()):
+        rows = model.space.with_inputs(rows, f"_inputs_{number}")
+        probability, prediction = model.predict(F.col(f"_inputs_{number}"))
         named = (F.lit(key).alias(column), prediction.alias("prediction"), probability.alias("fraud_probability"))
         answers.append(F.struct(*named))
-    return claims.withColumn("_answers", F.array(answers)).select(*claims.columns, F.inline_outer("_answers"))
+    return rows.withColumn("_answers", F.array(answers)).select(*claims.columns, F.inline_outer("_answers"))
 
 
 def verdict(prediction: Column) -> Column:
@@ -58,7 +76,7 @@ def _answers(rows: DataFrame, inputs: Column, model: Model, model_type: str, key
 
 def score(claims: DataFrame, model: Model, model_type: str = FULL, key: str = "claim_id") -> DataFrame:
     """The service's answer for every claim, with null fields where a claim cannot be scored."""
-    return _answers(claims, model.space.inputs, model, model_type, key)
+    return _answers(model.space.with_inputs(claims), F.col("inputs"), model, model_type, key)
 
 
 def score_features(rows: DataFrame, model: Model, model_type: str = FULL, key: str = "request_id") -> DataFrame:

@@ -111,7 +111,7 @@ def shap_summary(contributions: DataFrame, ties_by: str = "feature_no") -> DataF
 
 def flagged_claims(claims: DataFrame, model: TreeModel) -> DataFrame:
     """The claims that the model takes for fraud, with their ``inputs`` and ``fraud_probability``."""
-    scored = predict(claims, model).withColumn("inputs", model.space.inputs)
+    scored = model.space.with_inputs(predict(claims, model))
     return where_computed(scored, F.col("prediction") == 1)
 
 

@@ -1,24 +1,33 @@
 """Saving and loading models, always together with their encoder and scaler.
 
-A model folder is a data folder with the table ``model_features`` and either ``model_nodes`` or
-``model_kernel``. A versioned location holds model folders named ``version=1``, ``version=2`` and so on.
+A model folder is a data folder with the table ``model_features``, either ``model_nodes`` or ``model_kernel``, and
+``model_codes`` if there are many categories. A versioned location holds folders named ``version=1``, ``version=2`` and
+so on. Each is a model folder, or a release with one model folder per variant.
 """
 
 import re
+from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspark.concurrency import map_concurrently
 from claimspark.models.features import FeatureSpace
 from claimspark.models.svm import KernelModel
 from claimspark.models.trees import TreeModel
+from claimspark.operators.fetching import fetch_if_small
 from claimspark.schemas import MODEL_KERNEL, TABLES
 from claimspark.sources.datasets import from_records, read_table, table_path
-from claimspark.sources.files import empty_frame, exists, list_folder, write_parquet
+from claimspark.sources.files import empty_frame, exists, list_folder, touch, write_parquet
 
 Model = TreeModel | KernelModel
 
+MAX_MODELS = 100
+
+# Marker files in a version's folder.
+_PUBLISHED, _WITHDRAWN = "_PUBLISHED", "_WITHDRAWN"
+
 
 class ModelNotFound(LookupError):
     """A location does not hold the model that was asked for."""
@@ -26,6 +35,8 @@ class ModelNotFound(LookupError):
 
 def save_space(spark: SparkSession, space: FeatureSpace, folder: str) -> None:
     """Write an encoder and scaler."""
+    if space.codes is not None:
+        write_parquet(space.codes, table_path(folder, "model_codes"))
     write_parquet(space.to_table(spark), table_path(folder, "model_features"))
 
 
@@ -56,35 +67,58 @@ def _started_versions(spark: SparkSession, location: str) -> list[int]:
 
 
 def list_versions(spark: SparkSession, location: str) -> list[int]:
-    """The versions that were saved to the end, oldest first."""
+    """The versions that were saved to the end and have not been withdrawn, oldest first."""
     return [
         version
         for version in _started_versions(spark, location)
-        if exists(spark, f"{table_path(_version_folder(location, version), 'model_features')}/_SUCCESS")
+        if {_PUBLISHED, _WITHDRAWN}.intersection(list_folder(spark, _version_folder(location, version))) == {_PUBLISHED}
     ]
 
 
-def publish_model(spark: SparkSession, model: Model, location: str) -> int:
-    """Save a model as the next version of ``location`` and return its number."""
+def current_folder(spark: SparkSession, location: str) -> tuple[str, int | None]:
+    """The folder and number of the newest of ``list_versions``. Without any, the location itself and None."""
+    version = max(list_versions(spark, location), default=None)
+    return location if version is None else _version_folder(location, version), version
+
+
+def publish_model(spark: SparkSession, model: Model | Mapping[str, Model], location: str) -> int:
+    """Save a model, or its variants by name, as the next version of ``location`` and return its number."""
     version = max(_started_versions(spark, location), default=0) + 1
-    save_model(spark, model, _version_folder(location, version))
+    folder = _version_folder(location, version)
+    if isinstance(model, Mapping):
+        map_concurrently(spark, lambda name: save_model(spark, model[name], f"{folder}/{name}"), model)
+    else:
+        save_model(spark, model, folder)
+    touch(spark, f"{folder}/{_PUBLISHED}")
     return version
 
 
+def withdraw_version(spark: SparkSession, location: str, version: int) -> None:
+    """Keep a version from being loaded again, so that the one before it takes over. Its files stay."""
+    touch(spark, f"{_version_folder(location, version)}/{_WITHDRAWN}")
+
+
+def _one_row_per_model(rows: DataFrame) -> list[tuple]:
+    fetched = fetch_if_small(rows, MAX_MODELS)
+    if fetched is None:
+        raise ValueError(f"A model folder may hold at most {MAX_MODELS} models")
+    return [tuple(row.values()) for row in fetched.to_pylist()]
+
+
 def load_models(spark: SparkSession, location: str) -> dict[str, Model]:
-    """The models of a model folder, or of a versioned location's newest version, by name."""
-    versions = list_versions(spark, location)
-    folder = _version_folder(location, versions[-1]) if versions else location
-    if not exists(spark, table_path(folder, "model_features")):
+    """The models of a model folder, or of a versioned location's current version, by name."""
+    folder, _ = current_folder(spark, location)
+    stored = (name.removesuffix(".parquet") for name in list_folder(spark, folder) if name.startswith("model_"))
+    tables = {name: read_table(spark, folder, name) for name in stored if name in TABLES}
+    if "model_features" not in tables:
         raise ModelNotFound(f"No model is stored at {location}")
-    space = FeatureSpace.from_table(read_table(spark, folder, "model_features"))
-    models = {}
-    if exists(spark, table_path(folder, "model_nodes")):
-        nodes = read_table(spark, folder, "model_nodes")
-        for (name,) in nodes.where("tree_no = 0 AND node_depth = 0").select("model").collect():
+    space, models = FeatureSpace.from_table(tables["model_features"], tables.get("model_codes")), {}
+    if "model_nodes" in tables:
+        nodes = tables["model_nodes"]
+        for (name,) in _one_row_per_model(nodes.where("tree_no = 0 AND node_depth = 0").select("model")):
             models[name] = TreeModel(name, space, nodes.where(F.col("model") == name))
-    if exists(spark, table_path(folder, "model_kernel")):
-        for name, landmarks, weights, *numbers in read_table(spark, folder, "model_kernel").collect():
+    if "model_kernel" in tables:
+        for name, landmarks, weights, *numbers in _one_row_per_model(tables["model_kernel"]):
             models[name] = KernelModel(name, space, np.array(landmarks), np.array(weights), *numbers)
     return models
 

@@ -1,15 +1,14 @@
 """A support vector classifier with a radial kernel.
 
-An exact kernel compares all pairs of rows. The Nystroem method (Williams and Seeger, 2001) compares each row
-with a fixed number of landmarks instead, which gives columns that MLlib's linear classifier can train on at
-any scale. A sigmoid fitted to the margins (Platt, 1999) turns them into probabilities.
+An exact kernel compares all pairs of rows. The Nystroem method (Williams and Seeger, 2001) compares each row with a
+fixed number of landmarks instead, which leaves a linear problem that an interior-point method solves to its optimum.
+A sigmoid fitted to held-out margins (Platt, 1999) turns them into probabilities.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,15 +16,14 @@ from claimspark.arrays import apply_to_complete, row_slices, to_arrays, to_matri
 from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.functions.numbers import sigmoid
 from claimspark.models.features import FeatureSpace
+from claimspark.models.margins import platt_curve, widest_margin
 from claimspark.models.training_set import TrainingSet
-from claimspark.operators.fetching import fetch_sample
-from claimspark.operators.labels import balanced_weight
+from claimspark.operators.labels import balancing_weights
 
 _WORKING_CELLS = 16_000
 # Directions in which the landmarks vary less than this, such as between copies, are only rounding noise.
 _MIN_EIGENVALUE = 1e-8
-# The solver stops once twenty steps together gain less than this share of the initial loss.
-_SOLVER_TOLERANCE = 1e-2
+_HOLD_OUT_ONE_IN = 5
 
 
 def _similarities(scaled: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -34,6 +32,13 @@ def _similarities(scaled: np.ndarray, landmarks: np.ndarray, gamma: float) -> np
     return np.exp(gamma * (2 * products - np.square(scaled).sum(axis=1)[:, None] - np.square(landmarks).sum(axis=1)))
 
 
+def _weighted_similarities(scaled: np.ndarray, landmarks: np.ndarray, gamma: float, weights: np.ndarray) -> np.ndarray:
+    weighted = np.empty((len(scaled), *weights.shape[1:]))
+    for run in row_slices(len(scaled), len(landmarks), _WORKING_CELLS):
+        weighted[run] = _similarities(scaled[run], landmarks, gamma) @ weights
+    return weighted
+
+
 @dataclass(frozen=True)
 class KernelModel:
     """A fitted classifier with its encoder and scaler. ``slope`` and ``offset`` map margins to log odds."""
@@ -47,9 +52,9 @@ class KernelModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def margin(self, inputs: Column, scaled: bool = False) -> Column:
+    def margin(self, inputs: Column) -> Column:
         """The signed distance from the boundary; fraud lies on the positive side."""
-        centers, spreads = (0.0, 1.0) if scaled else self.space.scaler
+        centers, spreads = self.space.scaler
         landmarks, weights, gamma = self.landmarks, self.weights, self.gamma
 
         def weigh(rows: np.ndarray) -> np.ndarray:
@@ -82,29 +87,32 @@ class KernelSvm:
     seed: int = DEFAULT_SEED
 
     def fit(self, train: TrainingSet) -> KernelModel:
-        """Fit with gamma = 1 / (features x variance of all scaled training values)."""
-        (variance,) = train.rows.select(F.explode("inputs")).agg(F.var_pop("col")).first()
-        gamma = 1 / (len(train.space.features) * (variance or 1))
-        landmarks = to_matrix(fetch_sample(train.rows.select("inputs"), self.landmarks, train.size, self.seed)[0])
+        """Fit with gamma = 1 / (features x variance of all scaled training values).
+
+        One task finds the boundary. Another finds it without a fifth of the rows, whose margins give the sigmoid.
+        """
+        shared, rng = train.shared, np.random.default_rng(self.seed)
+        inputs, labels = shared.value
+        gamma = 1 / (inputs.shape[1] * (float(inputs.var()) or 1))
+        landmarks = inputs[rng.permutation(train.size)[: self.landmarks]]
+        held_out = rng.permutation(train.size) < train.size // _HOLD_OUT_ONE_IN
         eigenvalues, directions = np.linalg.eigh(_similarities(landmarks, landmarks, gamma))
         kept = eigenvalues > _MIN_EIGENVALUE
         basis = directions[:, kept] / np.sqrt(eigenvalues[kept])
+        prices = self.penalty * np.array(balancing_weights(train.class_sizes))
+
+        def solve(hold_out: bool) -> np.ndarray:
+            scaled, classes = (values[~(held_out & hold_out)] for values in shared.value)
+            lifted = _weighted_similarities(scaled, landmarks, gamma, basis)
+            coefficients, intercept = widest_margin(lifted, classes, prices[classes])
+            return np.append(basis @ coefficients, intercept)
 
         @F.arrow_udf("array<double>")
-        def lift(rows: pa.Array) -> pa.Array:
-            return to_arrays(_similarities(to_matrix(rows), landmarks, gamma) @ basis)
-
-        learner = LinearSVC(
-            regParam=1 / (self.penalty * train.size), standardization=False, weightCol="weight", tol=_SOLVER_TOLERANCE
-        )
-        boundary = learner.fit(train.for_mllib(balanced_weight(train.class_sizes), lift("inputs")))
-        weights = basis @ boundary.coefficients.toArray()
-        return _calibrated(KernelModel(self.name, train.space, landmarks, weights, gamma, boundary.intercept), train)
-
-
-def _calibrated(model: KernelModel, train: TrainingSet) -> KernelModel:
-    margins = train.for_mllib(F.lit(1.0), F.array(model.margin(F.col("inputs"), scaled=True)))
-    curve = LogisticRegression(regParam=1 / train.size, tol=1e-3).fit(margins)
-    slope = float(curve.coefficients[0])
-    # With a single class or useless margins there is no rising curve to find.
-    return replace(model, slope=slope, offset=curve.intercept) if slope > 0 else model
+        def boundary(hold_out: pa.Array) -> pa.Array:
+            return to_arrays(np.array([solve(flag) for flag in hold_out.to_pylist()]))
+
+        tasks = train.rows.sparkSession.range(2, numPartitions=2).withColumn("boundary", boundary(F.col("id") == 1))
+        final, trial = to_matrix(tasks.toArrow().sort_by("id")["boundary"])
+        margins = _weighted_similarities(inputs[held_out], landmarks, gamma, trial[:-1]) + trial[-1]
+        curve = platt_curve(margins, labels[held_out])
+        return KernelModel(self.name, train.space, landmarks, final[:-1], gamma, float(final[-1]), *curve)

@@ -1,43 +1,34 @@
 """Labelled claims made ready for fitting."""
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimspark.arrays import to_matrix
 from claimspark.concurrency import run_concurrently
+from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.models.features import FeatureSpace
-from claimspark.operators.sampling import class_sizes
+from claimspark.operators.sampling import apportion, class_sizes, mark_quotas
 from claimspark.schemas import FEATURES, LABEL
 from claimspark.sources.workspace import checkpoint
 
-MIN_SHARDS = 2
-ROWS_PER_SHARD = 250_000
-# From this size, a single fit keeps many cores busy, and fits side by side would only compete for memory.
-LARGE_ROWS = 32 * ROWS_PER_SHARD
+MAX_FIT_ROWS = 100_000
+SHARDS = 4
 
-# Telling MLlib that there are two classes saves it a pass to find out.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-
-def _shard_count(rows: int) -> int:
-    """Small sets are still divided into two to eight shards, to keep several cores busy."""
-    return max(MIN_SHARDS, min(8, rows // 8_000), math.ceil(rows / ROWS_PER_SHARD))
-
-
-def _sharded(rows: DataFrame, shards: int) -> DataFrame:
-    return rows.repartition(shards, "key").sortWithinPartitions("key")
+# Another seed than the split's, so that the sample does not depend on how narrowly a row missed the test side.
+_SAMPLE_SEED = DEFAULT_SEED + 1
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of scaled ``inputs`` and a label, with the feature space that was learned from them alone.
+    """A bounded number of rows of scaled ``inputs`` and a label, with the feature space of all training claims.
 
-    The rows are checkpointed in random shards of bounded size, each sorted by key. Sampling inside a learner
-    therefore draws the same rows on any cluster and after any lost executor.
+    The rows are checkpointed in random shards, each sorted by key. Sampling inside a learner therefore draws the
+    same rows on any cluster and after any lost executor.
     """
 
     space: FeatureSpace
@@ -46,27 +37,36 @@ class TrainingSet:
     shards: int
 
     @classmethod
-    def prepare(cls, claims: DataFrame, features: Sequence[str] = FEATURES, key: str = "claim_id") -> "TrainingSet":
-        """Code and scale claims that hold no null or NaN."""
+    def prepare(
+        cls,
+        claims: DataFrame,
+        features: Sequence[str] = FEATURES,
+        key: str = "claim_id",
+        max_fit_rows: int = MAX_FIT_ROWS,
+        shards: int = SHARDS,
+    ) -> "TrainingSet":
+        """Code and scale claims that hold no null or NaN.
+
+        Codes and scales come from all of them. If there are more than ``max_fit_rows``, the learners get a
+        repeatable random sample of that many, in which each class keeps its share.
+        """
         sizes, space = run_concurrently(
             claims.sparkSession, lambda: class_sizes(claims), lambda: FeatureSpace.fit(claims, features)
         )
         if not sizes:
             raise ValueError("There are no complete labelled claims to train on")
-        shards = _shard_count(sum(sizes.values()))
+        if sum(sizes.values()) > max_fit_rows:
+            sizes = {label: rows for label, rows in apportion(max_fit_rows, sizes).items() if rows}
+            claims = mark_quotas(claims, key, LABEL, sizes, _SAMPLE_SEED).where("sampled")
         rows = space.standardize(claims).select(F.col(key).alias("key"), F.array(space.names).alias("inputs"), LABEL)
-        return cls(space, checkpoint(_sharded(rows, shards)), sizes, shards)
-
-    def in_shards(self, shards: int) -> "TrainingSet":
-        """The same rows in another number of shards."""
-        return self if shards == self.shards else replace(self, rows=_sharded(self.rows, shards), shards=shards)
+        return cls(space, checkpoint(rows.repartition(shards, "key").sortWithinPartitions("key")), sizes, shards)
 
     @property
     def size(self) -> int:
         return sum(self.class_sizes.values())
 
-    def for_mllib(self, weight: Column, inputs: Column | None = None) -> DataFrame:
-        """The columns features, label and weight. ``inputs`` may stand in for the scaled inputs."""
-        features = array_to_vector(F.col("inputs") if inputs is None else inputs)
-        label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
-        return self.rows.select(features.alias("features"), label, weight.alias("weight"))
+    @cached_property
+    def shared(self) -> Broadcast:
+        """The matrix of inputs and the labels on every executor, for learners whose tasks each need all rows."""
+        rows = self.rows.toArrow().sort_by("key")
+        return self.rows.sparkSession.sparkContext.broadcast((to_matrix(rows["inputs"]), rows[LABEL].to_numpy()))

@@ -13,7 +13,7 @@ from claimspark.models.forest import Forest
 from claimspark.models.scoring import predict_each
 from claimspark.models.store import Model
 from claimspark.models.svm import KernelSvm
-from claimspark.models.training_set import LARGE_ROWS, TrainingSet
+from claimspark.models.training_set import MAX_FIT_ROWS, TrainingSet
 from claimspark.operators.evaluation import count_outcomes
 from claimspark.operators.sampling import FOLDS, assign_folds
 from claimspark.sources.workspace import snapshot
@@ -21,15 +21,16 @@ from claimspark.sources.workspace import snapshot
 Learner = Forest | Boosting | KernelSvm
 
 
-def fit_all(claims: DataFrame, learners: Sequence[Learner]) -> dict[str, Model]:
+def fit_all(claims: DataFrame, learners: Sequence[Learner], max_fit_rows: int = MAX_FIT_ROWS) -> dict[str, Model]:
     """Fit the learners on the same complete claims, and return the models by name."""
-    train = TrainingSet.prepare(claims)
-    is_large = train.size >= LARGE_ROWS
-    models = map_concurrently(claims.sparkSession, lambda learner: learner.fit(train), learners, one_by_one=is_large)
+    train = TrainingSet.prepare(claims, max_fit_rows=max_fit_rows)
+    models = map_concurrently(claims.sparkSession, lambda learner: learner.fit(train), learners)
     return {model.name: model for model in models}
 
 
-def cross_validate_f1(claims: DataFrame, learners: Sequence[Learner], folds: int = FOLDS) -> DataFrame:
+def cross_validate_f1(
+    claims: DataFrame, learners: Sequence[Learner], folds: int = FOLDS, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Per model and stratified fold: the confusion counts and F1, with F1's mean and deviation over folds.
 
     Each fold is predicted by models whose trees, codes and scales come from the other folds only.
@@ -37,11 +38,10 @@ def cross_validate_f1(claims: DataFrame, learners: Sequence[Learner], folds: int
     folded = snapshot(assign_folds(claims, folds=folds))
 
     def held_out(fold: int) -> DataFrame:
-        models = fit_all(folded.where(F.col("fold") != fold), learners)
+        models = fit_all(folded.where(F.col("fold") != fold), learners, max_fit_rows)
         return predict_each(folded.where(F.col("fold") == fold), models, "model")
 
-    parts = map_concurrently(claims.sparkSession, held_out, range(folds), one_by_one=folded.count() >= LARGE_ROWS)
-    predictions = reduce(DataFrame.union, parts)
+    predictions = reduce(DataFrame.union, map_concurrently(claims.sparkSession, held_out, range(folds)))
     cells = Confusion.counted()
     results = count_outcomes(predictions, ["model", "fold"]).select(
         "model", "fold", cells.total.alias("test_rows"), cells.positives.alias("frauds"), *cells.named(*CELLS, "f1")

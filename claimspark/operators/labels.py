@@ -33,10 +33,14 @@ def label_profile(df: DataFrame, by: Sequence[str] = (), key: str = "claim_id")
     )
 
 
+def balancing_weights(sizes: Mapping[int, int]) -> list[float]:
+    """The weights of a legit and a fraud row with which each class, of these ``sizes``, weighs half the total."""
+    return [sum(sizes.values()) / (2 * sizes.get(label, 1)) for label in (0, 1)]
+
+
 def balanced_weight(sizes: Mapping[int, int]) -> Column:
-    """The row weight with which each of the two classes, of these ``sizes``, weighs half the total."""
-    total = sum(sizes.values())
-    legit, fraud = (total / (2 * sizes.get(label, 1)) for label in (0, 1))
+    """Each row's weight among the ``balancing_weights``."""
+    legit, fraud = balancing_weights(sizes)
     return F.when(F.col(LABEL) == 1, fraud).otherwise(legit)
 
 

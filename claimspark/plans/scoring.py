@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.jobs import release
+from claimspark.jobs import governance, release
 from claimspark.models.comparison import cross_with_rule, size_curve
 from claimspark.models.scoring import REDUCED, score, score_features
 from claimspark.models.store import load_model, load_models
@@ -64,4 +64,11 @@ def deploy_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's answer to every scoring request, from the full or the reduced forest."""
-    return serve_requests(spark, table_path(data_dir, "score_requests"), data_dir, new_folder(spark, "answers"))
+    answers = serve_requests(spark, table_path(data_dir, "score_requests"), data_dir, new_folder(spark, "answers"))
+    return answers.drop("model", "model_version")
+
+
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each hour's scoring requests are from the training set, by feature and by fraud probability."""
+    requests, baseline = (table_path(data_dir, table) for table in ("score_requests", "fraud_claims"))
+    return governance.report_drift(spark, data_dir, baseline, requests, new_folder(spark, "drift"))

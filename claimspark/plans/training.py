@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimspark.jobs.release import train_and_serve
 from claimspark.jobs.training import train_and_score
 from claimspark.models.boosting import Boosting
 from claimspark.models.forest import Forest
 from claimspark.models.svm import KernelSvm
 from claimspark.models.validation import Learner, cross_validate_f1
-from claimspark.sources.datasets import read_table
+from claimspark.sources.datasets import read_table, table_path
 from claimspark.sources.workspace import new_folder
 
 
@@ -33,3 +34,9 @@ def train_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's confusion counts and F1 on each of five stratified folds."""
     return cross_validate_f1(read_table(spark, data_dir, "fraud_claims").dropna(), [Forest()]).drop("model")
+
+
+def champion_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every scoring request from a champion that was just trained, rolled out and released."""
+    claims, requests = (table_path(data_dir, table) for table in ("fraud_claims", "score_requests"))
+    return train_and_serve(spark, claims, requests, new_folder(spark, "releases"), new_folder(spark, "serving"))

@@ -118,7 +118,7 @@ SCORED_CLAIMS = _schema(
     fraud_probability=_DOUBLE,
 )
 
-# spare_code may be absent from a stored table, which reads as false.
+# The last two columns may be absent from a stored table, which reads as false and 0.
 MODEL_FEATURES = _schema(
     feature=_TEXT,
     feature_no=_INT,
@@ -127,8 +127,11 @@ MODEL_FEATURES = _schema(
     center=_DOUBLE,
     spread=_DOUBLE,
     spare_code=T.BooleanType(),
+    tabled_categories=_INT,
 )
 
+MODEL_CODES = _schema(feature=_TEXT, category=_TEXT, code=_INT)
+
 MODEL_NODES = _schema(
     node_id=_LONG,
     model=_TEXT,
@@ -194,6 +197,10 @@ MEMORY_ENTRIES = _schema(
     embedding=_EMBEDDING,
 )
 
+CHAT_MEMORY = _schema(
+    memory_id=_LONG, stored_at=_TIME, memory_text=_TEXT, embedding=_EMBEDDING, metadata=T.MapType(_TEXT, _TEXT)
+)
+
 EXCHANGES = _schema(message_id=_LONG, reply_id=_LONG, session_id=_LONG, memory_text=_TEXT)
 
 PROMPTS = _schema(message_id=_LONG, memory_ids=T.ArrayType(_LONG), prompt=_TEXT)
@@ -205,6 +212,7 @@ TABLES = {
     "fraud_claims": FRAUD_CLAIMS,
     "scored_claims": SCORED_CLAIMS,
     "model_features": MODEL_FEATURES,
+    "model_codes": MODEL_CODES,
     "model_nodes": MODEL_NODES,
     "model_kernel": MODEL_KERNEL,
     "score_requests": SCORE_REQUESTS,

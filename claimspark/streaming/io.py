@@ -16,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimspark.sources.files import is_file, read_parquet_or_empty, write_parquet
 from claimspark.sources.merging import MergedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State that is kept for ever belongs in RocksDB, off the heap. A batch then uploads only what it changed, and
 # does not look each key up a second time just to report the number of keys.
 _STATE_SETTINGS = {
@@ -29,10 +31,15 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: ``every`` so often, or once if None, and on at most ``files_per_batch`` new files."""
+    """How a stream runs: ``every`` so often, or once if None, and on at most ``files_per_batch`` new files.
+
+    Its state is divided into ``state_partitions`` for the life of its checkpoint, so choose them for the size that it
+    will reach. The default is the session's shuffle partitions if it has set them, and else its cores.
+    """
 
     every: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, pace: Pace) -> DataFrame:
@@ -48,17 +55,23 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, pace: Pace
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside get ``_STATE_SETTINGS`` and a state partition per core, unless the session differs."""
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _state_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """Settings for a stream that starts inside. It takes a copy of them, and the session gets its own back."""
+    wanted = {**_STATE_SETTINGS, _PARTITIONS: spark.sparkContext.defaultParallelism}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    changes = {name: value for name, value in wanted.items() if before[name] is None}
+    if pace.state_partitions:
+        changes[_PARTITIONS] = pace.state_partitions
+    for name, value in changes.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in changes:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
 
 
 def _beside(output: str, purpose: str) -> str:
@@ -68,7 +81,7 @@ def _beside(output: str, purpose: str) -> str:
 def _run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     writer = writer.option("checkpointLocation", _beside(output, "checkpoint"))
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    with _state_settings(spark, pace):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.models.scoring import FULL, REDUCED, answer, variants
-from claimspark.models.store import Model, ModelNotFound, load_model
+from claimspark.models.scoring import FULL, REDUCED, answer, load_variants
+from claimspark.models.store import Model
 from claimspark.operators.deliveries import drop_redelivered
 from claimspark.operators.score_requests import validate_requests
 from claimspark.schemas import SCORE_REQUESTS
@@ -19,11 +19,11 @@ ROUTES = {"/predict": FULL, "/predict-fp32": FULL, "/predict-int8": REDUCED}
 _log = logging.getLogger(__name__)
 
 
-def score_stream(requests: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+def score_stream(requests: DataFrame, models: Mapping[str, Model], version: int | None = None) -> DataFrame:
     """Answer each request of a stream or batch with the model type that its endpoint asks for.
 
     The status is not_found for an unknown endpoint, invalid_request for a bad body, model_not_loaded if
-    ``models`` lacks that type, and otherwise success. Only successes carry a prediction.
+    ``models`` lacks that type, and otherwise success. Only successes name a model and carry a prediction.
     """
     routes = F.map_from_arrays(F.lit(list(ROUTES)), F.lit(list(ROUTES.values())))
     model_type = F.col("model_type")
@@ -40,7 +40,13 @@ def score_stream(requests: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     for kind, model in models.items():
         own_probability, own_prediction = model.predict(F.when(model_type == kind, F.array(model.space.names)))
         probability, prediction = F.coalesce(probability, own_probability), F.coalesce(prediction, own_prediction)
-    fields = {"status": status, **answer(probability, prediction)}
+    names = [F.when(model_type == kind, model.name) for kind, model in models.items()]
+    fields = {
+        "status": status,
+        "model": F.when(status == "success", F.coalesce(*names, F.lit(None).cast("string"))),
+        "model_version": F.when(status == "success", F.lit(version).cast("int")),
+        **answer(probability, prediction),
+    }
     return routed.withColumns(fields).select("request_id", "model_type", *fields)
 
 
@@ -55,13 +61,12 @@ def serve_requests(
 ) -> DataFrame:
     """Answer each arriving request once, and append the answers to ``target``.
 
-    A missing model does not stop the service: valid requests are then answered with model_not_loaded.
+    The location's current version answers, each variant from its own saved copy. A missing variant does not stop
+    the service: valid requests for it are answered with model_not_loaded.
     Request ids are remembered for ever, or for the time ``forget_after``, such as "1 day".
     """
-    try:
-        models = variants(load_model(spark, model_location))
-    except ModelNotFound as missing:
-        _log.warning("Serving without a model: %s", missing)
-        models = {}
+    models, version = load_variants(spark, model_location)
+    for model_type in sorted(set(ROUTES.values()) - set(models)):
+        _log.warning("Serving without the %s model, which %s does not hold", model_type, model_location)
     requests = drop_redelivered(read_stream(spark, source, SCORE_REQUESTS, pace), ["request_id"], forget_after)
-    return append_rows(score_stream(requests, models), target, pace)
+    return append_rows(score_stream(requests, models, version), target, pace)

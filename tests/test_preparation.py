@@ -2,18 +2,21 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimspark.models import features
 from claimspark.models.features import Feature, FeatureSpace
+from claimspark.models.scoring import predict
+from claimspark.models.store import save_model
 from claimspark.operators.encoding import category_codes, label_encode
 from claimspark.operators.labels import class_weights, label_profile
 from claimspark.operators.risk import label_by_percentile, rule_risk_score
 from claimspark.operators.sampling import apportion, assign_folds, split_train_test
 from claimspark.plans.features import label_top_risk_approx, stratified_split
 from tests.helpers import NAN, assert_near_quantile, assert_rows, frame, records, stored, tuples
+from tests.samples import tree_model
 
 LABELLED = "claim_id bigint, fraud_reported int"
 
@@ -64,11 +67,19 @@ def test_claims_with_a_gap_or_an_unlisted_category_are_not_scorable(spark):
     assert tuples(space.scorable(frame(spark, rows, "x double, kind string"))) == [(1.0, "b", [1.0, 1.0])]
 
 
-def test_rarest_of_too_many_categories_share_the_spare_code(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CATEGORIES", 2)
-    kinds = frame(spark, zip("abbcddd"), "kind string")
-    coded = FeatureSpace.fit(kinds, ["kind_encoded"]).scorable(kinds.distinct())
-    assert tuples(coded) == [("a", [2.0]), ("b", [0.0]), ("c", [2.0]), ("d", [1.0])]
+def test_every_category_has_its_own_code_however_many_there_are(spark, tmp_path):
+    schema, names = "region string, kind string", ("region_encoded", "kind_encoded")
+    train = frame(spark, [(f"r{number:05}", "Travel" if number == 7 else "Auto") for number in range(10_100)], schema)
+    space = FeatureSpace.fit(train, names)
+    model = replace(tree_model(spark, [("region_encoded", 0.0, (0.0, 1), (1.0, 1))], features=names), space=space)
+    reloaded = save_model(spark, model, str(tmp_path))
+
+    claims = train.union(frame(spark, [("s", "Boat"), (None, "Auto")], schema))
+    expected = [[number, number == 7] for number in range(10_100)] + [[10_100, 2]]
+    assert [inputs for *_, inputs in tuples(reloaded.space.scorable(claims))] == expected
+    scored = tuples(predict(claims, reloaded))
+    assert scored == tuples(predict(claims, model))
+    assert Counter(row[2] for row in scored) == {0: 5050, 1: 5051, None: 1}
 
 
 @pytest.mark.parametrize(

@@ -5,10 +5,13 @@ import math
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from claimspark.jobs.governance import anonymize_file
 from claimspark.operators.privacy import laplace_noise, mask_text, pseudonymize
+from claimspark.schemas import CLAIMANTS
+from claimspark.sources.files import BrokenCsv
 from tests.helpers import NAN, assert_rows, frame, tuples
 
 
@@ -68,3 +71,15 @@ def test_shared_file_holds_nothing_personal_even_if_a_column_is_absent(spark, tm
     written = "".join(part.read_text() for part in (tmp_path / "out").glob("*.csv"))
     assert sha256("192.0.2.1sel") in written
     assert not [word for word in ("customer_name", "Example", "192.0.2.1", "sel", "hush") if word in written]
+
+
+@pytest.mark.parametrize(
+    ("multiline", "faulty", "error"), [(False, [2], BrokenCsv), (True, [2], BrokenCsv), (True, [2, 4], Py4JJavaError)]
+)
+def test_nothing_is_shared_from_a_file_with_unclosed_quotes(spark, tmp_path, multiline, faulty, error):
+    regions = {number: '"North' if number in faulty else "North" for number in range(1, 6)}
+    lines = [f"{n},Pat Example,pat@example.com,192.0.2.{n},100.0,Auto,{region},0" for n, region in regions.items()]
+    (tmp_path / "in.csv").write_text("\n".join([",".join(CLAIMANTS.names), *lines]))
+    with pytest.raises(error):
+        anonymize_file(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"), "sel", "hush", multiline=multiline)
+    assert not (tmp_path / "out").exists()

@@ -129,6 +129,14 @@ def test_rollback_is_logged(spark, aged_claims, tmp_path):
     assert json_lines(tmp_path / "log") == [stage]
 
 
+def test_rollback_brings_back_the_version_before(spark, aged_claims, tmp_path):
+    location = str(tmp_path / "models")
+    for name, young in (("right", 0.0), ("wrong", 1.0)):
+        publish_model(spark, tree_model(spark, [("age", 59.5, (young, 1), (1 - young, 1))], name, ("age",)), location)
+    roll_out(spark, location, aged_claims, str(tmp_path / "log"))
+    assert (list_versions(spark, location), load_model(spark, location).name) == ([1], "right")
+
+
 def test_last_stage_covers_every_labelled_scorable_claim(spark, small_data_dir):
     sql = f"""
         SELECT count(*) AS sample_size, {accuracy()} AS accuracy, {f1()} AS f1

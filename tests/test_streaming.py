@@ -134,7 +134,8 @@ def test_service_answers_once_and_outlives_a_missing_model(spark, run, tmp_path)
 
     save_model(spark, tree_model(spark, [(0.8, 1), (0.1, 1)], features=FEATURES), location)
     later = [(4, at(0), "/predict-fp32", good), (5, at(0), "/predict-int8", good), (6, at(0), "/predict", None)]
-    assert tuples(run(serve_requests, [early[0], *later], SCORE_REQUESTS, model_location=location)) == [
+    answers = run(serve_requests, [early[0], *later], SCORE_REQUESTS, model_location=location)
+    assert tuples(answers.drop("model", "model_version")) == [
         (1, "fp32", "model_not_loaded", None, None, None, None),
         (2, "int8", "invalid_request", None, None, None, None),
         (3, None, "not_found", None, None, None, None),
@@ -144,6 +145,18 @@ def test_service_answers_once_and_outlives_a_missing_model(spark, run, tmp_path)
     ]
 
 
+@pytest.mark.parametrize("saved", ["fp32", "int8"])
+def test_saved_variant_answers_as_it_is_while_the_other_is_missing(spark, run, tmp_path, saved):
+    save_model(spark, tree_model(spark, [(0.8, 1), (0.1, 1)], features=FEATURES), str(tmp_path / "model" / saved))
+    requests = [(number, at(0), f"/predict-{kind}", request_body()) for number, kind in enumerate(["fp32", "int8"])]
+    location, pace = str(tmp_path / "model"), Pace(state_partitions=2)
+    answers = run(serve_requests, requests, SCORE_REQUESTS, model_location=location, pace=pace)
+    expected = [(False, "model_not_loaded", None), (True, "success", 0.45)]
+    assert tuples(answers.select(answers.model_type == saved, "status", "fraud_probability")) == expected
+    assert len(list(tmp_path.glob("out.checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_assistant_recalls_earlier_memories_and_pairs_across_batches(spark, run, tmp_path):
     entries = [(1, at(15), "far", None, [9.0]), (2, at(15), "near", None, [1.0]), (3, at(30), "too new", None, [0.0])]
     memory = deliver(tmp_path / "memory.parquet", entries, MEMORY_ENTRIES)

@@ -5,13 +5,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from claimspark.jobs.release import train_and_serve
 from claimspark.jobs.training import REPORTED_METRICS, train_and_select
 from claimspark.models.boosting import Boosting
 from claimspark.models.forest import Forest
+from claimspark.models.margins import platt_curve, widest_margin
 from claimspark.models.scoring import predict
 from claimspark.models.store import list_versions, load_model
 from claimspark.models.svm import KernelSvm
@@ -19,12 +21,12 @@ from claimspark.models.training_set import TrainingSet
 from claimspark.models.validation import cross_validate_f1
 from claimspark.operators.evaluation import count_outcomes
 from claimspark.operators.sampling import split_train_test
-from claimspark.plans import training
-from claimspark.schemas import FRAUD_CLAIMS
-from claimspark.sources.datasets import read_table
+from claimspark.plans import scoring, training
+from claimspark.schemas import FRAUD_CLAIMS, SCORE_REQUESTS
+from claimspark.sources.datasets import read_table, table_path
 from claimspark.sources.files import write_csv
-from tests.helpers import frame, json_lines, pairwise_auc, records, tuples
-from tests.samples import tree_model
+from tests.helpers import at, deliver, frame, json_lines, pairwise_auc, records, tuples
+from tests.samples import request_body, tree_model
 
 
 @pytest.mark.parametrize(
@@ -58,19 +60,42 @@ def ring_training(ring):
     return TrainingSet.prepare(ring.where("claim_id >= 300"), ["x", "y"])
 
 
-@pytest.mark.parametrize(
-    ("learner", "estimator"),
-    [(Forest(trees=4, max_depth=5), RandomForestClassifier), (Boosting(3, 3, mllib_from_rows=0), GBTClassifier)],
-)
-def test_node_table_scores_like_the_fitted_ensemble(ring_training, monkeypatch, learner, estimator):
-    fitted, fit = [], estimator.fit
-    monkeypatch.setattr(estimator, "fit", lambda self, rows: fitted.append(fit(self, rows)) or fitted[-1])
-    model = learner.fit(ring_training)
-    scored = fitted[0].transform(ring_training.for_mllib(F.lit(1.0)))
-    rows = scored.select(vector_to_array("features"), vector_to_array("probability")[1]).collect()
-    scaled, expected = map(np.array, zip(*rows))
-    centers, spreads = model.space.scaler
-    assert model.trees.probability(scaled * spreads + centers) == pytest.approx(expected)
+@pytest.mark.parametrize(("max_fit_rows", "fitted"), [(300, 300), (1200, 1200), (5000, 1200)])
+def test_fit_sample_is_stratified_and_repeatable_but_scales_cover_all_rows(ring, max_fit_rows, fitted):
+    train, again = (TrainingSet.prepare(df, ["x", "y"], max_fit_rows=max_fit_rows) for df in (ring, ring.repartition(5)))
+    rate, mean = ring.agg(F.avg("fraud_reported"), F.avg("x")).first()
+    rows = tuples(train.rows.drop("inputs"))
+    assert rows == tuples(again.rows.drop("inputs")) and len(rows) == train.size == fitted
+    assert sum(label for _, label in rows) == train.class_sizes[1] == pytest.approx(rate * fitted, abs=0.51)
+    assert train.space.features[0].center == pytest.approx(mean)
+
+
+def gini_mass(weights, labels):
+    return 2 * weights[labels == 1].sum() * weights[labels == 0].sum() / weights.sum()
+
+
+def test_every_split_of_a_tree_is_the_best_one_for_its_bootstrap_rows(ring):
+    train, learner = TrainingSet.prepare(ring.where("claim_id < 300"), ["x"]), Forest(trees=1, max_depth=6)
+    nodes = {row["node_id"]: row for row in records(learner.fit(train).nodes)}
+    inputs, labels = train.shared.value
+    draws = np.bincount(np.random.default_rng([learner.seed, 0]).integers(300, size=300), minlength=300)
+    values, weights = inputs[:, 0], draws * 150 / np.bincount(labels)[labels]
+
+    def remaining(rows, threshold):
+        sides = rows & (values <= threshold), rows & (values > threshold)
+        return sum(gini_mass(weights[side], labels[side]) for side in sides)
+
+    pending = [(nodes[0], draws > 0)]
+    while pending:
+        node, rows = pending.pop()
+        assert node["cover"] == pytest.approx(weights[rows].sum())
+        assert node["leaf_value"] == pytest.approx(np.average(labels[rows], weights=weights[rows]))
+        assert (node["feature_no"] == 0) == (rows.sum() >= 5 and len(set(labels[rows])) > 1 and node["node_depth"] < 6)
+        if node["feature_no"] == 0:
+            least = min(remaining(rows, value) for value in np.unique(values[rows])[:-1])
+            assert remaining(rows, node["threshold"]) == pytest.approx(least)
+            left = values <= node["threshold"]
+            pending += [(nodes[node["left_id"]], rows & left), (nodes[node["right_id"]], rows & ~left)]
 
 
 def test_forest_has_distinct_trees_and_never_splits_a_small_node(ring_training):
@@ -91,6 +116,17 @@ def test_shard_boosting_is_repeatable_and_uses_every_row(ring, ring_training):
     assert predict(ring.where("claim_id < 300"), model).where("prediction = fraud_reported").count() > 280
 
 
+def test_shard_boosting_is_as_good_as_sequential_boosting_on_held_out_claims(spark, data_dir):
+    claims = read_table(spark, data_dir, "fraud_claims").dropna()
+    train, test = claims.where("claim_id % 5 != 0"), claims.where("claim_id % 5 = 0")
+
+    def area(**layout):
+        model = Boosting().fit(TrainingSet.prepare(train, **layout))
+        return pairwise_auc(tuples(predict(test, model).select("fraud_reported", "fraud_probability")))
+
+    assert area() > area(shards=1) - 0.01
+
+
 def leaf_reached(nodes, node, point):
     while node["feature_no"] >= 0:
         node = nodes[node["left_id" if point[node["feature_no"]] <= node["threshold"] else "right_id"]]
@@ -118,6 +154,31 @@ def test_first_boosted_tree_takes_the_exact_newton_step(ring, ring_training):
         assert math.log(probability / (1 - probability)) == pytest.approx(0.1 * (frauds - rows / 2) / (rows / 4 + 1))
 
 
+def test_margin_is_at_least_as_good_as_that_of_mllib(spark):
+    rng = np.random.default_rng(0)
+    rows = rng.normal(size=(200, 3))
+    labels = (rows @ [1, -2, 0] + rng.normal(size=200) > 1).astype(int)
+    prices = np.where(labels, 3.0, 1.0)
+    table = frame(spark, zip(rows.tolist(), labels, prices), "features array<double>, label long, weight double")
+    learner = LinearSVC(regParam=1 / prices.sum(), standardization=False, weightCol="weight")
+    fitted = learner.fit(table.withColumn("features", array_to_vector("features")).coalesce(1))
+
+    def loss(coefficients, intercept):
+        hinges = np.maximum(0, 1 - (2 * labels - 1) * (rows @ coefficients + intercept))
+        return coefficients @ coefficients / 2 + prices @ hinges
+
+    reached = loss(fitted.coefficients.toArray(), fitted.intercept)
+    assert 0.99 * reached < loss(*widest_margin(rows, labels, prices)) < reached * (1 + 1e-6)
+
+
+def test_sigmoid_recovers_the_true_odds():
+    rng = np.random.default_rng(0)
+    margins = rng.normal(size=20_000)
+    labels = (rng.random(20_000) < 1 / (1 + np.exp(1 - 2 * margins))).astype(int)
+    assert platt_curve(margins, labels) == pytest.approx((2, -1), abs=0.1)
+    assert platt_curve(-margins, labels) == platt_curve(margins[:0], labels[:0]) == (1, 0)
+
+
 def test_kernel_separates_a_ring_and_scores_copies_alike(ring, ring_training):
     held_out = ring.where("claim_id < 300")
     scored = records(predict(held_out.union(held_out.repartition(3)), KernelSvm(landmarks=32).fit(ring_training)))
@@ -185,3 +246,28 @@ def test_training_run_publishes_only_an_accurate_champion(spark, small_data_dir,
         output / "metrics"
     )
     assert [len(json_lines(output / name)) for name in ("parameters", "confusion", "class_report")] == [2, 8, 10]
+
+
+def test_champion_of_all_three_learners_serves_much_like_the_production_forest(spark, data_dir):
+    answers = training.champion_serving(spark, data_dir).toArrow().to_pandas()
+    known = scoring.serve_requests_stream(spark, data_dir).toArrow().to_pandas()
+    paired = answers.merge(known, on=["request_id", "model_type", "status"], suffixes=("", "_known"))
+    assert len(paired) == len(answers) == len(known)
+    served = paired[paired.status == "success"]
+    assert served.model.nunique() == 1 and set(served.model_version) == {1} and paired.model.count() == len(served)
+    for _, rows in served.groupby("model_type"):
+        ours, theirs = rows.prediction, rows.prediction_known
+        assert 2 * (ours * theirs).sum() / (ours.sum() + theirs.sum()) > 0.6
+
+
+def test_rejected_or_rolled_back_champion_leaves_the_earlier_version_serving(spark, data_dir, tmp_path):
+    source = table_path(data_dir, "fraud_claims")
+    folders = [str(tmp_path / name) for name in ("requests", "models", "out")]
+    runs = [(AlwaysFraud(), 0.75), (Forest(trees=20, balanced=False), 0.75), (AlwaysFraud(), 0.0)]
+    for number, (learner, min_accuracy) in enumerate(runs):
+        request = (number, at(0), "/predict", request_body())
+        deliver(tmp_path / "requests" / f"{number}.parquet", [request], SCORE_REQUESTS)
+        answers = train_and_serve(spark, source, *folders, learners=[learner], min_accuracy=min_accuracy)
+    expected = [(0, "model_not_loaded", None, None), (1, "success", "forest", 1), (2, "success", "forest", 1)]
+    assert tuples(answers.select("request_id", "status", "model", "model_version")) == expected
+    assert json_lines(tmp_path / "out" / "rollout")[-1]["status"] == "ROLLBACK"
