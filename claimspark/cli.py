@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from claimspark.jobs import etl, governance, intake, preparation, release, synthetic, training, warehouse
+from claimspark.jobs import etl, governance, intake, memory, preparation, release, synthetic, training, warehouse
 from claimspark.session import build_session
 from claimspark.streaming import assistant, claims, monitoring, serving
 from claimspark.streaming.io import Pace
@@ -28,10 +28,12 @@ COMMANDS = {
     "train": training.train_and_select,
     "reduce": release.reduce_models,
     "roll-out": release.roll_out,
+    "train-and-serve": release.train_and_serve,
     "score": release.score_claims,
     "latency-report": release.benchmark_latency,
     "anonymize": governance.anonymize_file,
     "audit-fairness": governance.audit_fairness,
+    "drift-report": governance.report_drift,
     "explain": governance.explain_fraud,
     "stream-claims": claims.load_claims,
     "stream-months": claims.track_months,
@@ -40,6 +42,8 @@ COMMANDS = {
     "monitor": monitoring.monitor_service,
     "model-status": monitoring.track_model_status,
     "assist": assistant.assist,
+    "track-exchanges": assistant.track_exchanges,
+    "remember": memory.remember_chats,
 }
 
 # How a parameter of each type is read. Parameters of other types keep their defaults.
@@ -58,6 +62,7 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
         if parameter.annotation is Pace:
             parser.add_argument("--every", help='keep running at this pace, such as "30 seconds"')
             parser.add_argument("--files-per-batch", type=int)
+            parser.add_argument("--state-partitions", type=int, help="fixed when the stream first starts")
         elif parameter.annotation not in _READ_AS:
             continue
         elif parameter.default is parameter.empty:
@@ -81,7 +86,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> tuple[Callable, dict]:
         _add_arguments(commands.add_parser(command, help=description.splitlines()[0], description=description), job)
     arguments = vars(parser.parse_args(argv))
     if "every" in arguments:
-        arguments["pace"] = Pace(arguments.pop("every"), arguments.pop("files_per_batch"))
+        arguments["pace"] = Pace(*map(arguments.pop, ("every", "files_per_batch", "state_partitions")))
     return COMMANDS[arguments.pop("command")], arguments
 
 

@@ -10,3 +10,8 @@ FORMAT_EXCHANGES = """
     WINDOW turns AS (PARTITION BY session_id ORDER BY sent_at, message_id)
     QUALIFY speaker = 'user' AND lead(speaker) OVER turns = 'assistant' AND memory_text IS NOT NULL
 """
+
+ANSWERED_QUESTIONS = f"""
+SELECT * FROM ({FORMAT_EXCHANGES})
+WHERE message_id IN (SELECT message_id FROM chat_messages WHERE embedding IS NOT NULL)
+"""

@@ -5,6 +5,8 @@ The output folder holds four tables: ``prompts``, the ``hits`` that they quote,
 each, so that a batch which is run again after a stop replaces its own rows and no others.
 """
 
+from functools import lru_cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,22 +65,43 @@ def _changed_exchanges(messages: DataFrame, batch_no: int, output: str) -> DataF
     return compared.where("NOT reply_id <=> was").select(EXCHANGES.names)
 
 
+def _store(output: str, batch_no: int, table: str, rows: DataFrame) -> DataFrame:
+    return write_parquet(rows, f"{output}/{table}/batch={batch_no}")
+
+
+def track_exchanges(spark: SparkSession, source: str, output: str, *, pace: Pace = Pace()) -> DataFrame:
+    """Keep the table of finished exchanges current as messages arrive, in whatever order, and return it.
+
+    This is ``assist`` without the prompts, and needs no memory.
+    """
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        store = partial(_store, output, batch_no)
+        store("exchanges", _changed_exchanges(store("transcript", batch), batch_no, output))
+
+    for_each_batch(read_stream(spark, source, CHAT_MESSAGES, pace), process, output, pace)
+    return read_exchanges(spark, output)
+
+
 def assist(spark: SparkSession, source: str, memory: str, output: str, *, pace: Pace = Pace()) -> DataFrame:
     """Build a prompt for each arriving question from its two nearest earlier memories, and store exchanges.
 
-    Returns the prompts. A question is a user's message with a text and an embedding.
+    Returns the prompts. A question is a user's message with a text and an embedding. The memory is indexed anew
+    whenever its files have changed, so a running stream finds entries that were added after its start.
     """
-    entries = read_parquet(spark, memory, MEMORY_ENTRIES)
-    index = MemoryIndex(entries, earlier_only=True)
 
-    def process(batch: DataFrame, batch_no: int) -> None:
-        def store(table: str, rows: DataFrame) -> DataFrame:
-            return write_parquet(rows, f"{output}/{table}/batch={batch_no}")
+    @lru_cache(1)
+    def index_of(files: frozenset[str]) -> MemoryIndex:
+        return MemoryIndex(read_parquet(spark, memory, MEMORY_ENTRIES), earlier_only=True)
 
+    def process(batch: DataFrame, batch_no: int) -> None:
         def prompts() -> DataFrame:
             questions = use_all_cores(_questions(messages))
-            return build_context(questions, store("hits", index.nearest(questions)), entries)
+            index = index_of(frozenset(read_parquet(spark, memory, MEMORY_ENTRIES).inputFiles()))
+            hits = store("hits", index.nearest(questions))
+            return build_context(questions, hits, read_parquet(spark, memory, MEMORY_ENTRIES))
 
+        store = partial(_store, output, batch_no)
         messages = store("transcript", batch)
         run_concurrently(
             spark,
