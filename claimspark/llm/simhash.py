@@ -81,10 +81,12 @@ def drop_near_duplicates(
 
     It is the one with the smallest id. A null id comes last, and of repeated rows one stays.
     """
-    identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    prints = docs.select(identity.alias("identity"), simhash(F.col("text"), shingle_words).alias("fingerprint"))
+    identity = {"no_id": F.isnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
+    keys = [value.alias(name) for name, value in identity.items()]
+    prints = docs.select(F.struct(*keys).alias("identity"), simhash(F.col("text"), shingle_words).alias("fingerprint"))
     first = F.min("identity").alias("identity")
     kept = _with_root(prints.groupBy("fingerprint").agg(first), max_distance, shard_size).groupBy("root").agg(first)
-    rows = docs.select(identity.alias("identity"), packed(docs), packed(docs, ["text"]).cast("string").alias("rest"))
-    distinct_rows = top_per_group(rows, ["identity"], ["rest"], 1, "copy")
-    return distinct_rows.join(kept.select("identity"), "identity").select("row.*")
+    rows = docs.select(*keys, packed(docs), packed(docs, ["text"]).cast("string").alias("rest"))
+    # Dropping repeated rows and the join have the same keys, so the texts are shuffled once.
+    distinct_rows = top_per_group(rows, list(identity), ["rest"], 1, "copy")
+    return distinct_rows.join(kept.select("identity.*"), list(identity)).select("row.*")
