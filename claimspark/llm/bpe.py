@@ -28,7 +28,8 @@ TOKEN_COLUMNS = ("token_ids", "token_bytes")
 MAX_COMMON_WORDS = 2**19
 
 _MAX_COMMON_WORD_BYTES = 32
-_SAMPLED_DOCS = 50_000
+_SAMPLED_SHARE = 0.2
+_MAX_SAMPLED_DOCS = 50_000
 _SLICE_BYTES = 2**19
 _RARE = 0
 _TEXT_KEY = ["text_hash", "id"]
@@ -56,9 +57,10 @@ def _with_word_ids(words: DataFrame, vocabulary: Broadcast) -> DataFrame:
 def _common_words(texts: DataFrame, words: Column, vocabulary: Broadcast, limit: int) -> pa.Table:
     """The table of the commonest short words, commonest first.
 
-    A sample picks them. It only decides by which join a word gets its ids, and has no bearing on the result.
+    A fifth of the documents, or 50,000 if that is fewer, picks them. This only decides by which join a word gets its
+    ids, and has no bearing on the result.
     """
-    sample = texts.sample(min(1.0, _SAMPLED_DOCS / max(texts.count(), 1)), DEFAULT_SEED)
+    sample = texts.sample(min(_SAMPLED_SHARE, _MAX_SAMPLED_DOCS / max(texts.count(), 1)), DEFAULT_SEED)
     short = sample.select(F.explode(words).alias("word")).where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
     top = short.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(limit)
     table = _with_word_ids(top, vocabulary).toArrow()
