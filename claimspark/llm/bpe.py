@@ -160,13 +160,13 @@ def _piece_table(spark: SparkSession, vocabulary: Vocabulary) -> tuple[DataFrame
 
 
 def _lay_out_pieces(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come as the pieces of a text's distinct ids, in rising order. The last also carries the ``whole`` text."""
+    """Rows come as the pieces of a text's distinct ids, by first use. The last also carries the ``whole`` text."""
     pending = []
     for batch in batches:
         pieces, last = batch["piece"], np.flatnonzero(batch["whole"].is_valid())
         wholes, bounds, texts = batch["whole"].take(last), [0, *(last + 1)], []
         for ids, (start, end) in zip(wholes.field("ids"), pairwise(bounds)):
-            _, places = np.unique(ids.values.drop_null().to_numpy(), return_inverse=True)
+            places = ids.values.drop_null().dictionary_encode().indices
             laid_out = pa.concat_arrays([*pending, pieces[start:end]]).take(places)
             joined = pc.binary_join(pa.ListArray.from_arrays([0, len(places)], laid_out), pa.scalar(b""))[0].as_py()
             texts.append(joined.removeprefix(separator).decode(errors="replace"))
@@ -188,7 +188,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     # The placeholder keeps the struct from being empty.
     rows = encoded.withColumn("text", F.lit(True))
     ids = F.coalesce("token_ids", F.array())
-    wanted = F.sort_array(F.array_except(ids, F.array(F.lit(None))))
+    wanted = F.array_except(ids, F.array(F.lit(None)))
     rows = rows.select(
         F.struct(packed(rows, ["token_ids"]), ids.alias("ids")).alias("whole"),
         # The null at the end closes the text, even one without tokens.
