@@ -47,11 +47,15 @@ def fit_quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     return QualityModel.fit(docs, read_corpus(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
 
 
-def round_trip_digests(encoded: DataFrame, *carried: Column | str) -> DataFrame:
-    """Decode encoded documents, and report their token count and the SHA-256 of their ids and decoded text."""
-    counted = [F.size("token_ids").cast("long").alias("n_tokens"), F.sha2("token_bytes", 256).alias("ids_sha256")]
-    decoded = bpe.decode(encoded.select("doc_id", *counted, *carried, "token_ids"), TRAINING_VOCABULARY)
-    return decoded.select(*decoded.columns[:3], F.sha2("text", 256).alias("decoded_sha256"), *carried)
+def with_id_digest(encoded: DataFrame) -> DataFrame:
+    """Replace ``token_bytes`` with the number of tokens and the SHA-256 of their ids."""
+    figures = {"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2("token_bytes", 256)}
+    return encoded.withColumns(figures).drop("token_bytes")
+
+
+def with_decoded_digest(encoded: DataFrame) -> DataFrame:
+    """Replace ``token_ids`` with the SHA-256 of the text that they decode to."""
+    return bpe.decode(encoded, TRAINING_VOCABULARY).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +118,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of their decoding."""
-    return round_trip_digests(bpe.encode(_texts(spark, data_dir), TRAINING_VOCABULARY))
+    return with_decoded_digest(with_id_digest(bpe.encode(_texts(spark, data_dir), TRAINING_VOCABULARY)))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 16 * 2**20
+_BATCH_BYTES = 8 * 2**20
 
 
 class _WithItsCode:
@@ -23,7 +23,7 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Lower the session's Arrow batches from 64 MB to 16 MB, unless it has chosen a size. Results are not affected.
+    """Lower the session's Arrow batches from 64 MB to 8 MB, unless it has chosen a size. Results are not affected.
 
     A batch exists in several copies outside the heap, and Spark has no such setting for a single step.
     """

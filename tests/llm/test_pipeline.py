@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -55,7 +54,7 @@ def test_every_stage_takes_effect(spark, folder):
     assert Counter(row["doc_id"] for row in encoded) == copies
     for row in encoded:
         expected = tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids
-        assert np.frombuffer(row["token_bytes"], "<u4").tolist() == expected
+        assert row["tokens"] == expected
 
 
 def test_stages_accept_rows_that_no_earlier_stage_has_cleaned(spark, folder):
