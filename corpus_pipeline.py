@@ -19,7 +19,8 @@ from claimspark.llm.queries import (
     TRAINING_VOCABULARY,
     fit_quality_model,
     read_corpus,
-    round_trip_digests,
+    with_decoded_digest,
+    with_id_digest,
 )
 from claimspark.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, drop_near_duplicates
 from claimspark.llm.substring_dedup import remove_repeated_passages
@@ -50,9 +51,11 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, copies included, into ``token_bytes``, with digests of the ids and of their decoding."""
+    """Encode every row, copies included, into ``tokens``, with digests of the ids and of their decoding."""
     encoded = bpe.encode(use_all_cores(docs.select("doc_id", "text", "lang", "source")), TRAINING_VOCABULARY)
-    return round_trip_digests(encoded, "lang", "source", "token_bytes")
+    # Decoding from storage checks what was written, and leaves each task with one Python worker instead of two.
+    stored = snapshot(with_id_digest(encoded))
+    return with_decoded_digest(stored.withColumn("tokens", F.col("token_ids")))
 
 
 STAGES = [
