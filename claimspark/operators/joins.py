@@ -40,11 +40,13 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -
     # As text, a key hashes alike on both sides even if their integer types differ.
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in on))
     facts, lookup = (side.withColumn("_key_hash", key_hash) for side in (facts, lookup))
-    hot = F.broadcast(_hot_keys(facts))
+    hot = _hot_keys(facts)
+    if hot.isEmpty():
+        return facts.drop("_key_hash").join(lookup.drop("_key_hash").hint("merge"), on, how)
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, "_key_hash", "left").withColumn("_salt", salt).drop("_key_hash", "_salts")
+        return side.join(F.broadcast(hot), "_key_hash", "left").withColumn("_salt", salt).drop("_key_hash", "_salts")
 
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted(facts, F.spark_partition_id() % salts).join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
