@@ -54,11 +54,10 @@ def band_amount(df: DataFrame, column: str = "claim_amount", cuts: tuple[float,
     return df.withColumn("amount_category", band)
 
 
-def transform_claims(raw: DataFrame) -> DataFrame:
-    """The whole cleaning model. Repeated rows, unknown categories and extra columns pass through."""
+def clean_values(raw: DataFrame) -> DataFrame:
+    """The steps of the cleaning model that keep every row."""
     return (
-        raw.transform(filter_positive)
-        .transform(blank_to_null)
+        raw.transform(blank_to_null)
         .transform(normalize_region)
         .transform(parse_claim_date)
         .transform(add_date_parts)
@@ -66,6 +65,11 @@ def transform_claims(raw: DataFrame) -> DataFrame:
     )
 
 
+def transform_claims(raw: DataFrame) -> DataFrame:
+    """The whole cleaning model. Repeated rows, unknown categories and extra columns pass through."""
+    return clean_values(filter_positive(raw))
+
+
 def conform_schema(df: DataFrame, schema: T.StructType = WAREHOUSE_CLAIMS) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types."""
     return df.select(schema.names).to(schema)

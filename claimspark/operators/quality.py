@@ -4,8 +4,10 @@ Throughout, empty text and NaN count as null.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import add, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from claimspark.functions.dates import utc_day
 from claimspark.functions.flags import names_where
 from claimspark.functions.numbers import is_positive, percentage
-from claimspark.operators.cleaning import blank_to_null
+from claimspark.operators.cleaning import blank_to_null, clean_values
 from claimspark.operators.rules import RowRule, Rule, Unique
 from claimspark.schemas import CLAIM_EXTRACT, STATUSES
 
@@ -68,6 +70,54 @@ def run_suites(df: DataFrame, suites: Mapping[str, Sequence[Rule]], *extra: Colu
     return totals.select(F.inline_outer("_results"), "*").drop("_results")
 
 
+class _DataTest(NamedTuple):
+    """A ``rule`` of the table ``target``, which has the rows that ``applies`` marks and its values in ``column``."""
+
+    target: str
+    rule: Rule
+    column: str
+    applies: Column
+
+    def result(self, failing: Column) -> Column:
+        return F.struct(
+            F.lit(self.target).alias("target"),
+            F.lit(self.rule.name).alias("test"),
+            F.lit(self.rule.column).alias("column_name"),
+            F.count_if(failing).alias("failures"),
+        )
+
+
+def _row_test_results(rows: DataFrame, tests: Sequence[_DataTest]) -> DataFrame:
+    results = [test.result(test.applies & replace(test.rule, column=test.column).broken()) for test in tests]
+    return rows.agg(F.array(results).alias("results"))
+
+
+def _unique_test_results(rows: DataFrame, tests: Sequence[_DataTest]) -> DataFrame:
+    """The tests are all on the same column, and share its aggregation."""
+    column, names = tests[0].column, [f"_rows_{number}" for number in range(len(tests))]
+    counts = (F.count_if(test.applies).alias(name) for test, name in zip(tests, names))
+    results = [test.result(F.col(name) > 1) for test, name in zip(tests, names)]
+    return rows.where(F.isnotnull(column)).groupBy(column).agg(*counts).agg(F.array(results).alias("results"))
+
+
+def run_data_tests(raw: DataFrame, source: Sequence[Rule], transformed: Sequence[Rule]) -> DataFrame:
+    """One row per rule with its ``failures``, in the raw claims (``source``) or in the cleaned ones (``transformed``).
+
+    Each claim is held beside its cleaned values, so one pass serves the row rules of both tables. Each column that
+    must be unique adds an aggregation. Cleaning leaves ids alone, so for an id the tables share that too.
+    """
+    rows = clean_values(blank_to_null(raw).withColumn("_raw", F.struct("*")))
+    raw_column = {name: name if kind == "bigint" else f"_raw.{name}" for name, kind in raw.dtypes}
+    tests = [_DataTest("source", rule, raw_column[rule.column], F.lit(True)) for rule in source]
+    tests += [_DataTest("transformed", rule, rule.column, is_positive("claim_amount")) for rule in transformed]
+    row_tests, unique_tests = [], {}
+    for test in tests:
+        (unique_tests.setdefault(test.column, []) if isinstance(test.rule, Unique) else row_tests).append(test)
+    passes = [_row_test_results(rows, row_tests)] if row_tests else []
+    passes += [_unique_test_results(rows, same_column) for same_column in unique_tests.values()]
+    return reduce(DataFrame.union, passes).select(F.inline("results")).withColumn("passed", F.col("failures") == 0)
+
+
 def with_failed_columns(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """Add ``failed_columns``: the columns in which the row breaks a rule, in table order."""
     faults = {

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from claimspark.jobs import intake
 from claimspark.operators import quality
 from claimspark.operators.claim_files import profile_files
-from claimspark.operators.cleaning import transform_claims
 from claimspark.operators.deliveries import drop_redelivered
 from claimspark.operators.rules import SOURCE_SUITE, TRANSFORMED_SUITE
 from claimspark.operators.score_requests import align_requests
@@ -20,12 +19,7 @@ def validate_claims_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's declared tests on its raw source table and on its cleaned table."""
-    claims = read_table(spark, data_dir, "claims")
-    source = quality.run_suites(claims, {"source": SOURCE_SUITE})
-    transformed = quality.run_suites(transform_claims(claims), {"transformed": TRANSFORMED_SUITE})
-    return source.union(transformed).selectExpr(
-        "suite AS target", "rule AS test", "column_name", "unexpected_count AS failures", "success AS passed"
-    )
+    return quality.run_data_tests(read_table(spark, data_dir, "claims"), SOURCE_SUITE, TRANSFORMED_SUITE)
 
 
 def quarantine_invalid_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 
 from claimspark.jobs.intake import quarantine_claims, validate_claims
 from claimspark.operators import quality
-from claimspark.operators.rules import JOB_SUITE, SOURCE_SUITE, InSet, Unique, stored_suite, suite_from_json
+from claimspark.operators.rules import JOB_SUITE, SOURCE_SUITE, InSet, NotNull, Unique, stored_suite, suite_from_json
+from claimspark.plans.quality import warehouse_data_tests
 from claimspark.schemas import CLAIMS, STATUSES
-from tests.helpers import NAN, assert_rows, at, deliver, frame, json_lines, tuples
+from tests.helpers import NAN, assert_rows, at, deliver, frame, json_lines, physical_plan, tuples
 from tests.samples import claim
 
 DAY = 86_400
@@ -34,6 +35,29 @@ def test_uniqueness_counts_values_and_ignores_nulls(spark):
     assert quality.run_suites(claims, {"ids": [Unique("claim_id")]}).first().unexpected_count == 1
 
 
+def test_data_tests_judge_each_table_by_its_own_rows_and_values(spark):
+    rows = [
+        claim(1, region="north", claim_date="junk"),
+        claim(1, region="", claim_date="", claim_amount=-5.0),
+        claim(2, region="North", claim_date="2024-02-30"),
+        claim(None, region=None, claim_amount=NAN),
+    ]
+    rules = [Unique("claim_id"), Unique("region"), NotNull("claim_date"), NotNull("region")]
+    failures = {"source": (1, 0, 1, 2), "transformed": (0, 1, 2, 0)}
+    expected = [
+        (target, rule.name, rule.column, count, count == 0)
+        for target, counts in failures.items()
+        for rule, count in zip(rules, counts)
+    ]
+    assert_rows(quality.run_data_tests(frame(spark, rows, CLAIMS), rules, rules), expected)
+    assert tuples(quality.run_data_tests(frame(spark, [], CLAIMS), rules, rules).select("passed")) == [(True,)] * 8
+
+
+def test_warehouse_tests_scan_the_rows_once_and_the_ids_once(spark, small_data_dir):
+    plan = physical_plan(warehouse_data_tests(spark, small_data_dir))
+    assert plan.count("ReadSchema") == 2 and "ReadSchema: struct<claim_id:bigint,claim_amount:double>" in plan
+
+
 def test_null_passes_the_set_rule_but_counts_as_invalid(spark):
     claims = frame(spark, [claim(status=status) for status in ("Approved", "approved", "Denied", None)], CLAIMS)
     result = quality.run_suites(claims, {"s": [InSet("status", STATUSES)]}, quality.invalid_value_pct()).first()
