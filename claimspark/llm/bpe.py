@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimspark.functions.draws import DEFAULT_SEED
+from claimspark.functions.sizes import quoted
 from claimspark.llm.columns import packed, whole_text
 from claimspark.llm.ragged import code_points, offsets_of, slices_by_bytes
 from claimspark.llm.sharing import share, use_small_batches
@@ -160,12 +161,12 @@ def _piece_table(spark: SparkSession, vocabulary: Vocabulary) -> tuple[DataFrame
 
 
 def _lay_out_pieces(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come as the pieces of a text's distinct ids, by first use. The last also carries the ``whole`` text."""
+    """Rows come as the pieces of a text's distinct ids, by first use. The last has its ``ids`` and other columns."""
     pending = []
     for batch in batches:
-        pieces, last = batch["piece"], np.flatnonzero(batch["whole"].is_valid())
-        wholes, bounds, texts = batch["whole"].take(last), [0, *(last + 1)], []
-        for ids, (start, end) in zip(wholes.field("ids"), pairwise(bounds)):
+        pieces, last = batch["piece"], np.flatnonzero(batch["ids"].is_valid())
+        closing, bounds, texts = batch.take(last), [0, *(last + 1)], []
+        for ids, (start, end) in zip(closing["ids"], pairwise(bounds)):
             places = ids.values.drop_null().dictionary_encode().indices
             laid_out = pa.concat_arrays([*pending, pieces[start:end]]).take(places)
             joined = pc.binary_join(pa.ListArray.from_arrays([0, len(places)], laid_out), pa.scalar(b""))[0].as_py()
@@ -173,7 +174,7 @@ def _lay_out_pieces(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iter
             pending = []
         pending.append(pieces[bounds[-1] :])
         if texts:
-            yield pa.record_batch({"row": wholes.field("row"), "text": pa.array(texts, pa.string())})
+            yield closing.drop_columns(["piece", "ids"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -181,23 +182,24 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Each text's distinct ids are joined to the broadcast vocabulary. Such a join keeps the order of the rows, so the
     pieces are laid out by position without a shuffle. Null and unknown ids are skipped, and no ids give the empty
-    text. Every row comes back once. A byte-level vocabulary restores the original text; one without a decoder puts
-    spaces between pieces.
+    text. Every row comes back once, with ``text`` as its last column in place of any that it had. A byte-level
+    vocabulary restores the original text; one without a decoder puts spaces between pieces.
     """
     pieces, separator = _piece_table(encoded.sparkSession, Vocabulary.load(tokenizer_file))
-    # The placeholder keeps the struct from being empty.
-    rows = encoded.withColumn("text", F.lit(True))
+    others = encoded.drop("token_ids", "text").columns
+    carried = [f"other_{number}" for number in range(len(others))]
     ids = F.coalesce("token_ids", F.array())
-    wanted = F.array_except(ids, F.array(F.lit(None)))
-    rows = rows.select(
-        F.struct(packed(rows, ["token_ids"]), ids.alias("ids")).alias("whole"),
+    rows = encoded.select(
+        *(quoted(name).alias(alias) for name, alias in zip(others, carried)),
+        ids.alias("ids"),
         # The null at the end closes the text, even one without tokens.
-        F.concat(wanted, F.array(F.lit(None))).alias("wanted"),
+        F.concat(F.array_except(ids, F.array(F.lit(None))), F.array(F.lit(None))).alias("wanted"),
     )
-    tokens = rows.select("whole", F.explode_outer("wanted").alias("token_id"))
+    tokens = rows.select(*carried, "ids", F.explode_outer("wanted").alias("token_id"))
+    # The columns are not packed into a struct: Spark measures its Arrow batch after every row, and structs slowly.
     joined = tokens.join(F.broadcast(pieces), "token_id", "left").select(
-        F.when(F.isnull("token_id"), F.col("whole")).alias("whole"), F.coalesce("piece", F.lit(b"")).alias("piece")
+        *(F.when(F.isnull("token_id"), F.col(name)).alias(name) for name in [*carried, "ids"]),
+        F.coalesce("piece", F.lit(b"")).alias("piece"),
     )
-    schema = T.StructType([joined.schema["whole"].dataType["row"]]).add("text", "string")
-    texts = joined.mapInArrow(partial(_lay_out_pieces, separator), schema)
-    return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    schema = T.StructType([joined.schema[name] for name in carried]).add("text", "string")
+    return joined.mapInArrow(partial(_lay_out_pieces, separator), schema).toDF(*others, "text")

@@ -98,6 +98,14 @@ def test_decoding_skips_unknown_ids_and_does_not_shuffle(spark):
     assert "BroadcastHashJoin" in physical_plan(decoded) and "hashpartitioning" not in physical_plan(decoded)
 
 
+def test_decoding_keeps_columns_named_like_its_own(spark):
+    schema = "text string, piece int, token_ids array<int>, ids array<string>, other_0 struct<a: int>, `a.b` int"
+    rows = [("stale", 1, [64, 65, 64], ["x"], (2,), 3), (None,) * 6]
+    decoded = bpe.decode(spark.createDataFrame(rows, schema), BYTES)
+    assert decoded.columns == ["piece", "ids", "other_0", "a.b", "text"]
+    assert decoded.collect() == [(1, ["x"], (2,), 3, "aba"), (None, None, None, None, "")]
+
+
 def test_no_documents_give_no_encodings(spark):
     assert not records(bpe.decode(bpe.encode(documents(spark, []), WORDS), WORDS))
 
