@@ -22,7 +22,7 @@ from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.functions.sizes import quoted
 from claimspark.llm.columns import packed, whole_text
 from claimspark.llm.ragged import code_points, offsets_of, slices_by_bytes
-from claimspark.llm.sharing import share, use_small_batches
+from claimspark.llm.sharing import retry_stalled_workers, share, use_small_batches
 from claimspark.llm.vocabulary import Vocabulary, byte_alphabet
 
 TOKEN_COLUMNS = ("token_ids", "token_bytes")
@@ -130,6 +130,7 @@ def encode(docs: DataFrame, tokenizer_file: str, common_words: int = MAX_COMMON_
     """
     context, vocabulary = docs.sparkSession.sparkContext, Vocabulary.load(tokenizer_file)
     use_small_batches(docs.sparkSession)
+    retry_stalled_workers(docs.sparkSession)
     shared = share(docs.sparkSession, vocabulary)
     texts = docs.select(
         packed(docs, ["text", *TOKEN_COLUMNS]),
@@ -185,6 +186,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     text. Every row comes back once, with ``text`` as its last column in place of any that it had. A byte-level
     vocabulary restores the original text; one without a decoder puts spaces between pieces.
     """
+    retry_stalled_workers(encoded.sparkSession)
     pieces, separator = _piece_table(encoded.sparkSession, Vocabulary.load(tokenizer_file))
     others = encoded.drop("token_ids", "text").columns
     carried = [f"other_{number}" for number in range(len(others))]

@@ -17,6 +17,7 @@ from claimspark.functions.draws import DEFAULT_SEED, Draws
 from claimspark.functions.sizes import value_bytes
 from claimspark.llm.columns import packed
 from claimspark.llm.groups import replicate
+from claimspark.llm.sharing import retry_stalled_workers
 from claimspark.operators.joins import lookup_join
 from claimspark.operators.ordering import sum_before
 from claimspark.sources.files import read_parquet
@@ -88,6 +89,7 @@ def write_shuffled_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
+    retry_stalled_workers(docs.sparkSession)
     rows = docs.select(packed(docs, PLACE_COLUMNS))
     row = rows.schema["row"]
     rows = rows.withColumn("digest", _digest(row.dataType))

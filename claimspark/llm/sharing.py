@@ -1,10 +1,15 @@
-"""Getting data to Python workers: objects that each worker keeps, and batches of a modest size."""
+"""Getting data to Python workers: objects that each worker keeps, modest batches, and a way out of a stall."""
 
 import pickle
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+SILENCE_SETTING = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
+KILL_SETTING = "spark.sql.execution.pyspark.udf.killOnIdleTimeout"
+
+_CLUSTER_SILENCE_SETTING = "spark.python.worker.idleTimeoutSeconds"
+_LONGEST_SILENCE = "90s"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 * 2**20
 
@@ -29,3 +34,15 @@ def use_small_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def retry_stalled_workers(spark: SparkSession) -> None:
+    """Have Spark end a Python worker that neither reads nor writes for 90 seconds, so that its task is run again.
+
+    A step that streams texts both ways keeps the worker's socket full in both directions. If that connection jams,
+    neither side gets an error and the task would wait for ever. The limit stays for the rest of the session. A session
+    or cluster that has chosen an idle timeout of its own, even 0 for none, is left alone.
+    """
+    if all(spark.conf.get(name, None) is None for name in (SILENCE_SETTING, _CLUSTER_SILENCE_SETTING)):
+        spark.conf.set(SILENCE_SETTING, _LONGEST_SILENCE)
+        spark.conf.set(KILL_SETTING, True)

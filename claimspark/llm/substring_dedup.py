@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from claimspark.llm.columns import packed
 from claimspark.llm.ragged import ranges, rank_in_run, run_starts, slices_by_bytes
+from claimspark.llm.sharing import retry_stalled_workers
 
 REMOVAL_COLUMNS = ("n_words", "n_removed", "removed_spans")
 
@@ -242,6 +243,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window must have at least one word")
+    retry_stalled_workers(docs.sparkSession)
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), packed(docs, ["text"])
     )
