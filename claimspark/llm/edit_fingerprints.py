@@ -3,21 +3,28 @@
 This is the embedding of Chakraborty, Goldenberg and Koucký (2016). A walk writes out the character it stands on, and
 a coin that depends only on the step and that character decides whether it moves on. All texts share the coins, so two
 walks that an insertion has put out of step tend to meet again, and from then on write the same. A fingerprint samples
-the output of several walks. Bands of samples bring likely copies together, and the true edit distance decides.
+the output of several walks.
+
+A long insertion or many small edits keep walks from the first character out of step. The search therefore restarts
+them at anchors, which the content picks wherever it stands. What such a short walk writes is a band. Bands bring likely
+copies together, and the true edit distance decides.
 """
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspark.arrays import to_arrays
 from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.llm.columns import whole_text
+from claimspark.llm.edit_distance import within_edits
 from claimspark.llm.groups import connected_components, with_group_minimum
-from claimspark.llm.ragged import code_points, lockstep, offsets_of, slices_by_bytes
+from claimspark.llm.ragged import code_points, lockstep, offsets_of, rank_in_run, slices_by_bytes
 from claimspark.llm.sharing import share
 from claimspark.operators.joins import lookup_join
 from claimspark.operators.ordering import top_per_group
@@ -28,6 +35,33 @@ _COIN_PERIOD = 2**12
 _SPOTS_PER_SAMPLE = 48
 _SLICE_BYTES = 20 * 2**20
 
+_ANCHORS = 256
+_ANCHORED_WALKS = 64
+# Each anchor leaves a mark of four bits, and sixteen marks fill a word.
+_MARK_WORDS = _ANCHORS // 16
+_LOW_HALF = np.uint64(2**32 - 1)
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+class _Scale(NamedTuple):
+    """For pairs whose shorter text has ``min_length`` or more: the characters of an anchor and the steps of a walk."""
+
+    min_length: int
+    width: int
+    steps: int
+
+
+def _scales(max_edit_share: float) -> list[_Scale]:
+    """Anchors and walks must fit between edits, yet be long enough to tell long texts apart."""
+    shrink = 0.1 / max(max_edit_share, 0.1)
+    sizes = [(0, 2, 4), (32, 4, 14), (128, 6, 22), (512, 8, 32), (8192, 12, 36)]
+    return [_Scale(length, max(1, int(width * shrink)), int(steps * shrink)) for length, width, steps in sizes]
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> 31)) * _ODD_FACTOR
+    return (values ^ (values >> 29)) * _ODD_FACTOR
+
 
 def _symbols(text: str) -> np.ndarray:
     """One byte per character: Latin-1 characters stand for themselves, and others are hashed."""
@@ -100,6 +134,38 @@ class EditEmbedding:
             found += [self._sample(*text).tobytes().hex() for text in zip(each, written)]
         return found
 
+    def _anchors(self, symbols: np.ndarray, width: int) -> np.ndarray:
+        """The runs of ``width`` symbols whose hashes follow some fixed values: the hash above, the place below.
+
+        Two texts agree in an anchor as often as a run of either is in both. Repeats of a run count separately.
+        """
+        places = np.arange(len(symbols) - width + 1, dtype=np.uint64)
+        hashes = np.full(len(places), self.seed, np.uint64)
+        for offset in range(width):
+            hashes = (hashes + symbols[offset : offset + len(places)]) * _ODD_FACTOR
+        runs = np.sort(_mixed(hashes) & ~_LOW_HALF | places)
+        hashes, places = runs & ~_LOW_HALF, runs & _LOW_HALF
+        runs = np.sort(_mixed(hashes | rank_in_run(hashes).astype(np.uint64)) & ~_LOW_HALF | places)
+        return runs.take(runs.searchsorted(np.arange(_ANCHORS, dtype=np.uint64) * (2**64 // _ANCHORS)), mode="wrap")
+
+    def sketches(self, texts: pa.Array, scale: _Scale) -> np.ndarray:
+        """Per non-null text: the words that hold its anchors' marks, then a band for each walk from an anchor."""
+        padding = "\0" * scale.width
+        each = [_symbols(padding[1:] + text.as_py() + padding) for text in texts]
+        anchors = np.array([self._anchors(symbols, scale.width) for symbols in each])
+        symbols, offsets = np.concatenate(each), offsets_of(np.array([len(symbols) for symbols in each]))[:, None]
+
+        starts, numbers = anchors[:, :: _ANCHORS // _ANCHORED_WALKS], np.arange(_ANCHORED_WALKS)
+        at, coins = offsets[:-1] + (starts & _LOW_HALF).astype(np.int64), numbers % self.walks * _SYMBOLS
+        bands = _mixed(starts & ~_LOW_HALF | (scale.min_length * _ANCHORED_WALKS + numbers).astype(np.uint64))
+        for stays in self._stays[: scale.steps]:
+            written = symbols[at]
+            bands = _mixed(bands + written)
+            at = np.minimum(at + (stays[coins + written] == 1), offsets[1:] - 1)
+
+        marks = (anchors >> 32).astype(np.uint8) & 15
+        return np.hstack([(marks[:, ::2] << 4 | marks[:, 1::2]).view("<i8"), bands.view(np.int64)])
+
 
 def edit_fingerprint(text: Column, embedding: EditEmbedding = EditEmbedding()) -> Column:
     """A hex string of fixed length that samples the whole of a text, however long. Null counts as empty.
@@ -130,22 +196,63 @@ def likeness(left: Column, right: Column) -> Column:
     return F.transform(F.array(F.array(F.unhex(left), F.unhex(right))), agreeing)[0]
 
 
-def _band_members(texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
-    digits = 2 * embedding.samples_per_band
-    starts = F.sequence(F.lit(1), F.length("fingerprint"), F.lit(digits))
-    bands = F.transform(starts, lambda start: F.xxhash64(start, F.substring("fingerprint", start, digits)))
-    return texts.select("node", "length", F.explode(bands).alias("band"))
+def _sketched(texts: DataFrame, max_edit_share: float, embedding: EditEmbedding) -> DataFrame:
+    """The ``marks`` and ``bands`` of each text, at its own ``scale`` and at those that a shorter copy can have."""
+    shared, scales = share(texts.sparkSession, embedding), _scales(max_edit_share)
+
+    @F.arrow_udf("array<long>")
+    def sketch(values: pa.Array, numbers: pa.Array) -> pa.Array:
+        found = np.empty((len(values), _MARK_WORDS + _ANCHORED_WALKS), np.int64)
+        for number in np.unique(numbers.to_numpy()):
+            rows = np.flatnonzero(numbers.to_numpy() == number)
+            chosen = values.take(rows)
+            for part in slices_by_bytes(chosen, _SLICE_BYTES):
+                found[rows[part]] = shared.value.sketches(chosen[part], scales[number])
+        return to_arrays(found)
+
+    def scale_of(length: Column) -> Column:
+        return sum((length >= scale.min_length).cast("int") for scale in scales[1:])
+
+    needed = F.sequence(scale_of(F.floor((1 - max_edit_share) * F.col("length"))), scale_of(F.col("length")))
+    sketched = texts.withColumn("scale", F.explode(needed)).withColumn("sketch", sketch("text", "scale"))
+    marks, bands = F.slice("sketch", 1, _MARK_WORDS), F.slice("sketch", _MARK_WORDS + 1, _ANCHORED_WALKS)
+    return sketched.select("node", "scale", "length", marks.alias("marks"), bands.alias("bands"))
+
+
+def _likely(pairs: DataFrame, max_edit_share: float) -> DataFrame:
+    """The pairs of similar length that share half as many anchors as edits scattered up to the limit would leave.
+
+    One common line can make a band agree. This tells such pairs from copies before their texts are fetched.
+    """
+    intact = [(1 - max_edit_share) ** scale.width for scale in _scales(max_edit_share)]
+    # The marks of different anchors are equal one time in sixteen.
+    most_unequal = F.lit([_ANCHORS * (1 - runs / (2 - runs) / 2) * 15 / 16 for runs in intact])[F.col("scale")]
+    words = [f"(marks[{word}] ^ other_marks[{word}])" for word in range(_MARK_WORDS)]
+    lowest_bits = int("1" * 16, 16)
+    unequal = " + ".join(f"bit_count(({x} | ({x} >> 1) | ({x} >> 2) | ({x} >> 3)) & {lowest_bits})" for x in words)
+    allowed = F.ceil(max_edit_share * F.greatest("length", "other_length"))
+    likely = pairs.where((F.abs(F.col("length") - F.col("other_length")) <= allowed) & (F.expr(unequal) <= most_unequal))
+    return likely.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
     """The pairs (``node``, ``other``) whose texts really are that close."""
-    ours, theirs = texts.select("node", "text"), texts.selectExpr("node AS other", "text AS other_text")
+
+    @F.arrow_udf("boolean")
+    def is_close(lefts: pa.Array, rights: pa.Array, limits: pa.Array) -> pa.Array:
+        rows = zip(lefts, rights, limits)
+        return pa.array([within_edits(*(value.as_py() for value in row)) for row in rows], pa.bool_())
+
+    pairs = snapshot(pairs.distinct())
+    ours = lookup_join(texts.select("node", "text"), pairs.select("node").distinct(), ["node"])
+    theirs = texts.selectExpr("node AS other", "text AS other_text")
+    theirs = lookup_join(theirs, pairs.select("other").distinct(), ["other"])
     allowed = f"CAST({float(max_edit_share)} * greatest(length(text), length(other_text)) AS INT)"
-    both = lookup_join(lookup_join(snapshot(pairs.distinct()), ours, ["node"]), theirs, ["other"])
+    both = lookup_join(lookup_join(pairs, ours, ["node"]), theirs, ["other"])
     # Pairs are small until they get their texts, and Spark would leave all the comparing to a few tasks.
     spread = both.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node", "other")
-    distances = snapshot(spread.selectExpr("node", "other", f"levenshtein(text, other_text, {allowed}) AS edits"))
-    return distances.where("edits >= 0").drop("edits")
+    verdicts = snapshot(spread.select("node", "other", is_close("text", "other_text", F.expr(allowed)).alias("close")))
+    return verdicts.where("close").drop("close")
 
 
 def _with_root(df: DataFrame, roots: DataFrame) -> DataFrame:
@@ -157,32 +264,35 @@ def edit_duplicate_classes(
 ) -> DataFrame:
     """Per row, its ``doc_id`` and ``class_id``: the smallest id that near-duplicate links lead to.
 
-    Two texts link if their fingerprints agree in a whole band and their edit distance is at most ``max_edit_share``
-    of the longer one. No link is false; the chance of missing one grows with the number of edits.
+    Two texts link if a walk from a common anchor writes the same in both, they share enough other anchors, and their
+    edit distance is at most ``max_edit_share`` of the longer one. No link is false. One is rarely missed, unless the
+    edits are near the limit and so evenly spaced that hardly a walk fits between two.
 
     Equal texts are compared once. A band's members are first checked against one of them, which is all that a group
-    of near copies needs. Only those that this leaves in another class are checked against the rest. Null and empty
-    texts form one class, repeated rows are repeated, and a class without any id has a null ``class_id``.
+    of near copies needs. Only those that this leaves outside the band's largest class are checked against the rest.
+    Null and empty texts form one class, repeated rows are repeated, and a class without any id has a null ``class_id``.
     """
-    rows = docs.select("doc_id", whole_text().alias("text")).withColumn("node", F.unhex(F.sha2("text", 256)))
-    distinct = top_per_group(rows, ["node"], [F.asc_nulls_last("doc_id")], 1, "copy").drop("copy")
-    prints = {"length": F.length("text"), "fingerprint": edit_fingerprint(F.col("text"), embedding)}
-    texts = snapshot(distinct.withColumns(prints))
-
-    members = snapshot(with_group_minimum(_band_members(texts, embedding), "band", "node", "leader"))
-    to_leaders = members.where("node != leader").selectExpr("node", "leader AS other")
-    roots = connected_components(_verified(to_leaders, texts, max_edit_share))
-
-    placed = snapshot(_with_root(members, roots))
-    leaders = placed.where("node = leader").selectExpr("band", "root AS leader_root")
-    followers = placed.where("node != leader")
-    strays = lookup_join(followers, leaders, ["band"]).where("root != leader_root")
-    others = strays.selectExpr("band", "node AS other", "root AS other_root", "length AS other_length")
-    similar_length = F.abs(F.col("length") - F.col("other_length")) <= F.ceil(
-        max_edit_share * F.greatest("length", "other_length")
-    )
-    undecided = lookup_join(followers, others, ["band"]).where("root != other_root").where(similar_length)
-    roots = connected_components(roots.union(_verified(undecided.select("node", "other"), texts, max_edit_share)))
-
-    classes = with_group_minimum(_with_root(texts.select("node", "doc_id"), roots), "root", "doc_id", "class_id")
-    return lookup_join(rows.drop("text"), classes.select("node", "class_id"), ["node"]).drop("node")
+    rows = docs.select("doc_id", whole_text().alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    distinct = top_per_group(rows, ["digest"], [F.asc_nulls_last("doc_id")], 1, "copy").drop("copy")
+    texts = snapshot(distinct.withColumns({"node": F.monotonically_increasing_id(), "length": F.length("text")}))
+    sketches = snapshot(_sketched(texts, max_edit_share, embedding))
+    ours = sketches.drop("bands")
+    as_other = ["node AS other", "length AS other_length", "marks AS other_marks"]
+
+    members = with_group_minimum(sketches.selectExpr("node", "scale", "explode(bands) AS band"), "band", "node", "other")
+    followers = snapshot(members.where("node != other"))
+    to_leaders = lookup_join(snapshot(followers.drop("band").distinct()), ours, ["node", "scale"])
+    to_leaders = lookup_join(to_leaders, ours.selectExpr("scale", *as_other), ["other", "scale"])
+    roots = connected_components(_verified(_likely(to_leaders, max_edit_share), texts, max_edit_share))
+
+    placed = snapshot(_with_root(followers.drop("other"), roots))
+    sizes = placed.groupBy("band", "root").count().groupBy("band")
+    mixed = sizes.agg(F.max(F.struct("count", "root"))["root"].alias("main_root"), F.count("*").alias("classes"))
+    contested = lookup_join(lookup_join(placed, mixed.where("classes > 1"), ["band"]), ours, ["node", "scale"])
+    strays = contested.where("root != main_root").selectExpr("band", "root AS other_root", *as_other)
+    undecided = lookup_join(contested, strays, ["band"]).where("root = main_root OR root < other_root")
+    roots = connected_components(roots.union(_verified(_likely(undecided, max_edit_share), texts, max_edit_share)))
+
+    named = _with_root(texts.select("node", "digest", "doc_id"), roots)
+    classes = with_group_minimum(named, "root", "doc_id", "class_id")
+    return lookup_join(rows.drop("text"), classes.select("digest", "class_id"), ["digest"]).drop("digest")

@@ -1,12 +1,14 @@
 """Edit fingerprints follow the walk's definition, reflect edit distance, and find planted copies."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from claimspark.llm import queries
+from claimspark.llm.edit_distance import within_edits
 from claimspark.llm.edit_fingerprints import EditEmbedding, edit_duplicate_classes, edit_fingerprint, likeness
 from tests.helpers import assert_rows, frame, records, stored, tuples
 from tests.llm.texts import AWKWARD, documents, prose, with_clashing_columns
@@ -73,6 +75,45 @@ def test_classes_hold_the_planted_copies_and_nothing_else(spark):
     assert_rows(edit_duplicate_classes(with_clashing_columns(documents(spark, texts, ids), "node")), zip(ids, classes))
 
 
+def with_words_replaced(text: str, edits: int, seed: int) -> str:
+    rng, words = random.Random(seed), text.split(" ")
+    for place in rng.sample(range(len(words)), len(words)):
+        if len(words[place]) <= edits:
+            edits -= len(words[place])
+            words[place] = "x" * rng.randint(1, len(words[place]))
+    return " ".join(words)
+
+
+def test_copies_at_the_edit_limit_are_found_wherever_the_edits_lie(spark):
+    # The texts and their corrupted copies are made up for the test.
+    changes = {
+        "line added": lambda text, edits, seed: prose(-seed - 1, edits)[: edits - 1] + "\n" + text,
+        "line dropped": lambda text, edits, seed: text[edits:],
+        "words": with_words_replaced,
+        "characters": edited,
+    }
+    cases = [(kind, words) for kind in changes for words in (4, 20, 80, 300, 1300)]
+    texts = []
+    for seed, (kind, words) in enumerate(cases * 10):
+        text = prose(seed, words)
+        texts += [text, changes[kind](text, len(text) // 10, seed)]
+    classes = dict(tuples(edit_duplicate_classes(documents(spark, texts))))
+    found = Counter(case for seed, case in enumerate(cases * 10) if classes[2 * seed + 1] == 2 * seed)
+    assert {case: found[case] for case in cases if found[case] < 9} == {}
+    assert all(class_id // 2 == doc_id // 2 for doc_id, class_id in classes.items())
+
+
+def test_edit_limit_is_exact(spark):
+    # The texts and their corrupted copies are made up for the test.
+    pairs = [(left, right) for left in AWKWARD[1:] for right in AWKWARD[1:]]
+    for seed in range(1, 40):
+        text, line = prose(seed, 8 * seed), prose(100 + seed, seed)
+        variants = [edited(text, 3 * seed, seed), line + text[: -len(line)], text[len(line) :] + line, line + text, line]
+        pairs += [(text, variant) for variant in variants]
+    for left, right, edits in frame(spark, pairs, "a string, b string").select("*", F.levenshtein("a", "b")).collect():
+        assert within_edits(left, right, edits) and not within_edits(left, right, edits - 1)
+
+
 def test_no_documents_give_no_classes(spark):
     assert not records(edit_duplicate_classes(documents(spark, [])))
 
