@@ -1,13 +1,23 @@
-"""The arithmetic of a linear support vector classifier on a bounded number of rows."""
+"""The arithmetic of a linear support vector classifier, on blocks of rows that stay on the executors.
+
+Each step adds up a few sums per block, whose size depends on the columns only.
+"""
+
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import SparkSession
 
 from claimspark.arrays import row_slices
+from claimspark.sources.workspace import shared_folder
 
 # The solver stops once it has proved its loss to be within this share of the least possible.
 TOLERANCE = 1e-6
 
 _MAX_STEPS = 500
+_STEPS_PER_CHECKPOINT = 64
 _WORKING_CELLS = 2**17
 _CURVE_STEPS = 50
 _TINY_PENALTY = 1e-8
@@ -18,57 +28,132 @@ def _weighted_gram(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return sum(run.T @ run for run in runs)
 
 
-def _room(values: np.ndarray, moves: np.ndarray) -> float:
-    """The share of a move, up to all of it, that leaves no value negative."""
-    return 1 / max(1.0, (-moves / values).max())
+def _added(left: tuple, right: tuple) -> tuple:
+    return tuple(ours + theirs for ours, theirs in zip(left, right))
 
 
-def widest_margin(rows: np.ndarray, labels: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, float]:
-    """The coefficients and intercept that minimize half their square plus the rows' hinge losses at ``prices``.
+class _Step(NamedTuple):
+    """A ``move`` of the coefficients. It aims at a ``target`` gap per slack and corrects a share of a predictor."""
 
-    This is Mehrotra's predictor-corrector method, reduced to one equation per column (Ferris and Munson, 2002).
-    Each row has two slacks, its surplus of margin and its violation, and a multiplier for each.
-    """
+    predictor: np.ndarray
+    share: float
+    target: float
+    move: np.ndarray
+
+
+class _Rows:
+    """A block of rows. Each has two slacks, its surplus of margin and its violation, and a multiplier for each."""
+
+    def __init__(self, state: tuple):
+        self.signed, self.prices, self.slacks, self.multipliers = state
+        self.stiffness = 1 / (self.slacks / self.multipliers).sum(axis=0)
+
+    def _pull(self, change: np.ndarray) -> np.ndarray:
+        return (self.stiffness * (change[0] - change[1])) @ self.signed
+
+    def _follow(self, move: np.ndarray, wanted: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """The moves after which, to first order, each slack times its multiplier is as ``wanted``."""
+        change = wanted / self.multipliers - self.slacks
+        shift = np.outer([1, -1], self.stiffness * (change[0] - change[1] - self.signed @ move))
+        return change - self.slacks * shift / self.multipliers, shift
+
+    def _corrected(self, step: _Step) -> tuple[np.ndarray, np.ndarray]:
+        slack_move, shift = self._follow(step.predictor, 0.0)
+        return self._follow(step.move, step.target - step.share * slack_move * shift)
+
+    def _room(self, slack_move: np.ndarray, shift: np.ndarray) -> float:
+        return 1 / max(1.0, (-slack_move / self.slacks).max(), (-shift / self.multipliers).max())
+
+    def equations(self) -> tuple:
+        """The block's part of the number of slacks, the gap, the hinge loss and both sides of the Newton system."""
+        gap, gram = (self.slacks * self.multipliers).sum(), _weighted_gram(self.signed, self.stiffness)
+        pull = self.multipliers[0] @ self.signed - self._pull(self.slacks)
+        return self.slacks.size, gap, self.prices @ self.slacks[1], gram, pull
+
+    def foresee(self, predictor: np.ndarray) -> tuple[float, tuple]:
+        """The room for a predictor; its linear and square effect on the gap, and the two pulls of a corrector."""
+        slack_move, shift = self._follow(predictor, 0.0)
+        linear, square = self.slacks * shift + self.multipliers * slack_move, slack_move * shift
+        pulls = self._pull(1 / self.multipliers), self._pull(square / self.multipliers)
+        return self._room(slack_move, shift), (linear.sum(), square.sum(), *pulls)
+
+    def room(self, step: _Step) -> float:
+        """The share of a step, up to all of it, that leaves no slack or multiplier negative."""
+        return self._room(*self._corrected(step))
+
+    def after(self, step: _Step, share: float) -> tuple:
+        slack_move, shift = self._corrected(step)
+        return self.signed, self.prices, self.slacks + share * slack_move, self.multipliers + share * shift
+
+
+def _start(block: tuple) -> list[tuple]:
+    rows, labels, prices = block
     signed = np.column_stack([rows, np.ones(len(rows))])
     signed *= 2 * labels[:, None] - 1
-    penalties, point = np.append(np.ones(rows.shape[1]), _TINY_PENALTY), np.zeros(signed.shape[1])
     slacks, multipliers = np.outer([1.0, 2.0], np.ones(len(rows))), np.outer([0.5, 0.5], prices)
-    unmet = 1.0
+    runs = row_slices(*signed.shape, _WORKING_CELLS)
+    return [(signed[run], prices[run], slacks[:, run], multipliers[:, run]) for run in runs]
 
-    def newton_move(wanted: np.ndarray | float) -> tuple[np.ndarray, ...]:
-        """The moves after which, to first order, each slack times its multiplier is as ``wanted``."""
-        change = wanted / multipliers - slacks
-        pull = change[0] - change[1]
-        move = np.linalg.solve(system, (multipliers[0] + stiffness * pull) @ signed - penalties * point)
-        shift = np.outer([1, -1], stiffness * (pull - signed @ move))
-        return move, change - slacks * shift / multipliers, shift
-
-    for _ in range(_MAX_STEPS):
-        gap, loss = (slacks * multipliers).sum(), point**2 @ penalties / 2 + prices @ slacks[1]
-        if gap <= TOLERANCE * (1 + loss) and unmet <= TOLERANCE:
-            return point[:-1], float(point[-1])
-        stiffness = 1 / (slacks / multipliers).sum(axis=0)
-        system = np.diag(penalties) + _weighted_gram(signed, stiffness)
-        _, slack_move, shift = newton_move(0.0)
-        share = min(_room(slacks, slack_move), _room(multipliers, shift))
-        left = ((slacks + share * slack_move) * (multipliers + share * shift)).sum()
-        move, slack_move, shift = newton_move((left / gap) ** 3 * gap / slacks.size - share * slack_move * shift)
-        share = 0.99 * min(_room(slacks, slack_move), _room(multipliers, shift))
-        point, slacks, multipliers = point + share * move, slacks + share * slack_move, multipliers + share * shift
-        # The start does not balance the multipliers against the coefficients; each step makes up its share of that.
-        unmet *= 1 - share
-    raise ArithmeticError("The classifier did not converge; are all inputs finite?")
-
-
-def platt_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and offset that turn margins into log odds. If no rising curve fits, margins are taken as they are."""
-    frauds = labels.sum()
-    if frauds in (0, len(labels)):
+
+def widest_margin(blocks: RDD) -> tuple[np.ndarray, float]:
+    """The coefficients and intercept that minimize half their square plus the rows' hinge losses at their prices.
+
+    A block is a matrix of rows, their labels and their prices. This is Mehrotra's predictor-corrector method, reduced
+    to one equation per column (Ferris and Munson, 2002).
+    """
+    shared_folder(SparkSession.active())
+    states = [blocks.flatMap(_start).persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        columns = states[0].map(lambda block: block[0].shape[1]).max()
+        penalties, point, unmet = np.append(np.ones(columns - 1), _TINY_PENALTY), np.zeros(columns), 1.0
+        for number in range(1, _MAX_STEPS + 1):
+            state = states[-1]
+            if number % _STEPS_PER_CHECKPOINT == 0:
+                state.checkpoint()
+            slacks, gap, hinges, gram, pull = state.map(lambda block: _Rows(block).equations()).reduce(_added)
+            if len(states) > 1:
+                states.pop(0).unpersist()
+            if gap <= TOLERANCE * (1 + point**2 @ penalties / 2 + hinges) and unmet <= TOLERANCE:
+                return point[:-1], float(point[-1])
+            solve, pull = partial(np.linalg.solve, np.diag(penalties) + gram), pull - penalties * point
+            predictor = solve(pull)
+            foreseen = state.map(_Rows).map(partial(_Rows.foresee, predictor=predictor))
+            share, sums = foreseen.reduce(lambda left, right: (min(left[0], right[0]), _added(left[1], right[1])))
+            linear, square, centering, correction = sums
+            target = ((gap + share * linear + share**2 * square) / gap) ** 3 * gap / slacks
+            step = _Step(predictor, share, target, solve(pull + target * centering - share * correction))
+            share = 0.99 * state.map(_Rows).map(partial(_Rows.room, step=step)).min()
+            moved = state.map(_Rows).map(partial(_Rows.after, step=step, share=share))
+            states.append(moved.persist(StorageLevel.MEMORY_AND_DISK))
+            point = point + share * step.move
+            # The start does not balance the multipliers against the coefficients; each step makes up its share of that.
+            unmet *= 1 - share
+        raise ArithmeticError("The classifier did not converge; are all inputs finite?")
+    finally:
+        for state in states:
+            state.unpersist()
+
+
+def _curve_equations(block: tuple, curve: np.ndarray, targets: np.ndarray) -> tuple:
+    margins, labels = block
+    design = np.column_stack([margins, np.ones(len(margins))])
+    chances = (1 + np.tanh(design @ curve / 2)) / 2
+    return _weighted_gram(design, chances * (1 - chances)), (targets[labels] - chances) @ design
+
+
+def platt_curve(blocks: RDD) -> tuple[float, float]:
+    """The slope and offset that turn margins into log odds. If no rising curve fits, margins are taken as they are.
+
+    A block is some margins and their labels.
+    """
+    legit, frauds = blocks.map(lambda block: np.bincount(block[1], minlength=2)).fold(np.zeros(2), np.add)
+    if not (legit and frauds):
         return 1.0, 0.0
-    targets = np.where(labels, (frauds + 1) / (frauds + 2), 1 / (len(labels) - frauds + 2))
-    design, curve = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    targets, curve = np.array([1 / (legit + 2), (frauds + 1) / (frauds + 2)]), np.zeros(2)
     for _ in range(_CURVE_STEPS):
-        chances = (1 + np.tanh(design @ curve / 2)) / 2
-        curvature = _weighted_gram(design, chances * (1 - chances)) + np.eye(2)
-        curve += np.linalg.solve(curvature, (targets - chances) @ design)
+        curvature, pull = blocks.map(partial(_curve_equations, curve=curve, targets=targets)).reduce(_added)
+        move = np.linalg.solve(curvature + np.eye(2), pull)
+        curve = curve + move
+        if np.abs(move).max() <= TOLERANCE:
+            break
     return tuple(curve.tolist()) if curve[0] > 0 else (1.0, 0.0)

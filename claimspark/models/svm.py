@@ -6,13 +6,16 @@ A sigmoid fitted to held-out margins (Platt, 1999) turns them into probabilities
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimspark.arrays import apply_to_complete, row_slices, to_arrays, to_matrix
+from claimspark.arrays import apply_to_complete, row_slices, to_matrix
+from claimspark.concurrency import map_concurrently
 from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.functions.numbers import sigmoid
 from claimspark.models.features import FeatureSpace
@@ -89,30 +92,38 @@ class KernelSvm:
     def fit(self, train: TrainingSet) -> KernelModel:
         """Fit with gamma = 1 / (features x variance of all scaled training values).
 
-        One task finds the boundary. Another finds it without a fifth of the rows, whose margins give the sigmoid.
+        The boundary is found twice: from all rows, and without a fifth of them, whose margins give the sigmoid. Only
+        the landmarks and sums over blocks of rows leave the executors.
         """
-        shared, rng = train.shared, np.random.default_rng(self.seed)
-        inputs, labels = shared.value
-        gamma = 1 / (inputs.shape[1] * (float(inputs.var()) or 1))
-        landmarks = inputs[rng.permutation(train.size)[: self.landmarks]]
-        held_out = rng.permutation(train.size) < train.size // _HOLD_OUT_ONE_IN
+        seed = self.seed
+        drawn = train.rows.orderBy(F.xxhash64(F.lit("landmark"), F.lit(seed), "key"), "key").limit(self.landmarks)
+        landmarks = to_matrix(drawn.toArrow()["inputs"])
+        variance = train.rows.select(F.explode("inputs").alias("value")).agg(F.var_pop("value")).first()[0]
+        gamma = 1 / (landmarks.shape[1] * (variance or 1))
         eigenvalues, directions = np.linalg.eigh(_similarities(landmarks, landmarks, gamma))
         kept = eigenvalues > _MIN_EIGENVALUE
         basis = directions[:, kept] / np.sqrt(eigenvalues[kept])
         prices = self.penalty * np.array(balancing_weights(train.class_sizes))
 
-        def solve(hold_out: bool) -> np.ndarray:
-            scaled, classes = (values[~(held_out & hold_out)] for values in shared.value)
-            lifted = _weighted_similarities(scaled, landmarks, gamma, basis)
-            coefficients, intercept = widest_margin(lifted, classes, prices[classes])
+        def side(numbered: tuple, held_out: bool) -> tuple:
+            number, (inputs, labels) = numbered
+            places = np.random.default_rng([seed, number]).permutation(len(labels))
+            chosen = (places < len(labels) // _HOLD_OUT_ONE_IN) == held_out
+            return inputs[chosen], labels[chosen]
+
+        def lift(block: tuple) -> tuple:
+            inputs, labels = block
+            return _weighted_similarities(inputs, landmarks, gamma, basis), labels, prices[labels]
+
+        def solve(blocks: RDD) -> np.ndarray:
+            coefficients, intercept = widest_margin(blocks.map(lift))
             return np.append(basis @ coefficients, intercept)
 
-        @F.arrow_udf("array<double>")
-        def boundary(hold_out: pa.Array) -> pa.Array:
-            return to_arrays(np.array([solve(flag) for flag in hold_out.to_pylist()]))
+        def trial_margins(block: tuple) -> tuple:
+            inputs, labels = block
+            return _weighted_similarities(inputs, landmarks, gamma, trial[:-1]) + trial[-1], labels
 
-        tasks = train.rows.sparkSession.range(2, numPartitions=2).withColumn("boundary", boundary(F.col("id") == 1))
-        final, trial = to_matrix(tasks.toArrow().sort_by("id")["boundary"])
-        margins = _weighted_similarities(inputs[held_out], landmarks, gamma, trial[:-1]) + trial[-1]
-        curve = platt_curve(margins, labels[held_out])
+        fitted, held_out = (train.blocks.map(partial(side, held_out=flag)) for flag in (False, True))
+        final, trial = map_concurrently(train.rows.sparkSession, solve, [train.blocks.values(), fitted])
+        curve = platt_curve(held_out.map(trial_margins))
         return KernelModel(self.name, train.space, landmarks, final[:-1], gamma, float(final[-1]), *curve)

@@ -1,10 +1,12 @@
 """Labelled claims made ready for fitting."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import Broadcast
+import numpy as np
+from pyspark import RDD, Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from claimspark.sources.workspace import checkpoint
 
 MAX_FIT_ROWS = 100_000
 SHARDS = 4
+BLOCK_ROWS = 20_000
 
 # Another seed than the split's, so that the sample does not depend on how narrowly a row missed the test side.
 _SAMPLE_SEED = DEFAULT_SEED + 1
@@ -65,6 +68,19 @@ class TrainingSet:
     def size(self) -> int:
         return sum(self.class_sizes.values())
 
+    @cached_property
+    def blocks(self) -> RDD:
+        """By block number, a matrix of inputs and their labels: about ``BLOCK_ROWS`` rows at most, sorted by key.
+
+        The keys alone decide which rows share a block, so what a learner draws per block is the same on any cluster.
+        """
+        count = math.ceil(self.size / BLOCK_ROWS)
+        grouped = self.rows.groupBy(F.pmod(F.xxhash64("key"), F.lit(count)).alias("block"))
+        packed = grouped.agg(F.sort_array(F.collect_list(F.struct("key", "inputs", LABEL))).alias("rows"))
+        lists = packed.select("block", "rows.inputs", f"rows.{LABEL}").rdd
+        blocks = lists.map(lambda block: (block[0], (np.array(block[1], float), np.array(block[2], int))))
+        return blocks.partitionBy(min(count, lists.context.defaultParallelism), int)
+
     @cached_property
     def shared(self) -> Broadcast:
         """The matrix of inputs and the labels on every executor, for learners whose tasks each need all rows."""

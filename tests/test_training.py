@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimspark.jobs.release import train_and_serve
 from claimspark.jobs.training import REPORTED_METRICS, train_and_select
+from claimspark.models import training_set
 from claimspark.models.boosting import Boosting
 from claimspark.models.forest import Forest
 from claimspark.models.margins import platt_curve, widest_margin
@@ -154,6 +155,10 @@ def test_first_boosted_tree_takes_the_exact_newton_step(ring, ring_training):
         assert math.log(probability / (1 - probability)) == pytest.approx(0.1 * (frauds - rows / 2) / (rows / 4 + 1))
 
 
+def in_blocks(spark, *columns):
+    return spark.sparkContext.parallelize(zip(*(np.array_split(column, 3) for column in columns)), 2)
+
+
 def test_margin_is_at_least_as_good_as_that_of_mllib(spark):
     rng = np.random.default_rng(0)
     rows = rng.normal(size=(200, 3))
@@ -168,15 +173,36 @@ def test_margin_is_at_least_as_good_as_that_of_mllib(spark):
         return coefficients @ coefficients / 2 + prices @ hinges
 
     reached = loss(fitted.coefficients.toArray(), fitted.intercept)
-    assert 0.99 * reached < loss(*widest_margin(rows, labels, prices)) < reached * (1 + 1e-6)
+    assert 0.99 * reached < loss(*widest_margin(in_blocks(spark, rows, labels, prices))) < reached * (1 + 1e-6)
 
 
-def test_sigmoid_recovers_the_true_odds():
+def test_sigmoid_recovers_the_true_odds(spark):
     rng = np.random.default_rng(0)
     margins = rng.normal(size=20_000)
     labels = (rng.random(20_000) < 1 / (1 + np.exp(1 - 2 * margins))).astype(int)
-    assert platt_curve(margins, labels) == pytest.approx((2, -1), abs=0.1)
-    assert platt_curve(-margins, labels) == platt_curve(margins[:0], labels[:0]) == (1, 0)
+    assert platt_curve(in_blocks(spark, margins, labels)) == pytest.approx((2, -1), abs=0.1)
+    falling, empty = in_blocks(spark, -margins, labels), in_blocks(spark, margins[:0], labels[:0])
+    assert platt_curve(falling) == platt_curve(empty) == (1, 0)
+
+
+@pytest.mark.parametrize("learner", [KernelSvm(landmarks=32)])
+def test_learner_fits_several_blocks_without_fetching_the_rows(ring, learner, monkeypatch):
+    train = TrainingSet.prepare(ring.where("claim_id >= 300"), ["x", "y"])
+
+    def few_rows_only(fetch):
+        def checked(df):
+            assert len(rows := fetch(df)) <= 32
+            return rows
+
+        return checked
+
+    with monkeypatch.context() as patch:
+        patch.setattr(training_set, "BLOCK_ROWS", 200)
+        for name in ("collect", "toArrow", "toPandas"):
+            patch.setattr(type(ring), name, few_rows_only(getattr(type(ring), name)))
+        model = learner.fit(train)
+    assert train.blocks.count() == 5 and train.blocks.getNumPartitions() > 1
+    assert predict(ring.where("claim_id < 300"), model).where("prediction = fraud_reported").count() > 0.93 * 300
 
 
 def test_kernel_separates_a_ring_and_scores_copies_alike(ring, ring_training):
