@@ -1,15 +1,18 @@
 """The random forest (Breiman, 2001).
 
-Its trees do not depend on each other, so they are dealt out to the executors and all grow in one stage. Dividing the
-rows instead would take a job and a shuffle for every level.
+All trees grow together, a level per job, and the rows stay in their blocks. Each block counts its rows by node and by
+value of a tried feature. Spark merges these histograms, which are not binned, so every threshold is tried. Only the
+best splits leave the executors.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimspark.functions.draws import DEFAULT_SEED
@@ -22,83 +25,96 @@ from claimspark.sources.workspace import snapshot
 _LEAF = -1
 
 
-class _Level:
-    """The nodes at one depth of a growing tree, and the ``node`` at which each of its ``rows`` stands."""
-
-    def __init__(self, inputs: np.ndarray, ranks: np.ndarray, labels: np.ndarray, weights: np.ndarray):
-        self.inputs, self.ranks, self.weights = inputs, ranks, (weights, weights * labels)
-        self.rows = np.flatnonzero(weights)
-        self._enter(np.zeros(len(self.rows), np.intp), 1)
-
-    def _enter(self, node: np.ndarray, nodes: int) -> None:
-        self.node, self.nodes, self.sizes = node, nodes, np.bincount(node, minlength=nodes)
-        self.cover, self.fraud = (np.bincount(node, weights[self.rows], nodes) for weights in self.weights)
-
-    def best_splits(self, divisible: np.ndarray, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each divisible node, the feature among those ``tried`` and the threshold of least Gini impurity."""
-        rows, node = (values[divisible[self.node]] for values in (self.rows, self.node))
-        tries, span = tried.shape[1], len(self.ranks)
-        # One sort lines up the rows of every node along each of its features.
-        keys = ((node[:, None] * tries + np.arange(tries)) * span + self.ranks[rows[:, None], tried[node]]).ravel()
-        order = keys.argsort()
-        keys, rows = keys[order], rows[order // tries]
-        trials = keys // span
-        cuts = np.flatnonzero((keys[1:] != keys[:-1]) & (trials[1:] == trials[:-1]))
-        trial = trials[cuts]
-        owner = trial // tries
-
-        def left_of_cuts(weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
-            per_trial = np.repeat(totals * divisible, tries)
-            return weights[rows].cumsum()[cuts] - (per_trial.cumsum() - per_trial)[trial]
-
-        cover, fraud = map(left_of_cuts, self.weights, (self.cover, self.fraud))
-        purity = fraud**2 / cover + (self.fraud[owner] - fraud) ** 2 / (self.cover[owner] - cover)
-        purest = np.zeros(self.nodes)
-        np.maximum.at(purest, owner, purity)
-        leaders = np.flatnonzero(purity == purest[owner])
-        divided, first = np.unique(owner[leaders], return_index=True)
-        best = leaders[first]
-
-        feature, threshold = np.full(self.nodes, _LEAF), np.zeros(self.nodes)
-        feature[divided] = tried.ravel()[trial[best]]
-        below, above = (self.inputs[rows[cuts[best] + step], feature[divided]] for step in (0, 1))
-        threshold[divided] = np.minimum((below + above) / 2, np.nextafter(above, below))
-        return feature, threshold
-
-    def descend(self, feature: np.ndarray, threshold: np.ndarray) -> None:
-        """Move on to the children of the nodes that were split."""
-        is_split = feature != _LEAF
-        self.rows, node = (values[is_split[self.node]] for values in (self.rows, self.node))
-        goes_right = self.inputs[self.rows, feature[node]] > threshold[node]
-        self._enter(2 * (is_split.cumsum() - 1)[node] + goes_right, 2 * is_split.sum())
-
-
-def _grow_levels(level: _Level, rng: np.random.Generator, next_id: int, max_depth: int, min_rows: int) -> Iterator[dict]:
-    """Grow one tree from its root, and give each level's part of the node table."""
-    features = level.inputs.shape[1]
-    for depth in range(max_depth + 1):
-        share = level.fraud / level.cover
-        impurity = 2 * share * (1 - share)
-        divisible = (impurity > 0) & (level.sizes >= min_rows) & (depth < max_depth)
-        tried = rng.random((level.nodes, features)).argsort(axis=1)[:, : math.isqrt(features)]
-        feature, threshold = level.best_splits(divisible, tried)
-        ids, is_split = next_id + np.arange(level.nodes), feature != _LEAF
-        next_id += level.nodes
-        left = next_id + 2 * (is_split.cumsum() - 1)
-        yield {
-            "node_id": ids,
-            "node_depth": np.full(level.nodes, depth),
-            "feature_no": feature,
-            "threshold": threshold,
-            "left_id": np.where(is_split, left, _LEAF),
-            "right_id": np.where(is_split, left + 1, _LEAF),
-            "leaf_value": share,
-            "cover": level.cover,
-            "impurity": impurity,
-        }
-        if not is_split.any():
-            return
-        level.descend(feature, threshold)
+class _Level(NamedTuple):
+    """The nodes at one depth of a tree. Their ``counts`` are three rows: legit draws, fraud draws and distinct rows."""
+
+    counts: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+
+
+def _leaves(counts: np.ndarray) -> _Level:
+    return _Level(counts, np.full(counts.shape[1], _LEAF), np.zeros(counts.shape[1]))
+
+
+def _weighed(counts: np.ndarray, class_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of all draws, and that of the frauds."""
+    fraud = counts[1] * class_weights[1]
+    return counts[0] * class_weights[0] + fraud, fraud
+
+
+def _histogram(node: np.ndarray, value: np.ndarray, counts: np.ndarray) -> tuple:
+    """Add up the counts of equal node and value, in rising order and in the narrowest types."""
+    node, order = node.astype(np.min_scalar_type(node.max())), value.argsort()
+    order = order[node[order].argsort(kind="stable")]
+    node, value = node[order], value[order]
+    last = np.flatnonzero(np.append((node[1:] != node[:-1]) | (value[1:] != value[:-1]), True))
+    sums = np.diff(counts.take(order, axis=1).cumsum(axis=1, dtype=np.int64).take(last, axis=1), prepend=0)
+    return node[last], value[last], sums.astype(np.min_scalar_type(sums.max()))
+
+
+def _best_splits(histograms: Iterable[tuple], class_weights: np.ndarray) -> tuple:
+    """The nodes that can be split, with the purity, threshold and left counts of their cut of least Gini impurity."""
+    node, value, counts = _histogram(*(np.concatenate(parts, axis=-1) for parts in zip(*histograms)))
+    cuts = np.flatnonzero(node[1:] == node[:-1])
+    owner = node[cuts].astype(np.intp)
+    totals = np.array([np.bincount(node, row) for row in counts], np.int64)
+    before = (totals.cumsum(axis=1) - totals).take(owner, axis=1)
+    left = counts.cumsum(axis=1, dtype=np.int64).take(cuts, axis=1) - before
+    sides = (_weighed(side, class_weights) for side in (left, totals.take(owner, axis=1) - left))
+    purity = sum(fraud**2 / cover for cover, fraud in sides)
+    purest = np.zeros(totals.shape[1])
+    np.maximum.at(purest, owner, purity)
+    leaders = np.flatnonzero(purity == purest[owner])
+    divided, first = np.unique(owner[leaders], return_index=True)
+    best = leaders[first]
+    below, above = value[cuts[best]], value[cuts[best] + 1]
+    return divided, purity[best], np.minimum((below + above) / 2, np.nextafter(above, below)), left[:, best]
+
+
+class _Bootstrap(NamedTuple):
+    """Draws as many rows as there are, with replacement: first how many from each block, then which."""
+
+    seed: int
+    block_sizes: np.ndarray
+
+    def draw(self, tree_no: int, block_no: int, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of a block that a tree is grown on, and their counts."""
+        size = self.block_sizes.sum()
+        quotas = np.random.default_rng([self.seed, tree_no, 0, 1]).multinomial(size, self.block_sizes / size)
+        picks = np.random.default_rng([self.seed, tree_no, block_no]).integers(len(labels), size=quotas[block_no])
+        draws = np.bincount(picks, minlength=len(labels))
+        rows = np.flatnonzero(draws)
+        return rows, np.array([draws * (1 - labels), draws * labels, draws > 0]).take(rows, axis=1)
+
+
+def _search_level(blocks: RDD, bootstrap: _Bootstrap, growing: dict, class_weights: np.ndarray) -> dict:
+    """The best splits by tree and try. ``growing`` has each tree's splits, divisible nodes and features to try."""
+    shared = blocks.context.broadcast(growing)
+
+    def histograms(numbered: tuple) -> Iterator[tuple]:
+        block_no, (inputs, labels) = numbered
+        for tree_no, (splits, divisible, tried) in shared.value.items():
+            rows, counts = bootstrap.draw(tree_no, block_no, labels)
+            starts, node = rows * inputs.shape[1], np.zeros(len(rows), np.intp)
+            for feature, threshold in splits:
+                # Rows that have reached a leaf stay at node -1, which is appended to every level.
+                is_split = feature != _LEAF
+                left = np.append(np.where(is_split, 2 * (is_split.cumsum() - 1), _LEAF), _LEAF)
+                limit = np.append(np.where(is_split, threshold, np.inf), np.inf)
+                node = left[node] + (inputs.take(starts + feature[node]) > limit[node])
+            kept = np.flatnonzero(np.append(divisible, False)[node])
+            if len(kept):
+                starts, node, counts = starts[kept], node[kept], counts.take(kept, axis=1)
+                for try_no, feature in enumerate(tried):
+                    yield (tree_no, try_no), _histogram(node, inputs.take(starts + feature[node]), counts)
+
+    tasks = max(blocks.context.defaultParallelism, len(bootstrap.block_sizes))
+    best = blocks.flatMap(histograms).groupByKey(tasks).mapValues(lambda parts: _best_splits(parts, class_weights))
+    found = best.collectAsMap()
+    best.cleanShuffleDependencies()
+    shared.destroy()
+    return found
 
 
 @dataclass(frozen=True)
@@ -114,23 +130,68 @@ class Forest:
 
     def fit(self, train: TrainingSet) -> TreeModel:
         """Grow each tree on a bootstrap sample, trying every threshold of a random few features at each split."""
-        spark, shared = train.rows.sparkSession, train.shared
+        spark, name, schema = train.rows.sparkSession, self.name, to_arrow_schema(MODEL_NODES)
         class_weights = np.array(balancing_weights(train.class_sizes) if self.balanced else [1.0, 1.0])
-        name, seed, limits = self.name, self.seed, (self.max_depth, self.min_rows_to_split)
-        schema = to_arrow_schema(MODEL_NODES)
+        # Cut off from its own shuffles, which would otherwise be cleared together with those of the first level.
+        blocks = train.blocks.map(tuple)
+        blocks.checkpoint()
+        trees = self._grow(blocks, len(train.space.names), class_weights)
+        shared = spark.sparkContext.broadcast([list(map(tuple, levels)) for levels in trees])
 
-        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            inputs, labels = shared.value
-            ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in inputs.T])
+        def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tree_no in (number for batch in batches for number in batch["id"].to_pylist()):
-                rng = np.random.default_rng([seed, tree_no])
-                draws = np.bincount(rng.integers(len(labels), size=len(labels)), minlength=len(labels))
-                root = _Level(inputs, ranks, labels, draws * class_weights[labels])
-                levels = list(_grow_levels(root, rng, tree_no << 32, *limits))
-                columns = {column: np.concatenate([level[column] for level in levels]) for column in levels[0]}
-                nodes = len(columns["node_id"])
-                columns |= {"model": pa.repeat(name, nodes), "tree_no": np.full(nodes, tree_no)}
+                levels = shared.value[tree_no]
+                counts, feature, threshold = (np.concatenate(parts, axis=-1) for parts in zip(*levels))
+                cover, fraud = _weighed(counts, class_weights)
+                root, is_split, share = tree_no << 32, feature != _LEAF, fraud / cover
+                left = root + 2 * is_split.cumsum() - 1
+                columns = {
+                    "node_id": root + np.arange(len(feature)),
+                    "model": pa.repeat(name, len(feature)),
+                    "tree_no": np.full(len(feature), tree_no),
+                    "node_depth": np.arange(len(levels)).repeat([len(features) for _, features, _ in levels]),
+                    "feature_no": feature,
+                    "threshold": threshold,
+                    "left_id": np.where(is_split, left, _LEAF),
+                    "right_id": np.where(is_split, left + 1, _LEAF),
+                    "leaf_value": share,
+                    "cover": cover,
+                    "impurity": 2 * share * (1 - share),
+                }
                 yield pa.record_batch(columns).select(schema.names).cast(schema)
 
         numbers = spark.range(self.trees, numPartitions=min(self.trees, spark.sparkContext.defaultParallelism))
-        return TreeModel(self.name, train.space, snapshot(numbers.mapInArrow(grow, MODEL_NODES)))
+        return TreeModel(self.name, train.space, snapshot(numbers.mapInArrow(tabulate, MODEL_NODES)))
+
+    def _grow(self, blocks: RDD, features: int, class_weights: np.ndarray) -> list[list[_Level]]:
+        numbers, sizes = zip(*blocks.mapValues(lambda block: len(block[1])).collect())
+        bootstrap, tree_numbers = _Bootstrap(self.seed, np.bincount(numbers, sizes).astype(int)), range(self.trees)
+
+        def root_counts(numbered: tuple) -> np.ndarray:
+            block_no, (_, labels) = numbered
+            return np.array([bootstrap.draw(tree_no, block_no, labels)[1].sum(axis=1) for tree_no in tree_numbers])
+
+        trees = [[_leaves(counts[:, None])] for counts in blocks.map(root_counts).reduce(np.add)]
+        for depth in range(self.max_depth):
+            growing = {}
+            for tree_no, (*above, level) in enumerate(trees):
+                divisible = level.counts.all(axis=0) & (level.counts[2] >= self.min_rows_to_split)
+                if divisible.any():
+                    chances = np.random.default_rng([self.seed, tree_no, depth, 2]).random((features, len(divisible)))
+                    tried = chances.argsort(axis=0)[: math.isqrt(features)]
+                    growing[tree_no] = [(split.feature, split.threshold) for split in above], divisible, tried
+            if not growing:
+                break
+            found = _search_level(blocks, bootstrap, growing, class_weights)
+            for tree_no, (_, _, tried) in growing.items():
+                level = trees[tree_no][-1]
+                purest, left = np.zeros(len(level.feature)), np.zeros_like(level.counts)
+                for try_no, feature in enumerate(tried):
+                    nodes, purity, threshold, counts = found[tree_no, try_no]
+                    better = purity > purest[nodes]
+                    nodes = nodes[better]
+                    purest[nodes], left[:, nodes] = purity[better], counts[:, better]
+                    level.feature[nodes], level.threshold[nodes] = feature[nodes], threshold[better]
+                children = np.stack([left, level.counts - left], axis=2)[:, level.feature != _LEAF]
+                trees[tree_no].append(_leaves(children.reshape(len(children), -1)))
+        return trees

@@ -78,7 +78,7 @@ def gini_mass(weights, labels):
 def test_every_split_of_a_tree_is_the_best_one_for_its_bootstrap_rows(ring):
     train, learner = TrainingSet.prepare(ring.where("claim_id < 300"), ["x"]), Forest(trees=1, max_depth=6)
     nodes = {row["node_id"]: row for row in records(learner.fit(train).nodes)}
-    inputs, labels = train.shared.value
+    inputs, labels = map(np.array, zip(*train.rows.orderBy("key").select("inputs", "fraud_reported").collect()))
     draws = np.bincount(np.random.default_rng([learner.seed, 0]).integers(300, size=300), minlength=300)
     values, weights = inputs[:, 0], draws * 150 / np.bincount(labels)[labels]
 
@@ -99,6 +99,14 @@ def test_every_split_of_a_tree_is_the_best_one_for_its_bootstrap_rows(ring):
             pending += [(nodes[node["left_id"]], rows & left), (nodes[node["right_id"]], rows & ~left)]
 
 
+def test_merged_histograms_find_a_sharp_boundary_across_blocks(ring, monkeypatch):
+    monkeypatch.setattr(training_set, "BLOCK_ROWS", 200)
+    train = TrainingSet.prepare(ring.withColumn("fraud_reported", (F.col("x") > 0.37).cast("int")), ["x"])
+    nodes = Forest(trees=5, balanced=False).fit(train).nodes
+    assert tuples(nodes.where("node_depth = 0").select("cover")) == [(1200,)] * 5
+    assert tuples(nodes.where("node_depth > 0").select("node_depth", "impurity")) == [(1, 0)] * 10
+
+
 def test_forest_has_distinct_trees_and_never_splits_a_small_node(ring_training):
     nodes = Forest(trees=60, max_depth=6, balanced=False).fit(ring_training).nodes.toArrow().to_pandas()
     assert sorted(nodes.tree_no[nodes.node_depth == 0]) == list(range(60))
@@ -185,7 +193,7 @@ def test_sigmoid_recovers_the_true_odds(spark):
     assert platt_curve(falling) == platt_curve(empty) == (1, 0)
 
 
-@pytest.mark.parametrize("learner", [KernelSvm(landmarks=32)])
+@pytest.mark.parametrize("learner", [KernelSvm(landmarks=32), Forest(trees=20, max_depth=8)])
 def test_learner_fits_several_blocks_without_fetching_the_rows(ring, learner, monkeypatch):
     train = TrainingSet.prepare(ring.where("claim_id >= 300"), ["x", "y"])
 
