@@ -1,22 +1,58 @@
 """An exact test of edit distance that stays fast for long texts."""
 
+from os.path import commonprefix
+
 import numpy as np
 
 from claimspark.llm.ragged import code_points
 
 _COLUMNS_PER_WINDOW = 256
+_PIECE = 8
+_ODD_FACTOR = np.uint32(0x9E3779B1)
+
+
+def _edits_at_least(shorter: str, longer: str) -> float:
+    """An edit takes away at most three runs of three characters and adds as many. Hashing only hides differences."""
+    bits, counts = min(len(longer).bit_length() + 2, 20), []
+    for points in map(code_points, (shorter, longer)):
+        runs = ((points[:-2] * _ODD_FACTOR + points[1:-1]) * _ODD_FACTOR + points[2:]) * _ODD_FACTOR
+        counts.append(np.bincount(runs >> (32 - bits), minlength=1 << bits))
+    return np.abs(counts[0] - counts[1]).sum() / 6
+
+
+def _rewritten(left: str, right: str) -> int:
+    """The edits that replace everything between a common start and a common end."""
+    start = len(commonprefix([left, right]))
+    return max(len(left), len(right)) - start - len(commonprefix([left[start:][::-1], right[start:][::-1]]))
+
+
+def _edits_at_most(shorter: str, longer: str, allowed: int) -> int:
+    """The cost of keeping the pieces that recur in order and rewriting the rest. It stops trying past ``allowed``."""
+    edits = done = other_done = 0
+    for start in range(0, len(shorter) - _PIECE + 1, _PIECE):
+        found = longer.find(shorter[start : start + _PIECE], other_done, other_done + 6 * (start - done + _PIECE))
+        if found >= 0:
+            if start > done or found > other_done:
+                edits += _rewritten(shorter[done:start], longer[other_done:found])
+            done, other_done = start + _PIECE, found + _PIECE
+        elif edits + start - done > allowed:
+            break
+    return edits + _rewritten(shorter[done:], longer[other_done:])
 
 
 def within_edits(left: str, right: str, allowed: int) -> bool:
     """Whether ``allowed`` insertions, deletions and replacements of characters can turn one text into the other.
 
-    This is the bit-vector algorithm of Myers (1999): a column of the distance table is kept as the rows at which it
-    rises and falls. Only a window of rows is computed, since no path within the limit can leave it (Ukkonen, 1985).
+    A lower and an upper bound decide most pairs. The others take the bit-vector algorithm of Myers (1999): a column of
+    the distance table is kept as the rows at which it rises and falls. Only a window of rows is computed, since no path
+    within the limit can leave it (Ukkonen, 1985).
     """
     shorter, longer = sorted((left, right), key=len)
     surplus = len(longer) - len(shorter)
-    if surplus > allowed:
+    if surplus > allowed or _edits_at_least(shorter, longer) > allowed:
         return False
+    if _edits_at_most(shorter, longer, allowed) <= allowed:
+        return True
     points, detour = code_points(longer), (allowed - surplus) // 2
     places = {c: int.from_bytes(np.packbits(points == ord(c), bitorder="little"), "little") for c in set(shorter)}
     top = bottom = at_top = rises = falls = 0
@@ -34,4 +70,8 @@ def within_edits(left: str, right: str, allowed: int) -> bool:
             level = (((match & rises) + rises) ^ rises) | match | falls
             grows = (falls | (window ^ (level | rises))) << 1 | 1
             rises, falls = ((rises & level) << 1 | (window ^ (level | grows))) & window, grows & level & window
-    return at_top + rises.bit_count() - falls.bit_count() <= allowed
+        # Distances never fall along the diagonal that ends in the last cell.
+        to_diagonal = (1 << (start + len(columns) + surplus - top)) - 1
+        if at_top + (rises & to_diagonal).bit_count() - (falls & to_diagonal).bit_count() > allowed:
+            return False
+    return True

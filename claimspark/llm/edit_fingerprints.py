@@ -10,6 +10,7 @@ them at anchors, which the content picks wherever it stands. What such a short w
 copies together, and the true edit distance decides.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -19,16 +20,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.arrays import to_arrays
+from claimspark.arrays import to_arrays, to_matrix
 from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.llm.columns import whole_text
 from claimspark.llm.edit_distance import within_edits
 from claimspark.llm.groups import connected_components, with_group_minimum
-from claimspark.llm.ragged import code_points, lockstep, offsets_of, rank_in_run, slices_by_bytes
+from claimspark.llm.ragged import (
+    code_points,
+    lockstep,
+    offsets_of,
+    ranges,
+    rank_in_run,
+    slices_by_bytes,
+    slices_by_size,
+)
 from claimspark.llm.sharing import share
-from claimspark.operators.joins import lookup_join
+from claimspark.operators.joins import block_count, lookup_join
 from claimspark.operators.ordering import top_per_group
-from claimspark.sources.workspace import snapshot
+from claimspark.sources.workspace import measured_snapshot, snapshot
 
 _SYMBOLS = 256
 _COIN_PERIOD = 2**12
@@ -41,6 +50,15 @@ _ANCHORED_WALKS = 64
 _MARK_WORDS = _ANCHORS // 16
 _LOW_HALF = np.uint64(2**32 - 1)
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_LOWEST_BITS = np.int64(int("1" * 16, 16))
+
+TILE_ROWS = 4_096
+_BUCKET_ROWS = 2**16
+_PAIRS_AT_ONCE = 2**12
+_BLOCK_CHARACTERS = 2**23
+_BLOCK_COLUMNS = 4
+# Two texts, the one with the larger number first, and the length of the longer.
+_PAIRS = pa.schema({"node": pa.int64(), "other": pa.int64(), "length": pa.int32()})
 
 
 class _Scale(NamedTuple):
@@ -219,40 +237,121 @@ def _sketched(texts: DataFrame, max_edit_share: float, embedding: EditEmbedding)
     return sketched.select("node", "scale", "length", marks.alias("marks"), bands.alias("bands"))
 
 
-def _likely(pairs: DataFrame, max_edit_share: float) -> DataFrame:
-    """The pairs of similar length that share half as many anchors as edits scattered up to the limit would leave.
+def _share_anchors(marks: np.ndarray, other_marks: np.ndarray, scales: np.ndarray, max_edit_share: float) -> np.ndarray:
+    """Which pairs share half as many anchors as edits scattered up to the limit would leave.
 
     One common line can make a band agree. This tells such pairs from copies before their texts are fetched.
     """
-    intact = [(1 - max_edit_share) ** scale.width for scale in _scales(max_edit_share)]
+    intact = np.array([(1 - max_edit_share) ** scale.width for scale in _scales(max_edit_share)])
     # The marks of different anchors are equal one time in sixteen.
-    most_unequal = F.lit([_ANCHORS * (1 - runs / (2 - runs) / 2) * 15 / 16 for runs in intact])[F.col("scale")]
-    words = [f"(marks[{word}] ^ other_marks[{word}])" for word in range(_MARK_WORDS)]
-    lowest_bits = int("1" * 16, 16)
-    unequal = " + ".join(f"bit_count(({x} | ({x} >> 1) | ({x} >> 2) | ({x} >> 3)) & {lowest_bits})" for x in words)
-    allowed = F.ceil(max_edit_share * F.greatest("length", "other_length"))
-    likely = pairs.where((F.abs(F.col("length") - F.col("other_length")) <= allowed) & (F.expr(unequal) <= most_unequal))
-    return likely.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    most_unequal = _ANCHORS * (1 - intact / (2 - intact) / 2) * 15 / 16
+    differing = marks ^ other_marks
+    differing |= differing >> 1
+    differing |= differing >> 2
+    differing &= _LOWEST_BITS
+    return np.bitwise_count(differing).sum(axis=1, dtype=np.uint16) <= most_unequal[scales]
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
-    """The pairs (``node``, ``other``) whose texts really are that close."""
+def _likely(pairs: DataFrame, max_edit_share: float) -> DataFrame:
+    """The ``_PAIRS`` of similar length that share enough anchors."""
 
     @F.arrow_udf("boolean")
-    def is_close(lefts: pa.Array, rights: pa.Array, limits: pa.Array) -> pa.Array:
-        rows = zip(lefts, rights, limits)
-        return pa.array([within_edits(*(value.as_py() for value in row)) for row in rows], pa.bool_())
-
-    pairs = snapshot(pairs.distinct())
-    ours = lookup_join(texts.select("node", "text"), pairs.select("node").distinct(), ["node"])
-    theirs = texts.selectExpr("node AS other", "text AS other_text")
-    theirs = lookup_join(theirs, pairs.select("other").distinct(), ["other"])
-    allowed = f"CAST({float(max_edit_share)} * greatest(length(text), length(other_text)) AS INT)"
-    both = lookup_join(lookup_join(pairs, ours, ["node"]), theirs, ["other"])
-    # Pairs are small until they get their texts, and Spark would leave all the comparing to a few tasks.
-    spread = both.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node", "other")
-    verdicts = snapshot(spread.select("node", "other", is_close("text", "other_text", F.expr(allowed)).alias("close")))
-    return verdicts.where("close").drop("close")
+    def share_anchors(marks: pa.Array, other_marks: pa.Array, scales: pa.Array) -> pa.Array:
+        sides = (to_matrix(side, np.int64) for side in (marks, other_marks))
+        return pa.array(_share_anchors(*sides, scales.to_numpy(), max_edit_share))
+
+    longer = F.greatest("length", "other_length")
+    similar = pairs.where(F.abs(F.col("length") - F.col("other_length")) <= F.ceil(max_edit_share * longer))
+    likely = similar.where(share_anchors("marks", "other_marks", "scale"))
+    return likely.select(F.greatest("node", "other"), F.least("node", "other"), longer).toDF(*_PAIRS.names)
+
+
+def _likely_in_tile(tile: pa.Table, max_edit_share: float) -> pa.Table:
+    """What ``_likely`` would keep of the pairs of a member and a stray in each band of a tile.
+
+    In order of length, a member's partners are one run of strays, so other pairs are never formed.
+    """
+    tile = tile.sort_by([("band", "ascending"), ("length", "ascending")])
+    names = ("band", "node", "root", "length", "scale", "in_main", "as_member", "as_stray")
+    band, node, root, length, scale, in_main, *sides = (tile[name].to_numpy() for name in names)
+    marks, (members, strays) = to_matrix(tile["marks"], np.int64), map(np.flatnonzero, sides)
+    place = (np.unique(band, return_inverse=True)[1] << 32) + length
+    shortest_copy = place - np.minimum(np.ceil(max_edit_share * length).astype(np.int64), length)
+    first = place[strays].searchsorted(shortest_copy[members])
+    partners = shortest_copy[strays].searchsorted(place[members], "right") - first
+
+    found = [np.empty((2, 0), np.intp)]
+    for some in slices_by_size(partners, _PAIRS_AT_ONCE):
+        ours, theirs = members[some].repeat(partners[some]), strays[ranges(first[some], partners[some])]
+        undecided = np.flatnonzero(in_main[ours] | (root[ours] < root[theirs]))
+        pairs = np.array([ours[undecided], theirs[undecided]])
+        found.append(pairs[:, _share_anchors(*marks.take(pairs, axis=0), scale[pairs[0]], max_edit_share)])
+    pairs = np.hstack(found)
+    likely = pa.table([node[pairs].max(axis=0), node[pairs].min(axis=0), length[pairs].max(axis=0)], schema=_PAIRS)
+    return likely.group_by(_PAIRS.names, use_threads=False).aggregate([])
+
+
+def _tiles(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members of bands with several classes, dealt so that each meets each stray of its band in one ``tile``.
+
+    Strays are those outside the band's largest class. A tile has about ``TILE_ROWS`` of either side per band at most.
+    """
+    sizes = placed.groupBy("band", "root").count().groupBy("band")
+    sizes = sizes.agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("members"))
+    mixed = sizes.where("members > main.count").selectExpr(
+        "band",
+        "main.root AS main_root",
+        f"ceil(members / {TILE_ROWS}) AS height",
+        f"ceil((members - main.count) / {TILE_ROWS}) AS width",
+    )
+    contested = lookup_join(placed, mixed, ["band"]).join(sketches, ["node", "scale"])
+    height, width, tile, in_main = F.col("height"), F.col("width"), F.col("tile"), F.col("root") == F.col("main_root")
+    row, column = (F.pmod(F.hash("node"), parts) for parts in (height, width))
+    across, down = F.sequence(row * width, (row + 1) * width - 1), F.sequence(column, height * width - 1, width)
+    dealt = contested.withColumn("tile", F.explode(F.when(in_main, across).otherwise(F.array_union(across, down))))
+    roles = {"as_member": F.floor(tile / width) == row, "as_stray": ~in_main & (tile % width == column)}
+    return dealt.withColumns({"in_main": in_main, **roles}).drop("main_root", "height", "width")
+
+
+def _likely_with_strays(placed: DataFrame, sketches: DataFrame, max_edit_share: float) -> DataFrame:
+    """The likely pairs between the classes of each band. Small bands share a bucket, to spare a call for each."""
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(block_count(placed.sparkSession), math.ceil(placed.count() / _BUCKET_ROWS))
+    tiles = _tiles(placed, sketches).withColumn("bucket", F.pmod(F.xxhash64("band"), F.lit(buckets)))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _likely_in_tile(tile, max_edit_share)
+
+    # An explicit task count: adaptive planning would merge tiles by their bytes, which understate the work.
+    grouped = tiles.repartition(tasks, "bucket", "tile").groupBy("bucket", "tile")
+    return grouped.applyInArrow(compare, "node long, other long, length int")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
+    """The pairs (``node``, ``other``) whose texts really are that close.
+
+    Pairs are checked in blocks. A text travels once to each block that needs it, in however many pairs it stands.
+    """
+
+    def keep_close(block: pa.Table, needed: pa.Table) -> pa.Table:
+        text = dict(zip(needed["node"].to_pylist(), needed["text"].to_pylist()))
+        rows = zip(*(block[name].to_pylist() for name in ("node", "other", "allowed")))
+        close = [within_edits(text[node], text[other], edits) for node, other, edits in rows]
+        return block.select(["node", "other"]).filter(pa.array(close, pa.bool_()))
+
+    pairs, size = measured_snapshot(pairs.distinct(), characters=F.sum("length"))
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(2 * block_count(pairs.sparkSession), (size["characters"] or 0) / _BLOCK_CHARACTERS)
+    row = F.pmod(F.hash("node"), F.lit(math.ceil(blocks / _BLOCK_COLUMNS)))
+    block = row * _BLOCK_COLUMNS + F.pmod(F.hash("other"), F.lit(_BLOCK_COLUMNS))
+    ends = pairs.withColumn("block", block).select("block", F.explode(F.array("node", "other")).alias("node"))
+    wanted = ends.groupBy("node").agg(F.collect_set("block").alias("blocks"))
+    needed = lookup_join(texts, wanted, ["node"]).selectExpr("node", "text", "explode(blocks) AS block")
+    allowed = F.expr(f"CAST({float(max_edit_share)} * length AS INT)")
+    asked = pairs.select("node", "other", block.alias("block"), allowed.alias("allowed"))
+    # Pairs are small beside the work that they make, and Spark would leave all the comparing to a few tasks.
+    asked, needed = (side.repartition(tasks, "block").groupBy("block") for side in (asked, needed))
+    return snapshot(asked.cogroup(needed).applyInArrow(keep_close, "node long, other long"))
 
 
 def _with_root(df: DataFrame, roots: DataFrame) -> DataFrame:
@@ -279,19 +378,17 @@ def edit_duplicate_classes(
     ours = sketches.drop("bands")
     as_other = ["node AS other", "length AS other_length", "marks AS other_marks"]
 
-    members = with_group_minimum(sketches.selectExpr("node", "scale", "explode(bands) AS band"), "band", "node", "other")
-    followers = snapshot(members.where("node != other"))
+    members = sketches.selectExpr("node", "scale", "explode(bands) AS band")
+    bands = members.groupBy("band").agg(F.min("node").alias("other"), F.count("*").alias("members"))
+    leaders = bands.where("members > 1").drop("members")
+    followers = snapshot(lookup_join(members, leaders, ["band"]).where("node != other"))
     to_leaders = lookup_join(snapshot(followers.drop("band").distinct()), ours, ["node", "scale"])
     to_leaders = lookup_join(to_leaders, ours.selectExpr("scale", *as_other), ["other", "scale"])
     roots = connected_components(_verified(_likely(to_leaders, max_edit_share), texts, max_edit_share))
 
     placed = snapshot(_with_root(followers.drop("other"), roots))
-    sizes = placed.groupBy("band", "root").count().groupBy("band")
-    mixed = sizes.agg(F.max(F.struct("count", "root"))["root"].alias("main_root"), F.count("*").alias("classes"))
-    contested = lookup_join(lookup_join(placed, mixed.where("classes > 1"), ["band"]), ours, ["node", "scale"])
-    strays = contested.where("root != main_root").selectExpr("band", "root AS other_root", *as_other)
-    undecided = lookup_join(contested, strays, ["band"]).where("root = main_root OR root < other_root")
-    roots = connected_components(roots.union(_verified(_likely(undecided, max_edit_share), texts, max_edit_share)))
+    undecided = _likely_with_strays(placed, ours, max_edit_share)
+    roots = connected_components(roots.union(_verified(undecided, texts, max_edit_share)))
 
     named = _with_root(texts.select("node", "digest", "doc_id"), roots)
     classes = with_group_minimum(named, "root", "doc_id", "class_id")

@@ -45,10 +45,15 @@ def lockstep(lengths: np.ndarray) -> Iterator[np.ndarray]:
         yield starts[:count] + step
 
 
+def slices_by_size(sizes: np.ndarray, max_size: int) -> list[slice]:
+    """Cut items into runs whose ``sizes`` add up to about ``max_size``."""
+    starts = offsets_of(sizes)[:-1]
+    return [slice(*ends) for ends in pairwise([*np.flatnonzero(run_starts(starts // max_size)), len(sizes)])]
+
+
 def slices_by_bytes(values: pa.Array, max_bytes: int) -> list[slice]:
     """Cut non-null texts or binaries into runs of about ``max_bytes``, to bound a task's working arrays."""
-    starts = offsets_of(pc.binary_length(values).to_numpy())[:-1]
-    return [slice(*ends) for ends in pairwise([*np.flatnonzero(run_starts(starts // max_bytes)), len(values)])]
+    return slices_by_size(pc.binary_length(values).to_numpy(), max_bytes)
 
 
 def code_points(text: str) -> np.ndarray:

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from claimspark.llm import queries
+from claimspark.llm import edit_distance, edit_fingerprints, queries
 from claimspark.llm.edit_distance import within_edits
 from claimspark.llm.edit_fingerprints import EditEmbedding, edit_duplicate_classes, edit_fingerprint, likeness
 from tests.helpers import assert_rows, frame, records, stored, tuples
@@ -114,6 +115,34 @@ def test_edit_limit_is_exact(spark):
         assert within_edits(left, right, edits) and not within_edits(left, right, edits - 1)
 
 
+def test_plain_cases_are_decided_without_the_distance_table(monkeypatch):
+    # The texts and the corrupted copy are made up for the test.
+    monkeypatch.delattr(edit_distance, "_COLUMNS_PER_WINDOW")
+    line, text = prose(0, 10), prose(1, 2000)
+    assert within_edits(text, line + edited(text, 300), len(text) // 10)
+    assert not within_edits(line + prose(2, 40)[:150], line + prose(3, 40)[:150], 20)
+
+
+def test_crowded_band_is_compared_in_small_tiles_and_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(edit_fingerprints, "TILE_ROWS", 40)
+    rng = random.Random(0)
+    kinds = [[rng.getrandbits(64) - 2**63 for _ in range(16)] for _ in range(5)]
+    sketches = [(node, 2, rng.randint(130, 220), rng.choice(kinds)) for node in range(330)]
+    placed = [(node, 2, -7 if node < 300 else node // 10, 0 if node < 90 else node // 2) for node in range(330)]
+    expected = [
+        (node, other, longer)
+        for (other, _, other_length, other_marks), (node, _, length, marks) in combinations(sketches, 2)
+        if placed[node][2] == placed[other][2] and placed[node][3] != placed[other][3] and marks == other_marks
+        if abs(length - other_length) <= np.ceil(0.1 * (longer := max(length, other_length)))
+    ]
+    tables = (
+        frame(spark, placed, "node long, scale int, band long, root long"),
+        frame(spark, sketches, "node long, scale int, length int, marks array<long>"),
+    )
+    assert_rows(edit_fingerprints._likely_with_strays(*tables, 0.1), expected)
+    assert edit_fingerprints._tiles(*tables).groupBy("band", "tile").count().agg(F.max("count")).first()[0] < 100
+
+
 def test_no_documents_give_no_classes(spark):
     assert not records(edit_duplicate_classes(documents(spark, [])))
 
