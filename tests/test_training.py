@@ -1,10 +1,12 @@
 """The learners reach their quality on held-out claims, and training runs keep the right model."""
 
 import math
+import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -184,6 +186,21 @@ def test_margin_is_at_least_as_good_as_that_of_mllib(spark):
     assert 0.99 * reached < loss(*widest_margin(in_blocks(spark, rows, labels, prices))) < reached * (1 + 1e-6)
 
 
+def test_solver_step_fetches_less_than_one_matrix_from_all_partitions(spark, monkeypatch):
+    rows, collect, fetched = np.random.default_rng(0).normal(size=(30, 100)), RDD.collect, []
+    labels = (rows[:, 0] > 0).astype(int)
+
+    def measured(rdd):
+        results = collect(rdd)
+        fetched.append(len(pickle.dumps(results)))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    coefficients, intercept = widest_margin(in_blocks(spark, rows, labels, np.ones(30)))
+    assert ((rows @ coefficients + intercept > 0) == labels).all()
+    assert max(fetched) < 0.6 * np.zeros((101, 101)).nbytes
+
+
 def test_sigmoid_recovers_the_true_odds(spark):
     rng = np.random.default_rng(0)
     margins = rng.normal(size=20_000)
